@@ -169,8 +169,9 @@ def rolling_28d_revenue_by_genre(settled: DataFrame, days: int = 28) -> DataFram
     last_day = daily.agg(F.max("day")).scalar()
     # Each genre gets its own dense calendar, generated in place rather than joined.
     grid = daily.select("genre").distinct().select("genre", F.explode(F.sequence(first_day, last_day)).alias("day"))
-    filled = grid.join(daily, grid["genre"].eqNullSafe(daily["genre"]) & (grid["day"] == daily["day"]), "left").select(
-        grid["genre"], grid["day"], daily["_rev"], daily["_n"]
+    g, d = grid.alias("g"), daily.alias("d")
+    filled = g.join(d, F.col("g.genre").eqNullSafe(F.col("d.genre")) & (F.col("g.day") == F.col("d.day")), "left").select(
+        F.col("g.genre").alias("genre"), F.col("g.day").alias("day"), F.col("d._rev").alias("_rev"), F.col("d._n").alias("_n")
     )
     w = Window.partitionBy("genre").orderBy("day").rowsBetween(-(days - 1), 0)
     return filled.select(
@@ -181,9 +182,13 @@ def rolling_28d_revenue_by_genre(settled: DataFrame, days: int = 28) -> DataFram
     )
 
 
-DAILY_REVENUE_SQL = """
+def daily_revenue_sql(ledger: str = "raw_transactions", where: str = "true") -> str:
+    """Reference SQL of the daily revenue aggregate over a ledger relation and a date filter."""
+    return f"""
 with s as (
-  select * from raw_transactions where transaction_id is not null
+  select transaction_id, user_id, game_id, transaction_date, amount, currency, payment_method,
+         product_type
+  from {ledger} where transaction_id is not null
 ), p as (
   select original_transaction_id from psp_transactions
   where psp_transaction_id not like 'PSP_NOMATCH%' and status = 'SUCCESS'
@@ -199,9 +204,13 @@ with s as (
   join p on s.transaction_id = p.original_transaction_id
   join g on s.game_id = g.game_key
   left join r on s.transaction_date = r.rate_date and s.currency = r.currency_from
+  where {where}
 )
 select settled.transaction_date, settled.product_type, g.genre, settled.payment_method,
        cast(sum(cast(amount_pln as decimal(28,6))) as double) as total_revenue_pln
 from settled left join g on settled.game_id = g.game_key
 group by 1, 2, 3, 4
 """
+
+
+DAILY_REVENUE_SQL = daily_revenue_sql()

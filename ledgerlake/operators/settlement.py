@@ -114,27 +114,28 @@ def rate_calendar(rates: DataFrame, base: str = BASE_CURRENCY) -> tuple[DataFram
 def attach_carried_rate(sales: DataFrame, rates: DataFrame, base: str = BASE_CURRENCY) -> DataFrame:
     """Value non-base sales at the latest rate dated on or before the sale day."""
     span, calendar = rate_calendar(rates, base)
+    cols = sales.columns
     is_base = F.col("currency") == F.lit(base)
     in_base = sales.where(is_base).select(
-        "*", F.col("amount").alias("amount_pln"), F.lit(None).cast("date").alias("rate_date")
+        *cols, F.col("amount").alias("amount_pln"), F.lit(None).cast("date").alias("rate_date")
     )
-    foreign = sales.where(~is_base | F.col("currency").isNull())
-    s = small_side(span)
-    looked = foreign.join(s, foreign["currency"] == s["currency_from"], "left").select(
-        *[foreign[c] for c in foreign.columns],
-        F.least(foreign["transaction_date"], s["last_rate_date"]).alias("_lookup_day"),
-    )
-    cal = small_side(calendar)
+    foreign = sales.where(~is_base | F.col("currency").isNull()).alias("s")
+    sp = small_side(span).alias("sp")
+    looked = foreign.join(sp, F.col("s.currency") == F.col("sp.currency_from"), "left").select(
+        *[F.col(f"s.{c}").alias(c) for c in cols],
+        F.least(F.col("s.transaction_date"), F.col("sp.last_rate_date")).alias("_lookup_day"),
+    ).alias("l")
+    cal = small_side(calendar).alias("c")
     dated = looked.join(
-        cal, (looked["currency"] == cal["currency_from"]) & (looked["_lookup_day"] == cal["day"]), "left"
-    ).select(*[looked[c] for c in foreign.columns], cal["rate_date"])
-    r = small_side(base_rates(rates, base).withColumnRenamed("rate_date", "_rd"))
+        cal, (F.col("l.currency") == F.col("c.currency_from")) & (F.col("l._lookup_day") == F.col("c.day")), "left"
+    ).select(*[F.col(f"l.{c}").alias(c) for c in cols], F.col("c.rate_date").alias("rate_date")).alias("d")
+    r = small_side(base_rates(rates, base)).alias("r")
     valued = dated.join(
-        r, (dated["currency"] == r["currency_from"]) & (dated["rate_date"] == r["_rd"]), "left"
+        r, (F.col("d.currency") == F.col("r.currency_from")) & (F.col("d.rate_date") == F.col("r.rate_date")), "left"
     ).select(
-        *[dated[c] for c in foreign.columns],
-        (dated["amount"] * r["rate"]).alias("amount_pln"),
-        F.when(r["rate"].isNotNull() | r["_rd"].isNotNull(), dated["rate_date"]).alias("rate_date"),
+        *[F.col(f"d.{c}").alias(c) for c in cols],
+        (F.col("d.amount") * F.col("r.rate")).alias("amount_pln"),
+        F.col("d.rate_date").alias("rate_date"),
     )
     return in_base.unionByName(valued)
 

@@ -8,8 +8,10 @@ checkpoint directory and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlake.operators import portfolio, reconcile, revenue, settlement, staging
+from ledgerlake.operators import incremental, portfolio, quality, reconcile, revenue, settlement, staging
+from ledgerlake.plans import revenue_loads
 from ledgerlake.plans.inputs import Inputs
 from ledgerlake.plans.workspace import fresh_dir
 from ledgerlake.sources import scan, sinks
@@ -175,3 +177,160 @@ def growth_share_by_product_job(spark: SparkSession, root: str) -> DataFrame:
 def growth_share_quadrants_job(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     return portfolio.growth_share_quadrants(portfolio.growth_share_by_genre(i.settled(), i.games()))
+
+
+# --- data checks -----------------------------------------------------------------------------
+
+
+def _raw_tables(i: Inputs) -> dict[str, DataFrame]:
+    return {name: i.raw(name) for name in ("raw_transactions", "exchange_rates", "game_metadata", "psp_transactions")}
+
+
+def source_tests_job(spark: SparkSession, root: str) -> DataFrame:
+    """The declared tests on the four raw tables, one row per test."""
+    return quality.run_checks(spark, _raw_tables(Inputs(spark, root)), quality.source_checks())
+
+
+def model_tests_job(spark: SparkSession, root: str) -> DataFrame:
+    """The declared tests on the model outputs, one row per test."""
+    i = Inputs(spark, root)
+    settled = i.settled()
+    tables = {
+        "stage_rates": i.rates(),
+        "stage_transactions": i.sales(),
+        "stage_payments": i.payments(),
+        "game_dimension": i.games(),
+        "daily_revenue_build": revenue.daily_revenue(settled, i.games()),
+        "settled_sales": settled,
+        "raw_transactions": i.raw("raw_transactions"),
+    }
+    return quality.run_checks(spark, tables, quality.model_checks())
+
+
+def source_freshness_job(spark: SparkSession, root: str) -> DataFrame:
+    return quality.source_freshness(_raw_tables(Inputs(spark, root)))
+
+
+def check_not_null_job(spark: SparkSession, root: str) -> DataFrame:
+    raw = Inputs(spark, root).raw("raw_transactions")
+    return quality.null_columns(raw, raw.columns)
+
+
+def check_unique_job(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique(Inputs(spark, root).raw("raw_transactions"), "transaction_id")
+
+
+def check_accepted_values_job(spark: SparkSession, root: str) -> DataFrame:
+    lists = {
+        "currency": quality.CURRENCIES,
+        "payment_method": quality.PAYMENT_METHODS,
+        "product_type": quality.PRODUCT_TYPES,
+    }
+    return quality.check_accepted_values(Inputs(spark, root).raw("raw_transactions"), lists)
+
+
+def check_relationship_job(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return quality.check_relationship(
+        i.raw("psp_transactions"), "original_transaction_id", i.raw("raw_transactions"), "transaction_id"
+    )
+
+
+def check_unique_combination_job(spark: SparkSession, root: str) -> DataFrame:
+    keys = ["date", "currency_from", "currency_to"]
+    rates = Inputs(spark, root).raw("exchange_rates")
+    return rates.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("occurrences"), F.count_distinct("rate").alias("distinct_rates")
+    ).where(F.col("occurrences") > 1)
+
+
+def check_range_job(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_range(Inputs(spark, root).raw("raw_transactions"), "amount", min_value=0)
+
+
+def check_column_type_job(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return quality.check_column_type(
+        spark,
+        [
+            ("raw_transactions", i.raw("raw_transactions"), "amount", "numeric", "warn"),
+            ("exchange_rates", i.raw("exchange_rates"), "rate", "numeric", "warn"),
+            ("psp_transactions", i.raw("psp_transactions"), "psp_amount", "numeric", "warn"),
+            ("stage_payments", i.payments(), "psp_amount", "numeric", "error"),
+            ("stage_transactions", i.sales(), "amount", "double precision", "error"),
+            ("stage_payments", i.payments(), "psp_timestamp", "timestamp without time zone", "error"),
+        ],
+    )
+
+
+def quarantine_raw_transactions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Split the sales ledger into a clean and a quarantine table; return the quarantined rows."""
+    i = Inputs(spark, root)
+    checked = quality.quarantine_raw_transactions(i.raw("raw_transactions"), i.raw("game_metadata"))
+    return _write_quarantine(spark, checked, "quarantine_raw_transactions")
+
+
+def quarantine_psp_transactions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Split the payments into a clean and a quarantine table; return the quarantined rows."""
+    i = Inputs(spark, root)
+    checked = quality.quarantine_psp_transactions(i.raw("psp_transactions"), i.raw("raw_transactions"))
+    return _write_quarantine(spark, checked, "quarantine_psp_transactions")
+
+
+def _write_quarantine(spark: SparkSession, checked: DataFrame, label: str) -> DataFrame:
+    folder = fresh_dir(spark, label)
+    # The checked rows are written once; both tables are split from that stored copy.
+    stored = sinks.replace_table(checked, f"{folder}/checked")
+    clean, quarantined = quality.split_quarantine(stored)
+    clean.write.mode("overwrite").parquet(f"{folder}/clean")
+    quarantined.write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return spark.read.schema(quarantined.schema).parquet(f"{folder}/quarantine")
+
+
+# --- daily revenue table ---------------------------------------------------------------------
+
+
+def daily_revenue_build_job(spark: SparkSession, root: str) -> DataFrame:
+    """First load of the daily revenue table into a fresh folder; returns the stored table."""
+    target = fresh_dir(spark, "daily_revenue")
+    revenue_loads.build(spark, root, target)
+    return revenue_loads.read_revenue(spark, target)
+
+
+def daily_revenue_incremental_job(spark: SparkSession, root: str) -> DataFrame:
+    """First load, then the three later batches in order; returns the table after batch 3."""
+    target = fresh_dir(spark, "daily_revenue")
+    revenue_loads.build(spark, root, target)
+    for b in revenue_loads.BATCHES:
+        revenue_loads.load_batch(spark, root, target, b)
+    return revenue_loads.read_revenue(spark, target)
+
+
+def daily_revenue_lookback_job(spark: SparkSession, root: str) -> DataFrame:
+    """First load, then the three batches each re-computing the last seven days."""
+    target = fresh_dir(spark, "daily_revenue")
+    revenue_loads.build(spark, root, target)
+    for b in revenue_loads.BATCHES:
+        revenue_loads.load_batch_lookback(spark, root, target, b)
+    return revenue_loads.read_revenue(spark, target)
+
+
+def daily_revenue_keyed_upsert_job(spark: SparkSession, root: str) -> DataFrame:
+    """First load, then the increments' aggregate merged on the four-column key."""
+    target = fresh_dir(spark, "daily_revenue")
+    revenue_loads.build(spark, root, target)
+    revenue_loads.upsert_increments(spark, root, target)
+    return revenue_loads.read_revenue(spark, target)
+
+
+def daily_revenue_full_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    """First load, then a rebuild over the base ledger and every batch replacing it."""
+    target = fresh_dir(spark, "daily_revenue")
+    revenue_loads.build(spark, root, target)
+    revenue_loads.full_refresh(spark, root, target)
+    return revenue_loads.read_revenue(spark, target)
+
+
+def revenue_cursor_job(spark: SparkSession, root: str) -> DataFrame:
+    """The cursor the next incremental load would start after, read from a first load."""
+    return incremental.revenue_cursor(daily_revenue_build_job(spark, root))
