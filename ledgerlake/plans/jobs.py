@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import incremental, portfolio, quality, reconcile, revenue, settlement, staging
+from ledgerlake.operators import (
+    catalogue,
+    customers,
+    incremental,
+    payments,
+    portfolio,
+    quality,
+    reconcile,
+    revenue,
+    settlement,
+    staging,
+)
 from ledgerlake.plans import revenue_loads
 from ledgerlake.plans.inputs import Inputs
 from ledgerlake.plans.workspace import fresh_dir
@@ -334,3 +345,102 @@ def daily_revenue_full_refresh_job(spark: SparkSession, root: str) -> DataFrame:
 def revenue_cursor_job(spark: SparkSession, root: str) -> DataFrame:
     """The cursor the next incremental load would start after, read from a first load."""
     return incremental.revenue_cursor(daily_revenue_build_job(spark, root))
+
+
+# --- payments --------------------------------------------------------------------------------
+
+
+def payment_latency_percentiles_job(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return payments.payment_latency_percentiles(i.sales(), i.payments())
+
+
+def payment_method_failure_rates_job(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return payments.payment_method_failure_rates(i.sales(), i.payments())
+
+
+def payment_status_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    return payments.payment_status_daily(Inputs(spark, root).payments())
+
+
+def unsettled_sales_aging_job(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return payments.unsettled_sales_aging(i.sales(), i.payments())
+
+
+def daily_ledger_difference_job(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return payments.daily_ledger_difference(i.sales(), i.payments(), i.rates(), i.games())
+
+
+def late_arrivals_report_job(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return payments.late_arrivals_report(i.increments(), i.raw("raw_transactions"))
+
+
+def payment_matching_fuzzy_job(spark: SparkSession, root: str) -> DataFrame:
+    """Orphan successful payments matched one-to-one to unpaid sales."""
+    i = Inputs(spark, root)
+    sales, pays = i.sales(), i.payments()
+    orphans = reconcile.real_orphan_payments(sales, pays)
+    return payments.greedy_one_to_one(payments.fuzzy_match_candidates(orphans, sales, pays))
+
+
+# --- buyers ----------------------------------------------------------------------------------
+
+
+def user_lifetime_value_job(spark: SparkSession, root: str) -> DataFrame:
+    return customers.user_lifetime_value(Inputs(spark, root).settled())
+
+
+def user_monthly_cohorts_job(spark: SparkSession, root: str) -> DataFrame:
+    return customers.user_monthly_cohorts(Inputs(spark, root).settled())
+
+
+def first_purchase_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    return customers.first_purchase_mix(Inputs(spark, root).settled())
+
+
+def repeat_purchase_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    return customers.repeat_purchase_gaps(Inputs(spark, root).settled())
+
+
+def genre_cross_purchase_job(spark: SparkSession, root: str) -> DataFrame:
+    return customers.genre_cross_purchase(Inputs(spark, root).settled())
+
+
+def approx_distinct_buyers_job(spark: SparkSession, root: str) -> DataFrame:
+    return customers.approx_distinct_buyers(Inputs(spark, root).settled())
+
+
+def game_lifecycle_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    return customers.game_lifecycle_revenue(Inputs(spark, root).settled())
+
+
+# --- catalogue and rates ---------------------------------------------------------------------
+
+
+def catalogue_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.catalogue_duplicates(Inputs(spark, root).raw("game_metadata"))
+
+
+def unknown_game_sales_job(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return catalogue.unknown_game_sales(i.sales(), i.raw("game_metadata"))
+
+
+def release_date_parse_failures_job(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.release_date_parse_failures(Inputs(spark, root).raw("game_metadata"))
+
+
+def rate_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.rate_gaps(Inputs(spark, root).rates())
+
+
+def rate_volatility_job(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.rate_volatility(Inputs(spark, root).rates())
+
+
+def approx_amount_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.approx_amount_quantiles(Inputs(spark, root).sales())
