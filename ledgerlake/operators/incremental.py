@@ -116,12 +116,19 @@ def _months_of(df: DataFrame, date_col: str = "transaction_date") -> tuple[list[
     return months, any(r["m"] is None for r in rows)
 
 
-def publish_staged(spark: SparkSession, target: str, load_id: str, months: list | None = None) -> None:
+def publish_staged(
+    spark: SparkSession,
+    target: str,
+    load_id: str,
+    months: list | None = None,
+    schema: T.StructType = DAILY_REVENUE,
+    date_col: str = "transaction_date",
+) -> None:
     """Replace the target's month partitions from a load's staged rows (all, or ``months``)."""
-    staged = sinks.read_by_month(spark, _staging_path(target, load_id), DAILY_REVENUE)
+    staged = sinks.read_by_month(spark, _staging_path(target, load_id), schema)
     if months is not None:
-        staged = sinks.read_months(spark, _staging_path(target, load_id), DAILY_REVENUE, months)
-    sinks.overwrite_months(staged, target)
+        staged = sinks.read_months(spark, _staging_path(target, load_id), schema, months)
+    sinks.overwrite_months(staged, target, date_col)
 
 
 def run_load(
@@ -129,6 +136,8 @@ def run_load(
     target: str,
     load_id: str,
     build: Callable[[dt.date | None, DataFrame | None], tuple[DataFrame, DataFrame | None, list | None]],
+    schema: T.StructType = DAILY_REVENUE,
+    date_col: str = "transaction_date",
 ) -> str:
     """Run one journaled load. Returns 'skipped', 'resumed' or 'loaded'.
 
@@ -139,17 +148,17 @@ def run_load(
     if state is not None and state["state"] == "done":
         return "skipped"
     if state is not None:
-        publish_staged(spark, target, load_id)
+        publish_staged(spark, target, load_id, schema=schema, date_col=date_col)
         _append_journal(spark, target, load_id, "done", state["cursor"], state["months"] or [], state["null_month"])
         return "resumed"
-    current = read_target(spark, target)
-    cursor = None if current is None else current.agg(F.max("transaction_date")).first()[0]
+    current = read_target(spark, target, schema)
+    cursor = None if current is None else current.agg(F.max(date_col)).first()[0]
     merged, _, extra = build(cursor, current)
-    sinks.write_by_month(merged, _staging_path(target, load_id))
-    months, null_month = _months_of(sinks.read_by_month(spark, _staging_path(target, load_id), DAILY_REVENUE))
+    sinks.write_by_month(merged, _staging_path(target, load_id), date_col=date_col)
+    months, null_month = _months_of(sinks.read_by_month(spark, _staging_path(target, load_id), schema), date_col)
     months = sorted(set(months) | set(extra or []))
     _append_journal(spark, target, load_id, "staged", cursor, months, null_month)
-    publish_staged(spark, target, load_id)
+    publish_staged(spark, target, load_id, schema=schema, date_col=date_col)
     _append_journal(spark, target, load_id, "done", cursor, months, null_month)
     return "loaded"
 
@@ -214,3 +223,49 @@ def _month_range(first: dt.date, last: dt.date) -> list[dt.date]:
 def full_refresh(fact: DataFrame, target: str) -> None:
     """Replace the whole table with ``fact``."""
     sinks.write_by_month(fact, target, mode="overwrite")
+
+
+def replace_keys(
+    spark: SparkSession,
+    target: str,
+    load_id: str,
+    rows: DataFrame,
+    keys: list[str],
+    schema: T.StructType,
+    date_col: str,
+) -> str:
+    """Journaled replacement of the target rows whose keys (NULL equal to NULL) ``rows`` carries."""
+
+    def build(cursor, current):
+        months, null_month = _months_of(rows, date_col)
+        if current is None:
+            return rows, None, []
+        touched = sinks.read_months(spark, target, schema, months + ([None] if null_month else []))
+        cond = None
+        for k in keys:
+            e = touched[k].eqNullSafe(rows[k])
+            cond = e if cond is None else cond & e
+        kept = touched.join(rows.select(*keys), cond, "left_anti")
+        return kept.unionByName(rows), None, []
+
+    return run_load(spark, target, load_id, build, schema, date_col)
+
+
+def replace_days(
+    spark: SparkSession, target: str, load_id: str, rows: DataFrame, days: list, date_col: str = "transaction_date"
+) -> str:
+    """Journaled replacement of whole days: target rows of ``days`` give way to ``rows``."""
+    known = [d for d in days if d is not None]
+
+    def build(cursor, current):
+        if current is None:
+            return rows, None, []
+        months = sorted({d.replace(day=1) for d in known})
+        touched = sinks.read_months(spark, target, DAILY_REVENUE, months + ([None] if None in days else []))
+        in_days = F.col(date_col).isin(known) if known else F.lit(False)
+        if None in days:
+            in_days = in_days | F.col(date_col).isNull()
+        kept = touched.where(~F.coalesce(in_days, F.lit(False)))
+        return kept.unionByName(rows), None, months
+
+    return run_load(spark, target, load_id, build)

@@ -376,7 +376,7 @@ def source_freshness(tables: dict[str, DataFrame], now: dt.datetime = DEFAULT_NO
 # --- quarantine ------------------------------------------------------------------------------
 
 
-def _flag_repeated(df: DataFrame, key: str, flag: str) -> DataFrame:
+def flag_repeated(df: DataFrame, key: str, flag: str) -> DataFrame:
     """Add ``flag``: true where the non-NULL ``key`` occurs on two or more rows.
 
     Rows with a NULL key skip the join so that they cannot gather in one task.
@@ -388,7 +388,7 @@ def _flag_repeated(df: DataFrame, key: str, flag: str) -> DataFrame:
     return marked.unionByName(nulls)
 
 
-def _flag_missing_parent(df: DataFrame, key: str, parent_keys: DataFrame, flag: str) -> DataFrame:
+def flag_missing_parent(df: DataFrame, key: str, parent_keys: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: true where the non-NULL ``key`` equals no parent key."""
     parents = small_side(parent_keys.select(F.col(parent_keys.columns[0]).alias("_pk")).where(F.col("_pk").isNotNull()).distinct())
     parents = parents.withColumn("_found", F.lit(True))
@@ -405,7 +405,7 @@ def reasons_column(pairs: list[tuple[Column, str]]) -> Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(label)) for cond, label in pairs]))
 
 
-def ledger_reasons(df: DataFrame, games: DataFrame, repeated_flag: str = "_dup") -> Column:
+def ledger_reasons(df: DataFrame, games: DataFrame | None = None, repeated_flag: str = "_dup") -> Column:
     """Quarantine reasons of a sales-ledger row, given a repeated-id flag column."""
     cols = ["transaction_id", "user_id", "game_id", "transaction_date", "amount", "currency", "payment_method", "product_type"]
     pairs = [(F.col(c).isNull(), f"null_{c}") for c in cols]
@@ -423,16 +423,16 @@ def ledger_reasons(df: DataFrame, games: DataFrame, repeated_flag: str = "_dup")
 def quarantine_raw_transactions(raw: DataFrame, metadata: DataFrame) -> DataFrame:
     """Every ledger row with its list of reasons (empty for clean rows)."""
     cols = raw.columns
-    flagged = _flag_repeated(raw, "transaction_id", "_dup")
-    flagged = _flag_missing_parent(flagged, "game_id", metadata.select("game_id"), "_unknown_game")
+    flagged = flag_repeated(raw, "transaction_id", "_dup")
+    flagged = flag_missing_parent(flagged, "game_id", metadata.select("game_id"), "_unknown_game")
     return flagged.select(*cols, ledger_reasons(flagged, metadata).alias("reasons"))
 
 
 def quarantine_psp_transactions(raw: DataFrame, ledger: DataFrame, sentinel: str = "PSP_NOMATCH%") -> DataFrame:
     """Every payment row with its list of reasons (empty for clean rows)."""
     cols = raw.columns
-    flagged = _flag_repeated(raw, "psp_transaction_id", "_dup")
-    flagged = _flag_missing_parent(flagged, "original_transaction_id", ledger.select("transaction_id"), "_unknown_sale")
+    flagged = flag_repeated(raw, "psp_transaction_id", "_dup")
+    flagged = flag_missing_parent(flagged, "original_transaction_id", ledger.select("transaction_id"), "_unknown_sale")
     pairs = [(F.col(c).isNull(), f"null_{c}") for c in ["psp_transaction_id", "psp_amount", "psp_currency", "psp_timestamp", "status"]]
     pairs += [
         (F.coalesce(F.col("_dup"), F.lit(False)), "duplicate_id"),

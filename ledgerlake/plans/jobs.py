@@ -22,7 +22,7 @@ from ledgerlake.operators import (
     settlement,
     staging,
 )
-from ledgerlake.plans import revenue_loads
+from ledgerlake.plans import nightly, revenue_loads
 from ledgerlake.plans.inputs import Inputs
 from ledgerlake.plans.workspace import fresh_dir
 from ledgerlake.sources import scan, sinks
@@ -444,3 +444,11 @@ def rate_volatility_job(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_amount_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     return catalogue.approx_amount_quantiles(Inputs(spark, root).sales())
+
+
+# --- the scheduled build ---------------------------------------------------------------------
+
+
+def nightly_run_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole build into a fresh folder; one row per model with its row count."""
+    return nightly.nightly_run(spark, root, fresh_dir(spark, "nightly"))
