@@ -176,7 +176,8 @@ def incremental_load(
     """
 
     def build(cursor, current):
-        delta = delta_for(cursor)
+        # Materialise the delta once: its months decide which target partitions are read.
+        delta = delta_for(cursor).checkpoint()
         months, null_month = _months_of(delta)
         touched = None
         if current is not None:
@@ -200,7 +201,7 @@ def lookback_load(
 
     def build(cursor, current):
         bound = None if cursor is None else cursor - dt.timedelta(days=lookback_days)
-        delta = rows_for(bound)
+        delta = rows_for(bound).checkpoint()
         if current is None or bound is None:
             return delta, None, []
         months, null_month = _months_of(delta)
@@ -237,16 +238,17 @@ def replace_keys(
     """Journaled replacement of the target rows whose keys (NULL equal to NULL) ``rows`` carries."""
 
     def build(cursor, current):
-        months, null_month = _months_of(rows, date_col)
+        rows_ = rows.checkpoint()
+        months, null_month = _months_of(rows_, date_col)
         if current is None:
-            return rows, None, []
+            return rows_, None, []
         touched = sinks.read_months(spark, target, schema, months + ([None] if null_month else []))
         cond = None
         for k in keys:
-            e = touched[k].eqNullSafe(rows[k])
+            e = touched[k].eqNullSafe(rows_[k])
             cond = e if cond is None else cond & e
-        kept = touched.join(rows.select(*keys), cond, "left_anti")
-        return kept.unionByName(rows), None, []
+        kept = touched.join(rows_.select(*keys), cond, "left_anti")
+        return kept.unionByName(rows_), None, []
 
     return run_load(spark, target, load_id, build, schema, date_col)
 

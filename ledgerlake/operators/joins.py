@@ -1,9 +1,10 @@
 """Join building blocks that stay safe at scale.
 
-* Dimension-like sides are broadcast only after a bounded size check: counting at most
-  ``max_rows + 1`` rows of a side proves whether it is small without scanning all of it. Beyond
-  the bound the join stays a shuffle join, which adaptive execution may still turn into a
-  broadcast once it has measured the side.
+* Dimension-like sides (catalogue, rates) carry no broadcast hint. Spark broadcasts a side only
+  when its size estimate at planning, or its measured size under adaptive execution, is below
+  ``spark.sql.autoBroadcastJoinThreshold``; beyond that the join stays a shuffle join, with
+  adaptive skew handling for hot keys. ``broadcast_if_at_most`` forces a broadcast after a
+  bounded row count for callers that want the check made explicitly.
 * Rows whose join key is NULL can never match, yet a shuffle join sends them all to one task.
   ``outer_join_nonnull`` keeps such rows out of the shuffle and adds them back afterwards.
 """
@@ -24,11 +25,12 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it is proven small, else unchanged."""
+def broadcast_if_at_most(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it is proven to hold at most ``max_rows`` rows."""
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
+
 def null_extend(df: DataFrame, other: DataFrame) -> DataFrame:
     """Add ``other``'s columns to ``df`` as typed NULLs."""
     extra = [F.lit(None).cast(f.dataType).alias(f.name) for f in other.schema.fields if f.name not in df.columns]

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import as_date_literal, month_start
 from ledgerlake.functions.money import BASE_CURRENCY, convert_currency, exact_sum, exact_total
-from ledgerlake.operators.joins import small_side
 from ledgerlake.operators.settlement import SUCCESS, attach_games, base_rates
 from ledgerlake.sources.schemas import LEDGER_COLUMNS
 
@@ -98,11 +97,11 @@ def daily_ledger_difference(
         F.col("original_transaction_id").alias("transaction_id"), "psp_amount", "psp_currency"
     )
     known = attach_games(sales.join(ok, "transaction_id", "inner"), games, "inner")
-    r = small_side(base_rates(rates, base))
+    r = base_rates(rates, base)
     sale_side = known.join(
         r, (known["transaction_date"] == r["rate_date"]) & (known["currency"] == r["currency_from"]), "left"
     ).select(*known.columns, convert_currency("amount", "currency", "rate", base).alias("amount_pln"))
-    pr = small_side(base_rates(rates, base).select(F.col("rate_date").alias("_pd"), F.col("currency_from").alias("_pc"), F.col("rate").alias("_pr")))
+    pr = base_rates(rates, base).select(F.col("rate_date").alias("_pd"), F.col("currency_from").alias("_pc"), F.col("rate").alias("_pr"))
     both = sale_side.join(
         pr,
         (sale_side["transaction_date"] == pr["_pd"]) & (sale_side["psp_currency"] == pr["_pc"]) & (sale_side["psp_currency"] != F.lit(base)),

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.operators.joins import small_side
 
 # Accepted code lists of the store's tables.
 CURRENCIES = ["JPY", "GBP", "CAD", "USD", "PLN", "EUR"]
@@ -191,7 +190,7 @@ def _keyed_failures(c: Check, tables: dict[str, DataFrame]) -> DataFrame:
         failing = check_unique_combination(df, list(c.columns))
     elif c.check == "relationships":
         parent = tables[c.parent].select(c.parent_column)
-        failing = check_relationship(df.select(c.column), c.column, small_side(parent), c.parent_column)
+        failing = check_relationship(df.select(c.column), c.column, parent, c.parent_column)
     else:
         raise ValueError(f"unknown keyed check {c.check}")
     return failing.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
@@ -390,7 +389,7 @@ def flag_repeated(df: DataFrame, key: str, flag: str) -> DataFrame:
 
 def flag_missing_parent(df: DataFrame, key: str, parent_keys: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: true where the non-NULL ``key`` equals no parent key."""
-    parents = small_side(parent_keys.select(F.col(parent_keys.columns[0]).alias("_pk")).where(F.col("_pk").isNotNull()).distinct())
+    parents = parent_keys.select(F.col(parent_keys.columns[0]).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
     parents = parents.withColumn("_found", F.lit(True))
     keyed = df.where(F.col(key).isNotNull())
     marked = keyed.join(parents, keyed[key] == parents["_pk"], "left").select(

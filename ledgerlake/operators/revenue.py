@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import is_weekend, month_start
 from ledgerlake.functions.money import exact_total
-from ledgerlake.operators.joins import small_side
 from ledgerlake.operators.ordering import number_rows
 from ledgerlake.sources.schemas import DAILY_REVENUE_KEYS
 
@@ -26,7 +25,7 @@ PRODUCT_GROUPS = {
 
 def with_dimension_genre(settled: DataFrame, games: DataFrame) -> DataFrame:
     """Settled rows joined again to the dimension (left); genre and title come from it."""
-    dim = small_side(games.select("game_key", F.col("genre").alias("_genre"), F.col("game_title").alias("_title")))
+    dim = games.select("game_key", F.col("genre").alias("_genre"), F.col("game_title").alias("_title"))
     joined = settled.join(dim, settled["game_id"] == dim["game_key"], "left")
     return joined.drop("genre", "game_title", "game_key").withColumnsRenamed({"_genre": "genre", "_title": "game_title"})
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import BASE_CURRENCY, convert_currency
-from ledgerlake.operators.joins import small_side
 
 SUCCESS = "SUCCESS"
 
@@ -41,7 +40,7 @@ def successful_payment_refs(payments: DataFrame, status: str = SUCCESS) -> DataF
 
 def attach_games(sales: DataFrame, games: DataFrame, how: str = "inner") -> DataFrame:
     """Join catalogue title, genre and release day on ``game_id = game_key``; repeats multiply."""
-    dim = small_side(games.select("game_key", "game_title", "genre", "release_date"))
+    dim = games.select("game_key", "game_title", "genre", "release_date")
     return sales.join(dim, sales["game_id"] == dim["game_key"], how).drop("game_key")
 
 
@@ -54,7 +53,7 @@ def base_rates(rates: DataFrame, base: str = BASE_CURRENCY) -> DataFrame:
 
 def attach_daily_rate(sales: DataFrame, rates: DataFrame, base: str = BASE_CURRENCY) -> DataFrame:
     """Left join the rate of the sale's own day and currency, then value it in ``base``."""
-    r = small_side(base_rates(rates, base))
+    r = base_rates(rates, base)
     cond = (sales["transaction_date"] == r["rate_date"]) & (sales["currency"] == r["currency_from"])
     joined = sales.join(r, cond, "left")
     return joined.withColumn("amount_pln", convert_currency("amount", "currency", "rate", base))
@@ -120,16 +119,16 @@ def attach_carried_rate(sales: DataFrame, rates: DataFrame, base: str = BASE_CUR
         *cols, F.col("amount").alias("amount_pln"), F.lit(None).cast("date").alias("rate_date")
     )
     foreign = sales.where(~is_base | F.col("currency").isNull()).alias("s")
-    sp = small_side(span).alias("sp")
+    sp = span.alias("sp")
     looked = foreign.join(sp, F.col("s.currency") == F.col("sp.currency_from"), "left").select(
         *[F.col(f"s.{c}").alias(c) for c in cols],
         F.least(F.col("s.transaction_date"), F.col("sp.last_rate_date")).alias("_lookup_day"),
     ).alias("l")
-    cal = small_side(calendar).alias("c")
+    cal = calendar.alias("c")
     dated = looked.join(
         cal, (F.col("l.currency") == F.col("c.currency_from")) & (F.col("l._lookup_day") == F.col("c.day")), "left"
     ).select(*[F.col(f"l.{c}").alias(c) for c in cols], F.col("c.rate_date").alias("rate_date")).alias("d")
-    r = small_side(base_rates(rates, base)).alias("r")
+    r = base_rates(rates, base).alias("r")
     valued = dated.join(
         r, (F.col("d.currency") == F.col("r.currency_from")) & (F.col("d.rate_date") == F.col("r.rate_date")), "left"
     ).select(

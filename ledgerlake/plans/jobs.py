@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import (
     catalogue,
     customers,
+    forecast,
     incremental,
     payments,
     portfolio,
@@ -452,3 +453,15 @@ def approx_amount_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
 def nightly_run_job(spark: SparkSession, root: str) -> DataFrame:
     """Run the whole build into a fresh folder; one row per model with its row count."""
     return nightly.nightly_run(spark, root, fresh_dir(spark, "nightly"))
+
+
+# --- forecasts and models --------------------------------------------------------------------
+
+
+def daily_revenue_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.daily_revenue_forecast(Inputs(spark, root).settled())
+
+
+def payment_failure_model_job(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return forecast.payment_failure_model(forecast.failure_examples(i.sales(), i.payments(), i.games()))
