@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_start, months_between_calendar
 from ledgerlake.functions.money import EXACT_SUM_TYPE, exact_total
+from ledgerlake.operators.settlement import over_settled_sql
 
 # Relative standard deviation of approximate distinct counts.
 DISTINCT_RSD = 0.01
@@ -110,3 +111,12 @@ def game_lifecycle_revenue(settled: DataFrame) -> DataFrame:
     return rows.groupBy("genre", months_between_calendar("transaction_date", "release_date").alias("months_since_release")).agg(
         F.count(F.lit(1)).alias("sales"), exact_total("amount_pln").alias("revenue_pln")
     )
+
+
+# Reference SQL of the buyer report, for DuckDB over the raw tables.
+USER_LIFETIME_VALUE_SQL = over_settled_sql("""
+select user_id, count(*) as purchases, cast(sum(cast(amount_pln as decimal(28,6))) as double) as revenue_pln,
+       min(transaction_date) as first_date, max(transaction_date) as last_date,
+       count(distinct game_id) as games
+from settled group by user_id
+""")

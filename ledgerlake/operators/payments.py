@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.dates import as_date_literal, month_start
 from ledgerlake.functions.money import BASE_CURRENCY, convert_currency, exact_sum, exact_total
 from ledgerlake.operators.settlement import SUCCESS, attach_games, base_rates
+from ledgerlake.operators.staging import STAGE_PAYMENTS_SQL
 from ledgerlake.sources.schemas import LEDGER_COLUMNS
 
 # Relative rank error of approximate percentiles: 1 / PERCENTILE_ACCURACY of the group's rows.
@@ -166,8 +167,10 @@ def fuzzy_match_candidates(
 ) -> DataFrame:
     """Candidate (payment, sale) pairs: same currency, amounts within ``tolerance``, 0..gap days.
 
-    Payments are expanded over the days they may follow a sale and the neighbouring cent
-    buckets, so that candidates are found by an equi-join instead of comparing all pairs.
+    Amounts fall in buckets as wide as ``tolerance``; payments are expanded over the days they
+    may follow a sale and their own and both neighbouring buckets, so that candidates are found
+    by an equi-join instead of comparing all pairs. Two amounts within ``tolerance`` always lie
+    in the same or adjacent buckets.
     """
     pay = (
         orphans.where(
@@ -187,17 +190,17 @@ def fuzzy_match_candidates(
         .withColumn("_rn", F.row_number().over(w))
         .where(F.col("_rn") == 1)
         .select("transaction_id", "currency", "transaction_date", F.col("amount").cast(AMOUNT_TYPE).alias("_samt"))
-        .withColumn("_bucket", F.floor(F.col("_samt") * 100).cast("bigint"))
     )
     tol = F.lit(tolerance).cast(AMOUNT_TYPE)
-    cents = F.floor(F.col("_pamt") * 100).cast("bigint")
+    unpaid = unpaid.withColumn("_bucket", F.floor(F.col("_samt") / tol).cast("bigint"))
+    buckets = F.floor(F.col("_pamt") / tol).cast("bigint")
     expanded = pay.select(
         "*",
         F.explode(F.sequence(F.lit(0), F.lit(max_gap_days))).alias("day_gap"),
     ).select(
         "*",
         F.date_sub("_pday", F.col("day_gap")).alias("_sday"),
-        F.explode(F.sequence(cents - 1, cents + 1)).alias("_bucket"),
+        F.explode(F.sequence(buckets - 1, buckets + 1)).alias("_bucket"),
     )
     cand = expanded.join(
         unpaid,
@@ -212,17 +215,19 @@ def fuzzy_match_candidates(
     )
 
 
-def greedy_one_to_one(candidates: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def greedy_one_to_one(candidates: DataFrame) -> DataFrame:
     """The matching that accepting candidates in ascending (day_gap, difference, ids) gives.
 
     Each round accepts every candidate that is the smallest one left for both its payment and its
     sale; sequential greedy would accept exactly those, so repeating until no candidate is left
-    gives the same matching without a single-task pass over a global order.
+    gives the same matching without a single-task pass over a global order. The smallest
+    candidate left always wins its round, so every round accepts at least one pair and the
+    loop ends.
     """
     order = F.struct("day_gap", "_diff", "psp_transaction_id", "transaction_id")
     remaining = candidates.select("*", order.alias("_o")).checkpoint()
     accepted_parts: list[DataFrame] = []
-    for _ in range(max_rounds):
+    while True:
         best_p = remaining.groupBy("psp_transaction_id").agg(F.min("_o").alias("_bp"))
         best_s = remaining.groupBy("transaction_id").agg(F.min("_o").alias("_bs"))
         marked = remaining.join(best_p, "psp_transaction_id").join(best_s, "transaction_id")
@@ -245,3 +250,13 @@ def greedy_one_to_one(candidates: DataFrame, max_rounds: int = 1000) -> DataFram
     for p in accepted_parts[1:]:
         out = out.unionByName(p)
     return out.select("psp_transaction_id", "transaction_id", "day_gap", F.col("_diff").cast("double").alias("amount_difference"))
+
+
+# Reference SQL of the daily status report, for DuckDB over the raw payments.
+PAYMENT_STATUS_DAILY_SQL = f"""
+with p as ({STAGE_PAYMENTS_SQL}), d as (
+  select cast(psp_timestamp as date) as day, status, count(*) as payments, sum(psp_amount) as amount
+  from p group by 1, 2
+)
+select day, status, payments, payments / sum(payments) over (partition by day) as share, amount from d
+"""

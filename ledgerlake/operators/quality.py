@@ -454,3 +454,27 @@ def null_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """Rows with a NULL among ``columns``, plus the names of those NULL columns in order."""
     names = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]))
     return df.select(*df.columns, names.alias("null_columns")).where(F.size("null_columns") > 0)
+
+
+# Reference SQL of the single-rule checks, for DuckDB over the raw tables.
+CHECK_UNIQUE_SQL = """
+select transaction_id, count(*) as occurrences from raw_transactions
+where transaction_id is not null group by 1 having count(*) > 1
+"""
+
+CHECK_RANGE_SQL = """
+select transaction_id, user_id, game_id, transaction_date, amount, currency, payment_method, product_type
+from raw_transactions where amount < 0
+"""
+
+CHECK_RELATIONSHIP_SQL = """
+select psp_transaction_id, original_transaction_id, psp_amount, psp_currency, psp_timestamp, status
+from psp_transactions p
+where original_transaction_id is not null
+  and not exists (select 1 from raw_transactions r where r.transaction_id = p.original_transaction_id)
+"""
+
+CHECK_UNIQUE_COMBINATION_SQL = """
+select "date", currency_from, currency_to, count(*) as occurrences, count(distinct rate) as distinct_rates
+from exchange_rates group by 1, 2, 3 having count(*) > 1
+"""

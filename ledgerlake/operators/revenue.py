@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.dates import is_weekend, month_start
 from ledgerlake.functions.money import exact_total
 from ledgerlake.operators.ordering import number_rows
+from ledgerlake.operators.settlement import over_settled_sql
 from ledgerlake.sources.schemas import DAILY_REVENUE_KEYS
 
 # The store's product groups: which product types each group holds.
@@ -213,3 +214,43 @@ group by 1, 2, 3, 4
 
 
 DAILY_REVENUE_SQL = daily_revenue_sql()
+
+# Reference SQL of the reports above, for DuckDB over the raw tables.
+MONTHLY_REVENUE_BY_GENRE_SQL = over_settled_sql("""
+select genre, cast(date_trunc('month', transaction_date) as date) as month,
+       cast(sum(cast(amount_pln as decimal(28,6))) as double) as revenue_pln, count(*) as sales
+from settled group by 1, 2
+""")
+
+REVENUE_BY_PRODUCT_GROUP_SQL = over_settled_sql("""
+select transaction_date,
+       case when product_type in ('Game', 'Bundle') then 'core_pc_products'
+            when product_type = 'Subscription' then 'core_online_products'
+            when product_type in ('In-game Item', 'Expansion', 'DLC') then 'addon_products' end as product_group,
+       cast(sum(cast(amount_pln as decimal(28,6))) as double) as revenue_pln, count(*) as sales
+from settled group by 1, 2
+""")
+
+UNCONVERTED_REVENUE_EXPOSURE_SQL = over_settled_sql("""
+select transaction_date, currency, count(*) as sales, sum(amount) as amount,
+       dayofweek(transaction_date) in (0, 6) as weekend
+from settled where amount_pln is null group by 1, 2
+""")
+
+REVENUE_BY_GAME_SQL = over_settled_sql("""
+select game_id, count(*) as sales, count(distinct user_id) as buyers,
+       cast(sum(cast(amount_pln as decimal(28,6))) as double) as revenue_pln,
+       min(transaction_date) as first_date, max(transaction_date) as last_date
+from settled group by game_id
+""")
+
+PAYMENT_METHOD_MIX_MONTHLY_SQL = over_settled_sql("""
+, m as (
+  select cast(date_trunc('month', transaction_date) as date) as month, payment_method, count(*) as sales,
+         cast(sum(cast(amount_pln as decimal(28,6))) as double) as revenue_pln
+  from settled where transaction_date is not null group by 1, 2
+)
+select month, payment_method, sales, revenue_pln,
+       revenue_pln / nullif(sum(revenue_pln) over (partition by month), 0) as share
+from m
+""")

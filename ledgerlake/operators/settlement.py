@@ -177,3 +177,8 @@ join p on s.transaction_id = p.original_transaction_id
 join g on s.game_id = g.game_key
 left join r on s.transaction_date = r.rate_date and s.currency = r.currency_from
 """
+
+
+def over_settled_sql(body: str) -> str:
+    """Reference SQL of a report over settled sales: ``body`` reads the relation ``settled``."""
+    return f"with settled as ({SETTLED_SALES_SQL})\n{body}"
