@@ -38,8 +38,9 @@ def user_monthly_cohorts(settled: DataFrame) -> DataFrame:
     monthly = _buyer_rows(settled).groupBy("user_id", month_start("transaction_date").alias("month")).agg(
         F.sum(F.col("amount_pln").cast(EXACT_SUM_TYPE)).alias("_rev")
     )
-    cohorts = monthly.groupBy("user_id").agg(F.min("month").alias("cohort_month"))
-    joined = monthly.join(cohorts, "user_id")
+    # A buyer's rows here are one per active month, so the per-buyer window stays small even for
+    # the heaviest buyer, and settled sales are computed once instead of twice for a self-join.
+    joined = monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
     return joined.groupBy("cohort_month", months_between_calendar("month", "cohort_month").alias("months_since")).agg(
         F.count(F.lit(1)).alias("active_users"), F.sum("_rev").cast("double").alias("revenue_pln")
     )

@@ -4,6 +4,7 @@ late loads and matching of orphan payments to unpaid sales."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -215,7 +216,7 @@ def fuzzy_match_candidates(
     )
 
 
-def greedy_one_to_one(candidates: DataFrame) -> DataFrame:
+def greedy_one_to_one(candidates: DataFrame, work_dir: str) -> DataFrame:
     """The matching that accepting candidates in ascending (day_gap, difference, ids) gives.
 
     Each round accepts every candidate that is the smallest one left for both its payment and its
@@ -223,32 +224,42 @@ def greedy_one_to_one(candidates: DataFrame) -> DataFrame:
     gives the same matching without a single-task pass over a global order. The smallest
     candidate left always wins its round, so every round accepts at least one pair and the
     loop ends.
+
+    Each round's marked candidates are written once under ``work_dir`` (shared storage) and read
+    back, which cuts the lineage: a lost executor recomputes at most one round.
     """
+    spark = candidates.sparkSession
     order = F.struct("day_gap", "_diff", "psp_transaction_id", "transaction_id")
-    remaining = candidates.select("*", order.alias("_o")).checkpoint()
+    remaining = candidates.select("*", order.alias("_o"))
+    columns = remaining.columns
     accepted_parts: list[DataFrame] = []
+    n = 0
     while True:
         best_p = remaining.groupBy("psp_transaction_id").agg(F.min("_o").alias("_bp"))
         best_s = remaining.groupBy("transaction_id").agg(F.min("_o").alias("_bs"))
-        marked = remaining.join(best_p, "psp_transaction_id").join(best_s, "transaction_id")
-        won = marked.where((F.col("_o") == F.col("_bp")) & (F.col("_o") == F.col("_bs"))).select(*remaining.columns).checkpoint()
+        marked = remaining.join(best_p, "psp_transaction_id").join(best_s, "transaction_id").select(
+            *columns, ((F.col("_o") == F.col("_bp")) & (F.col("_o") == F.col("_bs"))).alias("_won")
+        )
+        path = f"{work_dir}/round-{n:05d}"
+        marked.write.mode("overwrite").parquet(path)
+        marked = spark.read.parquet(path)
+        won = marked.where(F.col("_won")).select(*columns)
         if won.isEmpty():
             break
         accepted_parts.append(won)
         taken_p = won.select(F.col("psp_transaction_id").alias("_tp"))
         taken_s = won.select(F.col("transaction_id").alias("_ts"))
         remaining = (
-            remaining.join(taken_p, F.col("psp_transaction_id") == F.col("_tp"), "left_anti")
+            marked.where(~F.col("_won"))
+            .select(*columns)
+            .join(taken_p, F.col("psp_transaction_id") == F.col("_tp"), "left_anti")
             .join(taken_s, F.col("transaction_id") == F.col("_ts"), "left_anti")
-            .checkpoint()
         )
-    spark = candidates.sparkSession
+        n += 1
     schema = "psp_transaction_id string, transaction_id string, day_gap int, amount_difference double"
     if not accepted_parts:
         return spark.createDataFrame([], schema)
-    out = accepted_parts[0]
-    for p in accepted_parts[1:]:
-        out = out.unionByName(p)
+    out = reduce(DataFrame.unionByName, accepted_parts)
     return out.select("psp_transaction_id", "transaction_id", "day_gap", F.col("_diff").cast("double").alias("amount_difference"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,12 +17,18 @@ class Inputs:
     spark: SparkSession
     root: str
     fmt: str = "parquet"
+    # Each table is opened (and its stored columns checked) once per set of inputs.
+    _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
     def raw(self, name: str) -> DataFrame:
-        return scan.read_source(self.spark, self.root, name, self.fmt)
+        if name not in self._opened:
+            self._opened[name] = scan.read_source(self.spark, self.root, name, self.fmt)
+        return self._opened[name]
 
     def increments(self) -> DataFrame:
-        return scan.read_increments(self.spark, self.root, self.fmt)
+        if "transaction_increments" not in self._opened:
+            self._opened["transaction_increments"] = scan.read_increments(self.spark, self.root, self.fmt)
+        return self._opened["transaction_increments"]
 
     def ledger(self, max_batch: int | None = None, with_increments: bool = False) -> DataFrame:
         """The sales ledger: base rows, plus increments up to ``max_batch`` when asked."""

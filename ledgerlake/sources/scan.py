@@ -21,17 +21,23 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
 def read_declared(
     spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", **options: str
 ) -> DataFrame:
-    """Read ``path`` with ``schema``; fail when a declared column is not stored.
+    """Read ``path`` as ``schema``; fail when a declared column is not stored.
 
     Spark fills a missing column with NULLs when a schema is given, which would hide a broken
-    export. The stored schema of a columnar file is read from its footer only, so the check
-    costs no scan.
+    export. A columnar file is therefore opened under its stored schema (read from the footers,
+    no scan) and the declared columns are selected from it, cast where the stored type differs;
+    the projection does not stop column pruning or filter pushdown into the scan.
     """
     if fmt in ("parquet", "orc"):
-        stored = {f.name for f in spark.read.format(fmt).load(path).schema.fields}
-        missing = [f.name for f in schema.fields if f.name not in stored]
+        stored = spark.read.format(fmt).load(path)
+        names = set(stored.columns)
+        missing = [f.name for f in schema.fields if f.name not in names]
         if missing:
             raise MissingColumnError(f"{path} lacks declared columns {missing}")
+        types = {f.name: f.dataType for f in stored.schema.fields}
+        return stored.select(
+            [F.col(f.name) if types[f.name] == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+        )
     reader = spark.read.format(fmt).schema(schema)
     for key, value in options.items():
         reader = reader.option(key, value)

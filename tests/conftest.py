@@ -16,20 +16,17 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoints = tempfile.mkdtemp(prefix="ledgerlake-tests-")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("ledgerlake-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", checkpoints)
         .getOrCreate()
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", checkpoints)
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(checkpoints)
+    # Jobs write under the session's checkpoint folder; the tests supply one only when none is set.
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlake-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -16,6 +16,7 @@ from conftest import data_dir
 from ledgerlake.operators import payments, reconcile
 from ledgerlake.plans import jobs
 from ledgerlake.plans.inputs import Inputs
+from ledgerlake.plans.workspace import fresh_dir
 
 SALE_SCHEMA = (
     "transaction_id string, user_id bigint, game_id bigint, transaction_date date, amount double, "
@@ -67,7 +68,7 @@ def brute_force(orphans, sales, pays, max_gap_days=3, tolerance="0.01", status="
 
 def run(orphans_df, sales_df, pays_df, **kw):
     cands = payments.fuzzy_match_candidates(orphans_df, sales_df, pays_df, **kw)
-    rows = payments.greedy_one_to_one(cands).collect()
+    rows = payments.greedy_one_to_one(cands, fresh_dir(orphans_df.sparkSession, "matching-test")).collect()
     return {(r["psp_transaction_id"], r["transaction_id"], r["day_gap"], r["amount_difference"]) for r in rows}
 
 
