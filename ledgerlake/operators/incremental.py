@@ -109,6 +109,18 @@ def replace_after(current: DataFrame | None, delta: DataFrame, bound: dt.date, d
     return kept.unionByName(delta)
 
 
+def _materialise(spark: SparkSession, df: DataFrame, target: str, load_id: str) -> DataFrame:
+    """Write a load's delta once inside the table (hidden folder) and read it back.
+
+    This computes the delta a single time and cuts its lineage, so later steps of the load read
+    stored rows instead of recomputing the aggregate from the ledger.
+    """
+    safe = "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in load_id)
+    path = f"{target}/_delta/{safe}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _months_of(df: DataFrame, date_col: str = "transaction_date") -> tuple[list[dt.date], bool]:
     """Distinct months of ``df`` (a bounded, calendar-sized list) and whether any date is NULL."""
     rows = df.select(month_start(date_col).alias("m")).distinct().collect()
@@ -176,8 +188,8 @@ def incremental_load(
     """
 
     def build(cursor, current):
-        # Materialise the delta once: its months decide which target partitions are read.
-        delta = delta_for(cursor).checkpoint()
+        # Store the delta once: its months decide which target partitions are read.
+        delta = _materialise(spark, delta_for(cursor), target, load_id)
         months, null_month = _months_of(delta)
         touched = None
         if current is not None:
@@ -201,7 +213,7 @@ def lookback_load(
 
     def build(cursor, current):
         bound = None if cursor is None else cursor - dt.timedelta(days=lookback_days)
-        delta = rows_for(bound).checkpoint()
+        delta = _materialise(spark, rows_for(bound), target, load_id)
         if current is None or bound is None:
             return delta, None, []
         months, null_month = _months_of(delta)
@@ -238,7 +250,7 @@ def replace_keys(
     """Journaled replacement of the target rows whose keys (NULL equal to NULL) ``rows`` carries."""
 
     def build(cursor, current):
-        rows_ = rows.checkpoint()
+        rows_ = _materialise(spark, rows, target, load_id)
         months, null_month = _months_of(rows_, date_col)
         if current is None:
             return rows_, None, []
