@@ -121,3 +121,44 @@ select user_id, count(*) as purchases, cast(sum(cast(amount_pln as decimal(28,6)
        count(distinct game_id) as games
 from settled group by user_id
 """)
+
+USER_MONTHLY_COHORTS_SQL = over_settled_sql("""
+, b as (
+  select user_id, cast(date_trunc('month', transaction_date) as date) as month, amount_pln
+  from settled where user_id is not null and transaction_date is not null
+), c as (
+  select user_id, min(month) as cohort_month from b group by 1
+)
+select c.cohort_month, cast(date_diff('month', c.cohort_month, b.month) as int) as months_since,
+       count(distinct b.user_id) as active_users,
+       cast(sum(cast(b.amount_pln as decimal(28,6))) as double) as revenue_pln
+from b join c on b.user_id = c.user_id group by 1, 2
+""")
+
+FIRST_PURCHASE_MIX_SQL = over_settled_sql("""
+, b as (select * from settled where user_id is not null and transaction_date is not null),
+f as (select user_id, min(transaction_date) as first_day from b group by 1)
+select b.product_type, count(distinct b.user_id) as users,
+       cast(sum(cast(b.amount_pln as decimal(28,6))) as double) as first_day_revenue_pln
+from b join f on b.user_id = f.user_id and b.transaction_date = f.first_day group by 1
+""")
+
+REPEAT_PURCHASE_GAPS_SQL = over_settled_sql("""
+, d as (
+  select distinct user_id, transaction_date from settled
+  where user_id is not null and transaction_date is not null
+), g as (
+  select user_id,
+         date_diff('day', lag(transaction_date) over (partition by user_id order by transaction_date),
+                   transaction_date) as gap
+  from d
+)
+select cast(gap as int) as gap_days, count(*) as pairs, count(distinct user_id) as users
+from g where gap is not null group by 1
+""")
+
+GENRE_CROSS_PURCHASE_SQL = over_settled_sql("""
+, g as (select distinct user_id, genre from settled where user_id is not null and genre is not null)
+select a.genre as genre_a, b.genre as genre_b, count(*) as users
+from g a join g b on a.user_id = b.user_id and a.genre < b.genre group by 1, 2
+""")

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.sources.schemas import LEDGER_COLUMNS
+
 
 # Accepted code lists of the store's tables.
 CURRENCIES = ["JPY", "GBP", "CAD", "USD", "PLN", "EUR"]
@@ -478,3 +480,30 @@ CHECK_UNIQUE_COMBINATION_SQL = """
 select "date", currency_from, currency_to, count(*) as occurrences, count(distinct rate) as distinct_rates
 from exchange_rates group by 1, 2, 3 having count(*) > 1
 """
+
+
+def _null_columns_sql(columns: list[str]) -> str:
+    names = ", ".join(f"case when {c} is null then '{c}' end" for c in columns)
+    any_null = " or ".join(f"{c} is null" for c in columns)
+    return (
+        f"select {', '.join(columns)}, list_filter([{names}], lambda x: x is not null) as null_columns\n"
+        f"from raw_transactions where {any_null}"
+    )
+
+
+def _accepted_values_sql(lists: dict[str, list[str]]) -> str:
+    parts = []
+    for column, values in lists.items():
+        quoted = ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+        parts.append(
+            f"select '{column}' as column_name, {column} as value, count(*) as rows from raw_transactions "
+            f"where {column} is not null and {column} not in ({quoted}) group by 2"
+        )
+    return "\nunion all\n".join(parts)
+
+
+CHECK_NOT_NULL_SQL = _null_columns_sql(LEDGER_COLUMNS)
+
+CHECK_ACCEPTED_VALUES_SQL = _accepted_values_sql(
+    {"currency": CURRENCIES, "payment_method": PAYMENT_METHODS, "product_type": PRODUCT_TYPES}
+)

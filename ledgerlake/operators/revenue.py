@@ -254,3 +254,16 @@ select month, payment_method, sales, revenue_pln,
        revenue_pln / nullif(sum(revenue_pln) over (partition by month), 0) as share
 from m
 """)
+
+TOP_GAMES_BY_REVENUE_SQL = over_settled_sql("""
+, r as (
+  select genre, game_id, cast(sum(cast(amount_pln as decimal(28,6))) as double) as revenue_pln
+  from settled group by 1, 2
+), k as (
+  select genre,
+         cast(row_number() over (partition by genre order by revenue_pln desc nulls last, game_id asc nulls last) as int) as rank,
+         game_id, revenue_pln
+  from r
+)
+select genre, rank, game_id, revenue_pln from k where rank <= 10
+""")

@@ -182,3 +182,9 @@ left join r on s.transaction_date = r.rate_date and s.currency = r.currency_from
 def over_settled_sql(body: str) -> str:
     """Reference SQL of a report over settled sales: ``body`` reads the relation ``settled``."""
     return f"with settled as ({SETTLED_SALES_SQL})\n{body}"
+
+
+# As SETTLED_SALES_SQL, with each referenced sale id taken once however many payments it has.
+SETTLED_SALES_SINGLE_PAYMENT_SQL = SETTLED_SALES_SQL.replace(
+    "select original_transaction_id from psp_transactions", "select distinct original_transaction_id from psp_transactions"
+)
