@@ -162,3 +162,11 @@ GENRE_CROSS_PURCHASE_SQL = over_settled_sql("""
 select a.genre as genre_a, b.genre as genre_b, count(*) as users
 from g a join g b on a.user_id = b.user_id and a.genre < b.genre group by 1, 2
 """)
+
+GAME_LIFECYCLE_REVENUE_SQL = over_settled_sql("""
+select genre,
+       cast((year(transaction_date) - year(release_date)) * 12 + month(transaction_date) - month(release_date) as int)
+         as months_since_release,
+       count(*) as sales, cast(sum(cast(amount_pln as decimal(28,6))) as double) as revenue_pln
+from settled where release_date is not null and transaction_date is not null group by 1, 2
+""")

@@ -271,3 +271,14 @@ with p as ({STAGE_PAYMENTS_SQL}), d as (
 )
 select day, status, payments, payments / sum(payments) over (partition by day) as share, amount from d
 """
+
+PAYMENT_METHOD_FAILURE_RATES_SQL = f"""
+with s as (
+  select * from raw_transactions where transaction_id is not null and transaction_date is not null
+), p as ({STAGE_PAYMENTS_SQL})
+select cast(date_trunc('month', s.transaction_date) as date) as month, s.payment_method,
+       count(*) as payments, count(*) filter (where p.status = 'FAILED') as failed,
+       count(*) filter (where p.status = 'CANCELLED') as cancelled,
+       count(*) filter (where p.status = 'FAILED') / count(*) as failure_rate
+from s join p on p.original_transaction_id = s.transaction_id group by 1, 2
+"""

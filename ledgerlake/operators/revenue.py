@@ -267,3 +267,39 @@ TOP_GAMES_BY_REVENUE_SQL = over_settled_sql("""
 )
 select genre, rank, game_id, revenue_pln from k where rank <= 10
 """)
+
+ROLLING_28D_REVENUE_BY_GENRE_SQL = over_settled_sql("""
+, b as (select genre, transaction_date, amount_pln from settled where transaction_date is not null),
+span as (select min(transaction_date) as lo, max(transaction_date) as hi from b),
+days as (
+  select cast(unnest(generate_series(cast(lo as timestamp), cast(hi as timestamp), interval 1 day)) as date) as day
+  from span
+),
+grid as (select g.genre, d.day from (select distinct genre from b) g cross join days d)
+select grid.genre, grid.day,
+       coalesce(cast(sum(cast(b.amount_pln as decimal(28,6))) as double), 0.0) as revenue_28d,
+       count(b.transaction_date) as sales_28d
+from grid left join b
+  on grid.genre is not distinct from b.genre and b.transaction_date between grid.day - 27 and grid.day
+group by 1, 2
+""")
+
+REVENUE_BY_CURRENCY_MONTHLY_SQL = over_settled_sql("""
+select cast(date_trunc('month', transaction_date) as date) as month, currency, count(*) as sales,
+       sum(amount) as amount, cast(sum(cast(amount_pln as decimal(28,6))) as double) as revenue_pln,
+       count(*) filter (where amount_pln is null) as unconverted
+from settled where transaction_date is not null group by 1, 2
+""")
+
+GENRE_REVENUE_YOY_MONTHLY_SQL = over_settled_sql("""
+, m as (
+  select genre, cast(date_trunc('month', transaction_date) as date) as month,
+         cast(sum(cast(amount_pln as decimal(28,6))) as double) as revenue_pln
+  from settled group by 1, 2
+)
+select a.genre, a.month, a.revenue_pln, b.revenue_pln as prev_year_revenue_pln,
+       a.revenue_pln / nullif(b.revenue_pln, 0) - 1 as yoy_growth
+from m a left join m b
+  on a.genre is not distinct from b.genre and b.month = cast(a.month - interval 12 month as date)
+where a.month is not null
+""")
