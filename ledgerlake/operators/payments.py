@@ -282,3 +282,14 @@ select cast(date_trunc('month', s.transaction_date) as date) as month, s.payment
        count(*) filter (where p.status = 'FAILED') / count(*) as failure_rate
 from s join p on p.original_transaction_id = s.transaction_id group by 1, 2
 """
+
+UNSETTLED_SALES_AGING_SQL = f"""
+with s as (select * from raw_transactions where transaction_id is not null),
+p as (select original_transaction_id from ({STAGE_PAYMENTS_SQL}) staged where status = 'SUCCESS'),
+u as (select * from s where not exists (select 1 from p where p.original_transaction_id = s.transaction_id)),
+a as (select currency, amount, date_diff('day', transaction_date, date '2025-07-15') as age from u)
+select case when age is null then null when age < 0 then 'future' when age <= 7 then '0-7'
+            when age <= 30 then '8-30' when age <= 90 then '31-90' else 'over_90' end as age_bucket,
+       currency, count(*) as sales, sum(amount) as amount
+from a group by 1, 2
+"""
