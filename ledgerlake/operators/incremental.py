@@ -167,7 +167,7 @@ def run_load(
     cursor = None if current is None else current.agg(F.max(date_col)).first()[0]
     merged, _, extra = build(cursor, current)
     sinks.write_by_month(merged, _staging_path(target, load_id), date_col=date_col)
-    months, null_month = _months_of(sinks.read_by_month(spark, _staging_path(target, load_id), schema), date_col)
+    months, null_month = sinks.listed_months(spark, _staging_path(target, load_id), schema)
     months = sorted(set(months) | set(extra or []))
     _append_journal(spark, target, load_id, "staged", cursor, months, null_month)
     publish_staged(spark, target, load_id, schema=schema, date_col=date_col)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,6 +12,8 @@ from pyspark.sql import types as T
 from ledgerlake.functions.dates import month_start
 
 MONTH_COLUMN = "revenue_month"
+# Folder value Spark writes for a NULL partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -69,3 +74,19 @@ def read_months(spark: SparkSession, path: str, schema: T.StructType, months: li
     if any(m is None for m in months):
         cond = cond | F.col(MONTH_COLUMN).isNull()
     return df.where(cond).drop(MONTH_COLUMN)
+
+
+def listed_months(spark: SparkSession, path: str, schema: T.StructType) -> tuple[list[dt.date], bool]:
+    """Months a month-partitioned table holds, and whether it has a NULL month.
+
+    Read from the table's file listing (partition folder names), so no data is scanned; the list
+    is bounded by the calendar.
+    """
+    full = T.StructType(schema.fields + [T.StructField(MONTH_COLUMN, T.DateType(), True)])
+    values = set()
+    for f in spark.read.schema(full).parquet(path).inputFiles():
+        for part in f.split("/"):
+            if part.startswith(f"{MONTH_COLUMN}="):
+                values.add(unquote(part.split("=", 1)[1]))
+    months = sorted(dt.date.fromisoformat(v) for v in values if v != NULL_PARTITION)
+    return months, NULL_PARTITION in values

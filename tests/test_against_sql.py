@@ -40,7 +40,10 @@ def test_model_matches_sql(spark, scale, job, sql):
     assert_same_rows(rows_of_spark(job(spark, root)), rows_of_sql(root, sql))
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", LOAD_CASES, ids=[c[0].__name__ for c in LOAD_CASES])
-def test_load_matches_sql(spark, job, sql):
-    root = data_dir("sf0.001")
+def test_load_matches_sql(spark, scale, job, sql):
+    root = data_dir(scale)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {scale} export")
     assert_same_rows(rows_of_spark(job(spark, root)), rows_of_sql(root, sql))
