@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.dates import as_date_literal, month_start
 from ledgerlake.functions.money import BASE_CURRENCY, convert_currency, exact_sum, exact_total
 from ledgerlake.operators.settlement import SUCCESS, attach_games, base_rates
-from ledgerlake.operators.staging import STAGE_PAYMENTS_SQL
+from ledgerlake.operators.staging import STAGE_PAYMENTS_SQL, STAGE_RATES_SQL
 from ledgerlake.sources.schemas import LEDGER_COLUMNS
 
 # Relative rank error of approximate percentiles: 1 / PERCENTILE_ACCURACY of the group's rows.
@@ -293,3 +293,35 @@ select case when age is null then null when age < 0 then 'future' when age <= 7
        currency, count(*) as sales, sum(amount) as amount
 from a group by 1, 2
 """
+
+DAILY_LEDGER_DIFFERENCE_SQL = f"""
+with s as (select * from raw_transactions where transaction_id is not null),
+p as (select original_transaction_id, psp_amount, psp_currency from ({STAGE_PAYMENTS_SQL}) sp where status = 'SUCCESS'),
+g as (select game_id as game_key from game_metadata),
+r as (select "date" as rate_date, currency_from, rate from ({STAGE_RATES_SQL}) sr where currency_to = 'PLN'),
+k as (
+  select s.*, p.psp_amount, p.psp_currency from s
+  join p on s.transaction_id = p.original_transaction_id join g on s.game_id = g.game_key
+),
+a as (
+  select k.*, k.amount * case when k.currency = 'PLN' then 1 else r.rate end as amount_pln
+  from k left join r on k.transaction_date = r.rate_date and k.currency = r.currency_from
+),
+b as (
+  select a.transaction_date, a.amount_pln,
+         case when a.psp_currency = 'PLN' then cast(a.psp_amount as double)
+              else cast(a.psp_amount as double) * r2.rate end as psp_pln
+  from a left join r r2
+    on a.transaction_date = r2.rate_date and a.psp_currency = r2.currency_from and a.psp_currency != 'PLN'
+),
+t as (
+  select transaction_date, count(*) as pairs,
+         sum(cast(amount_pln as decimal(28,6))) filter (where amount_pln is not null and psp_pln is not null) as store,
+         sum(cast(psp_pln as decimal(28,6))) filter (where amount_pln is not null and psp_pln is not null) as psp,
+         count(*) filter (where amount_pln is null or psp_pln is null) as unconverted
+  from b group by 1
+)
+select transaction_date, pairs, cast(store as double) as store_revenue_pln, cast(psp as double) as psp_revenue_pln,
+       cast(psp - store as double) as difference_pln, unconverted
+from t
+"""
