@@ -85,10 +85,14 @@ def _candidate_groups(sets: DataFrame) -> DataFrame:
         found = chunk_keys(np.frombuffer(b"".join(signatures.to_pylist()), dtype=np.uint16).reshape(-1, POSITIONS))
         return pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype=np.int32) * found.shape[1], pa.array(found.ravel()))
 
-    keyed = sets.select("doc_id", F.explode(keys("signature")).alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    edges = keyed.join(stored(shared.select("key", "first"), "shared_keys"), "key").where("doc_id <> first")
-    return connected_components(edges.select("first", "doc_id"))
+    return sharing_groups(sets.select(F.col("doc_id").alias("node"), F.explode(keys("signature")).alias("key")))
+
+
+def sharing_groups(keyed: DataFrame) -> DataFrame:
+    """``node`` and ``component`` for the nodes of ``keyed`` (node, key) that share keys, directly or through others."""
+    shared = keyed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    edges = keyed.join(stored(shared.select("key", "first"), "shared_keys"), "key").where("node <> first")
+    return connected_components(edges.select("first", "node"))
 
 
 def links_within(ids: list[int], sets: list[np.ndarray], sides: list[bool] | None, percent: int) -> list[tuple[int, int]]:
@@ -121,26 +125,27 @@ def links_within(ids: list[int], sets: list[np.ndarray], sides: list[bool] | Non
     return links
 
 
-def _confirmed_links(docs: DataFrame, sets: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links between the members of each candidate group, compared block by block."""
-    members = stored(groups.join(sets.select(F.col("doc_id").alias("node"), "n_shingles"), "node"), "candidates")
+def confirmed_links(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between texts of one candidate group that share enough of their shingles.
+
+    ``members`` has component, node and n_shingles, ``texts`` node and text. A large group is divided into
+    blocks, and every two blocks are compared by one task.
+    """
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
-    placed = members.join(blocks, "component").select(
-        "component", F.col("node").alias("doc_id"), "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block")
-    )
-    # Every pair of blocks meets once: block i goes to the pairs (0, i) ... (i, i) ... (i, last).
+    placed = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    # Block i goes to the pairs (0, i) ... (i, i) ... (i, last), so every two blocks meet once.
     placed = placed.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    texts = placed.join(docs.where("text is not null").select("doc_id", "text"), "doc_id").select(
-        "component", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"), "block", "doc_id", "text"
+    pairs = placed.join(texts, "node").select(
+        "component", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"), "block", "node", "text"
     )
 
     def compare(group: pa.Table) -> pa.Table:
         block, i, j = (group[c].to_numpy() for c in ("block", "i", "j"))
         sets = list(shingle_sets(group["text"].combine_chunks(), size))
-        links = links_within(group["doc_id"].to_pylist(), sets, None if i[0] == j[0] else list(block == i[0]), percent)
+        links = links_within(group["node"].to_pylist(), sets, None if i[0] == j[0] else list(block == i[0]), percent)
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    return texts.groupBy("component", "i", "j").applyInArrow(compare, "a long, b long")
+    return pairs.groupBy("component", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -157,7 +162,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     linkable = signed.where("n_shingles > 0 and doc_id is not null")
     sets = stored(linkable.groupBy(alike).agg(F.min("doc_id").alias("first"), F.min("signature").alias("signature")), "shingle_sets")
     firsts = sets.select(F.col("first").alias("doc_id"), "n_shingles", "signature")
-    links = _confirmed_links(docs, firsts, _candidate_groups(firsts), shingle_words, percent)
+    sizes = firsts.select(F.col("doc_id").alias("node"), "n_shingles")
+    members = stored(_candidate_groups(firsts).join(sizes, "node"), "candidates")
+    texts = docs.where("text is not null").select(F.col("doc_id").alias("node"), "text")
+    links = confirmed_links(members, texts, shingle_words, percent)
     copies = linkable.join(sets.select(*alike, "first"), alike).where("doc_id <> first").select("first", "doc_id")
     found = connected_components(links.union(copies)).withColumnRenamed("node", "doc_id")
     component = F.coalesce("component", "doc_id")

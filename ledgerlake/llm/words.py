@@ -46,13 +46,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
 _BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * BASE)
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
+def powers(base: np.uint64, n: int) -> np.ndarray:
     out = np.full(n, base, dtype=np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
 
-_POWERS, _INVERSES = _powers(BASE, BLOCK_BYTES), _powers(BASE_INVERSE, BLOCK_BYTES)
+_POWERS, _INVERSES = powers(BASE, BLOCK_BYTES), powers(BASE_INVERSE, BLOCK_BYTES)
 
 
 def groups(texts: pa.Array, most_bytes: int = GROUP_BYTES) -> Iterator[list[bytes]]:
@@ -86,7 +86,7 @@ def split_words(texts: list[bytes], separators: frozenset[int] = SPACES, lower:
         first, last = edges[::2], edges[1::2]
         if len(first):
             longer = len(terms) > BLOCK_BYTES
-            up, down = (_powers(b, len(terms)) for b in (BASE, BASE_INVERSE)) if longer else (_POWERS, _INVERSES)
+            up, down = (powers(b, len(terms)) for b in (BASE, BASE_INVERSE)) if longer else (_POWERS, _INVERSES)
             sums = np.zeros(len(terms) + 1, dtype=np.uint64)
             np.cumsum(terms * up[: len(terms)], out=sums[1:])
             hashes.append((sums[last] - sums[first]) * down[first])
