@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.tables import stored
+from ledgerlake.llm.tables import may_be_in, stored
 
 # Characters hashed or compared at once; longer texts are spread over several tasks.
 PIECE_CHARS = 1 << 16
@@ -87,8 +87,8 @@ def fingerprints(docs: DataFrame, carry: tuple[str, ...] = (), fields=FIELDS, ch
 def _told_apart(docs: DataFrame, prints: DataFrame, chars: int) -> DataFrame:
     """``prints`` with ``variant``: null, but set where texts with one fingerprint differ."""
     repeated = prints.groupBy(_PRINT).count().where("count > 1").drop("count")
-    suspects = prints.select("doc_id", *_PRINT).join(repeated, _PRINT).distinct()
-    texts = docs.select("doc_id", "text").join(suspects, "doc_id").withColumn("text", without_white_space(F.col("text")))
+    suspects = stored(prints.select("doc_id", *_PRINT).join(repeated, _PRINT).distinct(), "suspects")
+    texts = docs.select("doc_id", "text").where(may_be_in("doc_id", suspects.select("doc_id"))).join(suspects, "doc_id").withColumn("text", without_white_space(F.col("text")))
     pieces = texts.select(*_PRINT, F.posexplode(_pieces(F.col("text"), chars)).alias("no", "piece")).distinct()
     differing = stored(pieces.groupBy(*_PRINT, "no").count().where("count > 1").select(_PRINT).distinct(), "differing")
     if differing.isEmpty():

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import words
-from ledgerlake.llm.tables import stored
+from ledgerlake.llm.tables import may_be_in, stored
 
 # Shorter lines are repeats only if they are equal: one character is much of them.
 NEAR_CHARS = 20
@@ -55,21 +55,23 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
 
 
-def _near_lines(lines: DataFrame, firsts: DataFrame) -> DataFrame:
+def _near_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """For lines (id) within one edit of an earlier one: ``near``, the place of the earliest such line."""
     halves = firsts.where("halves is not null").select("id", "place", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("half")
-    chosen = halves.join(shared, "half").select("id", "place").distinct()
-    texts = lines.join(chosen.select("id", "place", "place.*"), ["doc_id", "line_no"]).select("id", "place", "line").distinct()
+    shared = halves.groupBy("half").agg(F.min("id.a").alias("a"), F.max("id.a").alias("b")).where("a < b").select("half")
+    shared = stored(shared, "shared_halves")
+    chosen = halves.where(may_be_in("half", shared)).join(shared, "half").select("id", "place").distinct()
+    chosen = stored(chosen, "half_alike")
+    texts = _lines(docs.where(may_be_in("doc_id", chosen.select("place.doc_id")))).join(chosen.select("id", "place", "place.*"), ["doc_id", "line_no"]).select("id", "place", "line").distinct()
     texts = stored(texts, "similar_lines")
     keyed = texts.select("id", "place", F.posexplode(_variant_keys("line")).alias("at", "key"))
     # One character replaced: all lines that are equal without their character number ``at``.
     replaced = keyed.where("at > 0").groupBy("at", "key").agg(F.min("place").alias("first"), F.max("place").alias("last"))
     replaced = stored(replaced.where("first < last").drop("last"), "replaced")
-    pairs = keyed.join(replaced, ["at", "key"]).select("id", "place", "first")
+    pairs = keyed.where(may_be_in("key", replaced.select("key"))).join(replaced, ["at", "key"]).select("id", "place", "first")
     # One character more or less: a line that equals another without some character.
     whole = keyed.where("at = 0").select("key", F.col("id").alias("short_id"), F.col("place").alias("short"))
-    longer = keyed.where("at > 0").join(whole, "key")
+    longer = keyed.where("at > 0").where(may_be_in("key", whole.select("key"))).join(whole, "key")
     pairs = pairs.union(longer.select("id", "place", "short")).union(longer.select("short_id", "short", "place"))
     pairs = pairs.where("first < place").distinct()
     told = texts.select(F.col("place").alias("first"), F.col("line").alias("first_line"))
@@ -90,10 +92,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     halves = F.when(F.char_length("line") >= NEAR_CHARS, _half_keys(F.col("line"))).alias("halves")
     places = lines.select(identity, F.struct("doc_id", "line_no").alias("place"), halves)
     firsts = stored(places.groupBy("id").agg(F.min("place").alias("place"), F.max("place").alias("last"), F.min("halves").alias("halves")), "distinct_lines")
-    near = _near_lines(lines, firsts)
+    near = _near_lines(docs, firsts)
     keep = firsts.drop("halves").join(near, "id", "left").where("place < last or near is not null")
     keep = stored(keep.select("id", F.coalesce("near", "place").alias("keep")), "repeated_lines")
-    dropped = places.select("id", "place").join(keep, "id").where("place <> keep").select("place", "keep").distinct()
+    dropped = places.select("id", "place").where(may_be_in("id", keep.select("id"))).join(keep, "id").where("place <> keep").select("place", "keep").distinct()
     return dropped.select("place.*", F.col("keep.doc_id").alias("keep_doc_id"), F.col("keep.line_no").alias("keep_line_no"))
 
 

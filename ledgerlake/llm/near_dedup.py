@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm import words
 from ledgerlake.llm.components import connected_components
-from ledgerlake.llm.tables import stored
+from ledgerlake.llm.tables import may_be_in, stored
 
 CHUNKS, CHUNK_POSITIONS, CHUNK_ERRORS = 10, 6, 1
 POSITIONS = CHUNKS * CHUNK_POSITIONS
@@ -91,7 +91,8 @@ def _candidate_groups(sets: DataFrame) -> DataFrame:
 def sharing_groups(keyed: DataFrame) -> DataFrame:
     """``node`` and ``component`` for the nodes of ``keyed`` (node, key) that share keys, directly or through others."""
     shared = keyed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    edges = keyed.join(stored(shared.select("key", "first"), "shared_keys"), "key").where("node <> first")
+    shared = stored(shared.select("key", "first"), "shared_keys")
+    edges = keyed.where(may_be_in("key", shared)).join(shared, "key").where("node <> first")
     return connected_components(edges.select("first", "node"))
 
 
@@ -164,7 +165,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     firsts = sets.select(F.col("first").alias("doc_id"), "n_shingles", "signature")
     sizes = firsts.select(F.col("doc_id").alias("node"), "n_shingles")
     members = stored(_candidate_groups(firsts).join(sizes, "node"), "candidates")
-    texts = docs.where("text is not null").select(F.col("doc_id").alias("node"), "text")
+    texts = docs.where(may_be_in("doc_id", members.select("node"))).select(F.col("doc_id").alias("node"), "text")
     links = confirmed_links(members, texts, shingle_words, percent)
     copies = linkable.join(sets.select(*alike, "first"), alike).where("doc_id <> first").select("first", "doc_id")
     found = connected_components(links.union(copies)).withColumnRenamed("node", "doc_id")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm import words
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.near_dedup import confirmed_links, sharing_groups
-from ledgerlake.llm.tables import stored
+from ledgerlake.llm.tables import may_be_in, stored
 
 SHINGLE_WORDS, PERCENT = 5, 80
 BANDS, BAND_ROWS = 5, 2
@@ -91,18 +91,19 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     known = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     found = stored(known.select("doc_id", F.explode(parts("text")).alias("p")).select("doc_id", "p.*"), "passages")
     place = F.struct("doc_id", "start", "stop")
-    distinct = found.groupBy("part").agg(F.min(place).alias("place"), F.max(place).alias("last"), F.max("words").alias("n_shingles"), F.min("bands").alias("bands"))
+    distinct = found.groupBy("part").agg(F.min(place).alias("place"), F.count("*").alias("places"), F.max("words").alias("n_shingles"))
     distinct = stored(distinct, "distinct_passages")
-    groups = sharing_groups(distinct.select(F.col("part").alias("node"), F.explode("bands").alias("key")))
+    groups = sharing_groups(found.select(F.col("part").alias("node"), F.explode("bands").alias("key")))
     members = stored(groups.join(distinct.select(F.col("part").alias("node"), "n_shingles", "place"), "node"), "candidates")
     text = F.substr("text", F.col("place.start") + 1, F.col("place.stop") - F.col("place.start"))
-    texts = known.join(members.select("node", "place", F.col("place.doc_id").alias("doc_id")), "doc_id").select("node", text.alias("text"))
+    wanted = members.select("node", "place", F.col("place.doc_id").alias("doc_id"))
+    texts = known.where(may_be_in("doc_id", wanted.select("doc_id"))).join(wanted, "doc_id").select("node", text.alias("text"))
     links = connected_components(confirmed_links(members.drop("place"), texts, SHINGLE_WORDS, PERCENT)).withColumnRenamed("node", "part")
     group = F.coalesce("component", "part").alias("group")
-    grouped = distinct.select("part", "place", "last").join(links, "part", "left").select("part", group, "place", "last")
-    keep = grouped.groupBy("group").agg(F.min("place").alias("keep"), F.max("last").alias("last")).where("keep < last")
+    grouped = distinct.join(links, "part", "left").select("part", group, "place", "places")
+    keep = grouped.groupBy("group").agg(F.min("place").alias("keep"), F.sum("places").alias("places")).where("places > 1")
     repeated = stored(grouped.select("part", "group").join(keep.select("group", "keep"), "group").select("part", "keep"), "repeated")
-    copies = found.join(repeated, "part").where(place != F.col("keep")).select("doc_id", "start", "stop", "words", "keep").distinct()
+    copies = found.where(may_be_in("part", repeated.select("part"))).join(repeated, "part").where(place != F.col("keep")).select("doc_id", "start", "stop", "words", "keep").distinct()
     in_order = Window.partitionBy("doc_id").orderBy("start", "stop")
     apart = F.coalesce(F.col("start") - F.lag("stop").over(in_order) > GAP_CHARS, F.lit(True)).cast("int")
     stretches = copies.withColumn("apart", apart).withColumn("stretch", F.sum("apart").over(in_order))
