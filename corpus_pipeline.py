@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm import decontaminate, exact_dedup, mixing, near_dedup, quality
 from ledgerlake.llm.queries import MIX_SHARE, MOST_COPIES, SOURCE_WEIGHTS
-from ledgerlake.llm.tables import stored
+from ledgerlake.llm.tables import may_be_in, stored, without
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,13 +29,16 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Documents without a doc_id can't be told apart and stay; fully repeated rows become one.
     """
     dropped = exact_dedup.exact_duplicates(docs).where("not kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(stored(dropped, "exact_copies"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    left = without(docs, "doc_id", stored(dropped, "exact_copies"))
+    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1")
+    twice = may_be_in("doc_id", stored(repeated.select("doc_id"), "repeated_ids"))
+    return left.where(~twice).union(left.where(twice).dropDuplicates(["doc_id", "text"]))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates by five-word shingles; texts without words stay."""
     dropped = near_dedup.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(stored(dropped, "near_copies"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, "doc_id", stored(dropped, "near_copies"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
