@@ -14,8 +14,8 @@ from ledgerlake.functions.dates import month_start, months_between_calendar
 from ledgerlake.functions.money import EXACT_SUM_TYPE, exact_total
 from ledgerlake.operators.settlement import over_settled_sql
 
-# Relative standard deviation of approximate distinct counts.
-DISTINCT_RSD = 0.01
+# Registers of a distinct-count sketch, as a power of two: the error stays below 2 %.
+SKETCH_BITS = 14
 
 
 def user_lifetime_value(settled: DataFrame) -> DataFrame:
@@ -97,12 +97,12 @@ def genre_cross_purchase(settled: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_buyers(settled: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_buyers(settled: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Sales and approximate distinct buyers per genre and month."""
     return (
         settled.where(F.col("transaction_date").isNotNull())
         .groupBy("genre", month_start("transaction_date").alias("month"))
-        .agg(F.count(F.lit(1)).alias("sales"), F.approx_count_distinct("user_id", rsd).alias("buyers"))
+        .agg(F.count(F.lit(1)).alias("sales"), F.hll_sketch_estimate(F.hll_sketch_agg("user_id", sketch_bits)).alias("buyers"))
     )
 
 

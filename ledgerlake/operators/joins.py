@@ -3,8 +3,7 @@
 * Dimension-like sides (catalogue, rates) carry no broadcast hint. Spark broadcasts a side only
   when its size estimate at planning, or its measured size under adaptive execution, is below
   ``spark.sql.autoBroadcastJoinThreshold``; beyond that the join stays a shuffle join, with
-  adaptive skew handling for hot keys. ``broadcast_if_at_most`` forces a broadcast after a
-  bounded row count for callers that want the check made explicitly.
+  adaptive skew handling for hot keys.
 * Rows whose join key is NULL can never match, yet a shuffle join sends them all to one task.
   ``outer_join_nonnull`` keeps such rows out of the shuffle and adds them back afterwards.
 """
@@ -16,20 +15,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_at_most(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it is proven to hold at most ``max_rows`` rows."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 
 def null_extend(df: DataFrame, other: DataFrame) -> DataFrame:
     """Add ``other``'s columns to ``df`` as typed NULLs."""

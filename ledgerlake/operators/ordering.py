@@ -30,7 +30,7 @@ def number_rows(df: DataFrame, order: list[Column], partitions: int | None = Non
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), _IN_PARTITION_BITS)
-    numbered = pinned.join(F.broadcast(offsets), "_pid").select(
+    numbered = pinned.join(offsets, "_pid").select(
         (F.col("_offset") + local + 1).cast("bigint").alias("position"), *df.columns
     )
     return numbered

@@ -145,7 +145,7 @@ def late_arrivals_report(increments: DataFrame, raw: DataFrame) -> DataFrame:
         e = F.col(f"i.{c}").eqNullSafe(F.col(f"r.{c}"))
         cond = e if cond is None else cond & e
     flagged = inc.join(resent_keys, cond, "left").select("i.*", F.coalesce(F.col("r._resent"), F.lit(False)).alias("_resent"))
-    with_cursor = flagged.join(F.broadcast(cursors), "batch_id")
+    with_cursor = flagged.join(cursors, "batch_id")
     d, c = F.col("transaction_date"), F.col("cursor")
     return with_cursor.groupBy("batch_id").agg(
         F.first("cursor").alias("cursor"),
@@ -263,6 +263,37 @@ def greedy_one_to_one(candidates: DataFrame, work_dir: str) -> DataFrame:
     return out.select("psp_transaction_id", "transaction_id", "day_gap", F.col("_diff").cast("double").alias("amount_difference"))
 
 
+
+def refund_and_chargeback_report(reversals: DataFrame, payments: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Money given back per day, currency and kind, for payments of sales in ``ledger``.
+
+    Repeated rows of a reversal, a payment or a sale count once; the payment's own status does not matter.
+    """
+    given_back = reversals.where(F.col("status").isin("REFUNDED", "CHARGEBACK")).dropDuplicates(["reversal_id"])
+    paid = payments.select("psp_transaction_id", F.col("original_transaction_id").alias("transaction_id")).distinct()
+    known = paid.join(ledger.select("transaction_id"), "transaction_id", "left_semi")
+    day = F.col("reversal_timestamp").cast("date").alias("day")
+    return given_back.join(known, "psp_transaction_id").groupBy(day, F.col("reversal_currency").alias("currency"), "status").agg(
+        F.count_distinct("transaction_id").alias("sales"),
+        F.count("*").alias("reversals"),
+        exact_total("reversal_amount").alias("amount"),
+    )
+
+
+REFUND_AND_CHARGEBACK_REPORT_SQL = """
+with back as (select distinct * from psp_reversals where status in ('REFUNDED', 'CHARGEBACK')),
+paid as (
+  select distinct psp_transaction_id as id, original_transaction_id as sale from psp_transactions
+  where psp_transaction_id not like 'PSP_NOMATCH%'
+    and original_transaction_id in (
+      select transaction_id from raw_transactions where transaction_id is not null
+      union select transaction_id from transaction_increments where transaction_id is not null)
+)
+select cast(reversal_timestamp as date) as day, reversal_currency as currency, status, count(distinct sale) as sales,
+       count(*) as reversals, cast(sum(cast(reversal_amount as decimal(28,6))) as double) as amount
+from back join paid on back.psp_transaction_id = paid.id group by 1, 2, 3
+"""
+
 # Reference SQL of the daily status report, for DuckDB over the raw payments.
 PAYMENT_STATUS_DAILY_SQL = f"""
 with p as ({STAGE_PAYMENTS_SQL}), d as (

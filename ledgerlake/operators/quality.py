@@ -353,11 +353,15 @@ SOURCE_FRESHNESS = [
 DEFAULT_NOW = dt.datetime(2025, 7, 15, 12, 0, 0)
 
 
-def check_freshness(df: DataFrame, rule: Freshness, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """One row: the newest value as a timestamp, its age in seconds and pass, warn or error."""
+def check_freshness(df: DataFrame, rule: Freshness, now: dt.datetime | None = DEFAULT_NOW) -> DataFrame:
+    """One row: the newest value as a timestamp, its age in seconds and pass, warn or error.
+
+    ``now`` has no time zone; None stands for the present time in UTC.
+    """
+    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     newest = F.max(F.col(rule.column)).cast("timestamp_ntz")
     one = df.agg(newest.alias("newest"))
-    age = F.timestamp_diff("SECOND", F.col("newest"), F.lit(now).cast("timestamp_ntz")).cast("bigint")
+    age = F.timestamp_diff("SECOND", F.col("newest"), F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")).cast("bigint")
     status = (
         F.when(F.col("newest").isNull() | (F.col("age_seconds") > rule.error_after_days * DAY_SECONDS), F.lit("error"))
         .when(F.col("age_seconds") > rule.warn_after_days * DAY_SECONDS, F.lit("warn"))
@@ -369,7 +373,7 @@ def check_freshness(df: DataFrame, rule: Freshness, now: dt.datetime = DEFAULT_N
     )
 
 
-def source_freshness(tables: dict[str, DataFrame], now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+def source_freshness(tables: dict[str, DataFrame], now: dt.datetime | None = DEFAULT_NOW) -> DataFrame:
     """Freshness of the newest sale and the newest rate."""
     return reduce(DataFrame.unionByName, [check_freshness(tables[r.table], r, now) for r in SOURCE_FRESHNESS])
 

@@ -43,8 +43,15 @@ def sort_revenue(fact: DataFrame) -> DataFrame:
 
 
 def sort_sales(settled: DataFrame) -> DataFrame:
-    """Settled sales numbered by genre descending, NULL genres first."""
-    return number_rows(settled, [F.col("genre").desc_nulls_first()])
+    """Settled sales numbered by genre descending, NULL genres first; within a genre by sale id."""
+    return number_rows(settled, [F.col("genre").desc_nulls_first(), F.col("transaction_id")])
+
+
+def daily_revenue_by_release_cohort(settled: DataFrame) -> DataFrame:
+    """Sales and PLN revenue per day and release year of the game; unreadable years form a group."""
+    return settled.groupBy("transaction_date", F.year("release_date").alias("release_year")).agg(
+        F.count("*").alias("sales"), exact_total("amount_pln").alias("revenue_pln")
+    )
 
 
 def product_group(product_type: str = "product_type") -> F.Column:
@@ -303,3 +310,9 @@ from m a left join m b
   on a.genre is not distinct from b.genre and b.month = cast(a.month - interval 12 month as date)
 where a.month is not null
 """)
+
+DAILY_REVENUE_BY_RELEASE_COHORT_SQL = over_settled_sql("""
+select transaction_date, year(release_date) as release_year, count(*) as sales,
+       cast(sum(cast(amount_pln as decimal(28,6))) as double) as revenue_pln
+from settled group by all
+""")

@@ -122,7 +122,8 @@ def attach_carried_rate(sales: DataFrame, rates: DataFrame, base: str = BASE_CUR
     sp = span.alias("sp")
     looked = foreign.join(sp, F.col("s.currency") == F.col("sp.currency_from"), "left").select(
         *[F.col(f"s.{c}").alias(c) for c in cols],
-        F.least(F.col("s.transaction_date"), F.col("sp.last_rate_date")).alias("_lookup_day"),
+        # least() skips NULLs, and an undated sale has no rate.
+        F.when(F.col("s.transaction_date").isNotNull(), F.least("s.transaction_date", "sp.last_rate_date")).alias("_lookup_day"),
     ).alias("l")
     cal = calendar.alias("c")
     dated = looked.join(
@@ -153,6 +154,15 @@ def settled_sales_carry_forward_rate(
     return attach_carried_rate(known, rates, base).select(*SETTLED_COLUMNS, "rate_date")
 
 
+def settled_increments(
+    increments: DataFrame, payments: DataFrame, rates: DataFrame, games: DataFrame, status: str = SUCCESS
+) -> DataFrame:
+    """Settled sales of the later batches alone, each with the batch it came in."""
+    sales = increments.where(F.col("transaction_id").isNotNull())
+    paid = sales.join(successful_payment_refs(payments, status), "transaction_id", "inner")
+    return attach_daily_rate(attach_games(paid, games, "inner"), rates).select("batch_id", *SETTLED_COLUMNS)
+
+
 SETTLED_SALES_SQL = """
 with s as (
   select * from raw_transactions where transaction_id is not null
@@ -184,6 +194,10 @@ def over_settled_sql(body: str) -> str:
     return f"with settled as ({SETTLED_SALES_SQL})\n{body}"
 
 
+SETTLED_INCREMENTS_SQL = SETTLED_SALES_SQL.replace("from raw_transactions", "from transaction_increments").replace(
+    "select s.transaction_id", "select s.batch_id, s.transaction_id"
+)
+
 # As SETTLED_SALES_SQL, with each referenced sale id taken once however many payments it has.
 SETTLED_SALES_SINGLE_PAYMENT_SQL = SETTLED_SALES_SQL.replace(
     "select original_transaction_id from psp_transactions", "select distinct original_transaction_id from psp_transactions"

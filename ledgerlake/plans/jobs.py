@@ -7,6 +7,8 @@ checkpoint directory and return what they read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ from ledgerlake.plans.inputs import Inputs
 from ledgerlake.plans.workspace import fresh_dir
 from ledgerlake.sources import scan, sinks
 
+log = logging.getLogger("ledgerlake.jobs")
+
 
 # --- staging and dimension -------------------------------------------------------------------
 
@@ -65,6 +69,11 @@ def settled_sales_job(spark: SparkSession, root: str) -> DataFrame:
     return sinks.publish_view(Inputs(spark, root).settled(), "settled_sales")
 
 
+def settled_increments_job(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return settlement.settled_increments(i.increments(), i.payments(), i.rates(), i.games())
+
+
 def settled_sales_single_payment_job(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     return settlement.settled_sales_single_payment(i.sales(), i.payments(), i.rates(), i.games())
@@ -93,6 +102,10 @@ def sort_revenue_job(spark: SparkSession, root: str) -> DataFrame:
     return revenue.sort_revenue(revenue.daily_revenue(i.settled(), i.games()))
 
 
+def daily_revenue_by_release_cohort_job(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.daily_revenue_by_release_cohort(Inputs(spark, root).settled())
+
+
 def revenue_by_product_group_job(spark: SparkSession, root: str) -> DataFrame:
     return revenue.revenue_by_product_group(Inputs(spark, root).settled())
 
@@ -138,7 +151,17 @@ def reconcile_payments_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconciliation_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return reconcile.reconciliation_summary(reconcile_payments_job(spark, root))
+    """The reconciliation counters by name; each is also logged as 'name: value'."""
+    summary = reconcile.reconciliation_summary(reconcile_payments_job(spark, root))
+    for line in reconcile.format_summary(summary.collect()):
+        log.info(line)
+    return summary
+
+
+def refund_and_chargeback_report_job(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    reversals = spark.read.parquet(f"{root}/psp_reversals.parquet")
+    return payments.refund_and_chargeback_report(reversals, i.payments(), i.ledger(with_increments=True))
 
 
 def reconciliation_outcomes_job(spark: SparkSession, root: str) -> DataFrame:
@@ -310,19 +333,19 @@ def daily_revenue_build_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_revenue_incremental_job(spark: SparkSession, root: str) -> DataFrame:
-    """First load, then the three later batches in order; returns the table after batch 3."""
+    """First load, then the later batches in order; returns the table after the last."""
     target = fresh_dir(spark, "daily_revenue")
     revenue_loads.build(spark, root, target)
-    for b in revenue_loads.BATCHES:
+    for b in revenue_loads.batch_ids(Inputs(spark, root)):
         revenue_loads.load_batch(spark, root, target, b)
     return revenue_loads.read_revenue(spark, target)
 
 
 def daily_revenue_lookback_job(spark: SparkSession, root: str) -> DataFrame:
-    """First load, then the three batches each re-computing the last seven days."""
+    """First load, then the later batches, each re-computing the last seven days."""
     target = fresh_dir(spark, "daily_revenue")
     revenue_loads.build(spark, root, target)
-    for b in revenue_loads.BATCHES:
+    for b in revenue_loads.batch_ids(Inputs(spark, root)):
         revenue_loads.load_batch_lookback(spark, root, target, b)
     return revenue_loads.read_revenue(spark, target)
 

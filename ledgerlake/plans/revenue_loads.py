@@ -17,7 +17,10 @@ from ledgerlake.plans.inputs import Inputs
 from ledgerlake.sources import sinks
 from ledgerlake.sources.schemas import DAILY_REVENUE
 
-BATCHES = (1, 2, 3)
+
+def batch_ids(i: Inputs) -> list[int]:
+    """The later sales batches that have arrived, in load order."""
+    return [r[0] for r in i.increments().select("batch_id").distinct().orderBy("batch_id").collect()]
 
 
 def revenue_after(i: Inputs, ledger: DataFrame | None, after: dt.date | None) -> DataFrame:
@@ -75,22 +78,23 @@ def _ledger_sql(max_batch: int | None, base: bool = True) -> str:
     return f"(select {cols} from raw_transactions union all {inc})" if base else f"({inc})"
 
 
-def _incremental_sql() -> str:
+def incremental_sql(batches: tuple[int, ...]) -> str:
+    """Reference SQL: after the first load the batches only add days after the moving cursor, so the
+    table is the union of each load's new days. ``batches`` count from 1."""
     parts = [f"b0 as ({revenue.daily_revenue_sql()})", "c0 as (select max(transaction_date) as c from b0)"]
-    for b in BATCHES:
+    for b in batches:
         prev = f"c{b - 1}"
         delta = revenue.daily_revenue_sql(_ledger_sql(b), f"s.transaction_date > (select c from {prev})")
         parts.append(f"b{b} as ({delta})")
         parts.append(
             f"c{b} as (select greatest((select c from {prev}), (select max(transaction_date) from b{b})) as c)"
         )
-    union = " union all ".join(f"select * from b{b}" for b in (0,) + BATCHES)
+    union = " union all ".join(f"select * from b{b}" for b in (0,) + batches)
     return "with " + ",\n".join(parts) + f"\n{union}"
 
 
-# Reference SQL: after the first load the batches only add days after the moving cursor, so the
-# table is the union of each load's new days.
-DAILY_REVENUE_INCREMENTAL_SQL = _incremental_sql()
+# For an export with three batches.
+DAILY_REVENUE_INCREMENTAL_SQL = incremental_sql((1, 2, 3))
 
 # Reference SQL: the rebuild is the aggregate over the base ledger plus every batch.
 DAILY_REVENUE_FULL_REFRESH_SQL = revenue.daily_revenue_sql(_ledger_sql(None))

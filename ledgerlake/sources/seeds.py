@@ -15,8 +15,12 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
 }
+# What a quoted empty field is read as, so that it isn't taken for a NULL.
+EMPTY_TEXT = "\u0001"
 
 
 def read_seed(spark: SparkSession, folder: str, logical_name: str) -> DataFrame:
@@ -25,7 +29,9 @@ def read_seed(spark: SparkSession, folder: str, logical_name: str) -> DataFrame:
     reader = spark.read.schema(schema)
     for k, v in CSV_OPTIONS.items():
         reader = reader.option(k, v)
-    return reader.csv(folder)
+    df = reader.option("emptyValue", EMPTY_TEXT).csv(folder)
+    texts = [f.name for f in schema.fields if f.dataType.typeName() == "string"]
+    return df.withColumns({c: F.when(F.col(c) == EMPTY_TEXT, F.lit("")).otherwise(F.col(c)) for c in texts})
 
 
 def write_seed(df: DataFrame, folder: str) -> None:

@@ -147,7 +147,7 @@ def stream_quality_quarantine(spark: SparkSession, inputs: Inputs, feed: DataFra
         earlier = everything.join(new_ids, everything["transaction_id"] == new_ids["_nid"], "left_semi").select("epoch", "bucket")
         current = everything.where(F.col("epoch") == F.lit(epoch)).select("epoch", "bucket")
         hit = earlier.union(current).distinct()
-        affected = everything.join(F.broadcast(hit), ["epoch", "bucket"], "left_semi")
+        affected = everything.join(hit, ["epoch", "bucket"], "left_semi")
         ids = affected.where(F.col("transaction_id").isNotNull()).select("transaction_id").distinct()
         seen = everything.join(ids, "transaction_id", "left_semi").groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_n"))
         in_base = inputs.raw("raw_transactions").select("transaction_id").join(ids, "transaction_id", "left_semi")

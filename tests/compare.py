@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["raw_transactions", "transaction_increments", "psp_transactions", "exchange_rates", "game_metadata"]
+TABLES = ["raw_transactions", "transaction_increments", "psp_transactions", "psp_reversals", "exchange_rates", "game_metadata"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
