@@ -31,12 +31,10 @@ def path(url: Column) -> Column:
 
 def _pattern(rule: str) -> str:
     """A regular expression for host and path together."""
-    own = r"[^/]*".join(re.escape(part) for part in rule.split("*")) if "/" not in rule else None
-    if own is not None:
-        return rf"(?s)^(?:[^/]*\.)?{own}(?:/.*)?$"
-    own_host, own_path = rule.split("/", 1)
-    literal = [any_.join(re.escape(part) for part in text.split("*")) for text, any_ in ((own_host, "[^/]*"), (own_path, ".*"))]
-    return rf"(?s)^(?:[^/]*\.)?{literal[0]}/{literal[1]}"
+    own_host, slash, own_path = rule.partition("/")
+    start = "[^/]*".join(map(re.escape, own_host.split("*")))
+    rest = "/" + ".*".join(map(re.escape, own_path.split("*"))) if slash else "(?:/.*)?$"
+    return rf"(?s)^(?:[^/]*\.)?{start}{rest}"
 
 
 def _words(rule: str) -> list[str]:
