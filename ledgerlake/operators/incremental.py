@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from ledgerlake.functions.dates import month_start
 from ledgerlake.operators.joins import key_equal
+from ledgerlake.plans.workspace import fresh_dir
 from ledgerlake.sources import sinks
 from ledgerlake.sources.schemas import DAILY_REVENUE, DAILY_REVENUE_KEYS
 
@@ -234,8 +235,12 @@ def _month_range(first: dt.date, last: dt.date) -> list[dt.date]:
 
 
 def full_refresh(fact: DataFrame, target: str) -> None:
-    """Replace the whole table with ``fact``."""
-    sinks.write_by_month(fact, target, mode="overwrite")
+    """Replace the whole table with ``fact``.
+
+    ``fact`` is computed and stored elsewhere first, so that the old table stays if that fails.
+    """
+    stored = sinks.replace_table(fact, fresh_dir(fact.sparkSession, "full_refresh"))
+    sinks.write_by_month(stored, target, mode="overwrite")
 
 
 def replace_keys(

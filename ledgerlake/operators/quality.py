@@ -97,7 +97,8 @@ def check_accepted_values(df: DataFrame, columns: dict[str, list[str]]) -> DataF
 
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows whose non-NULL ``column`` equals no ``parent_column`` value."""
-    keys = parent.select(F.col(parent_column).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
+    # Not made distinct: an anti join needs it not, and adaptive execution can then split a hot key.
+    keys = parent.select(F.col(parent_column).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
     return child.where(F.col(column).isNotNull()).join(
         keys, F.col(column) == F.col("_parent_key"), "left_anti"
     )
@@ -138,15 +139,15 @@ def type_matches(actual: T.DataType, expected: str) -> bool:
 
 
 def check_column_type(
-    spark: SparkSession, columns: list[tuple[str, DataFrame, str, str, str]]
+    spark: SparkSession, columns: list[tuple[str, T.StructType, str, str, str]]
 ) -> DataFrame:
-    """One row per (relation, column, expected type, severity): the stored type and a verdict."""
+    """One row per (relation, its schema as stored, column, expected type, severity): the stored type and a verdict."""
     rows = []
-    for relation, df, column, expected, severity in columns:
-        actual = df.schema[column].dataType
+    for relation, schema, column, expected, severity in columns:
+        actual = schema[column].dataType
         rows.append((relation, column, expected, actual.simpleString(), severity, type_matches(actual, expected)))
-    schema = "relation string, column_name string, expected_type string, actual_type string, severity string, passed boolean"
-    return spark.createDataFrame(rows, schema)
+    names = "relation string, column_name string, expected_type string, actual_type string, severity string, passed boolean"
+    return spark.createDataFrame(rows, names)
 
 
 # --- suites ----------------------------------------------------------------------------------
@@ -204,8 +205,14 @@ def _keyed_failures(c: Check, tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def run_checks(spark: SparkSession, tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
-    """Evaluate a suite; one row per check with failures and status (pass, warn or error)."""
+def run_checks(
+    spark: SparkSession, tables: dict[str, DataFrame], checks: list[Check], stored: dict[str, T.StructType] | None = None
+) -> DataFrame:
+    """Evaluate a suite; one row per check with failures and status (pass, warn or error).
+
+    ``stored`` has the schemas of tables whose columns were cast when they were read, for the type checks.
+    """
+    schemas = {name: df.schema for name, df in tables.items()} | (stored or {})
     parts: list[DataFrame] = []
     for table in dict.fromkeys(c.table for c in checks):
         row_level = _row_level_failures(table, tables[table], [c for c in checks if c.table == table])
@@ -215,7 +222,7 @@ def run_checks(spark: SparkSession, tables: dict[str, DataFrame], checks: list[C
         if c.check in ("unique", "unique_combination", "relationships"):
             parts.append(_keyed_failures(c, tables))
     typed = [
-        (c.table, c.column_label, c.check, c.severity, 0 if type_matches(tables[c.table].schema[c.column].dataType, c.expected_type) else 1)
+        (c.table, c.column_label, c.check, c.severity, 0 if type_matches(schemas[c.table][c.column].dataType, c.expected_type) else 1)
         for c in checks
         if c.check == "type"
     ]
@@ -381,28 +388,30 @@ def source_freshness(tables: dict[str, DataFrame], now: dt.datetime | None = DEF
 # --- quarantine ------------------------------------------------------------------------------
 
 
-def flag_repeated(df: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add ``flag``: true where the non-NULL ``key`` occurs on two or more rows.
+NULL_KEYS = 1024
+
+
+def _flag_listed(df: DataFrame, key: str, listed: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``: true where the non-NULL ``key`` is in the one column of distinct values ``listed``.
 
-    Rows with a NULL key skip the join so that they cannot gather in one task.
+    A NULL key joins as one of ``NULL_KEYS`` texts that no value has, so that such rows spread over many tasks.
     """
-    repeated = check_unique(df, key).select(F.col(key).alias("_rk"), F.lit(True).alias(flag))
-    keyed = df.where(F.col(key).isNotNull())
-    marked = keyed.join(repeated, keyed[key] == repeated["_rk"], "left").drop("_rk")
-    nulls = df.where(F.col(key).isNull()).withColumn(flag, F.lit(None).cast("boolean"))
-    return marked.unionByName(nulls)
+    spread = F.concat(F.lit("\0"), F.pmod(F.xxhash64(*df.columns), F.lit(NULL_KEYS)).cast("string"))
+    keyed = df.withColumn("_key", F.coalesce(F.col(key).cast("string"), spread))
+    values = listed.select(F.col(listed.columns[0]).cast("string").alias("_key"), F.lit(True).alias("_listed"))
+    return keyed.join(values, "_key", "left").select(*df.columns, F.coalesce("_listed", F.lit(False)).alias(flag))
+
+
+def flag_repeated(df: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add ``flag``: true where the non-NULL ``key`` occurs on two or more rows."""
+    return _flag_listed(df, key, check_unique(df, key).select(key), flag)
 
 
 def flag_missing_parent(df: DataFrame, key: str, parent_keys: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: true where the non-NULL ``key`` equals no parent key."""
-    parents = parent_keys.select(F.col(parent_keys.columns[0]).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    parents = parents.withColumn("_found", F.lit(True))
-    keyed = df.where(F.col(key).isNotNull())
-    marked = keyed.join(parents, keyed[key] == parents["_pk"], "left").select(
-        *[keyed[c] for c in df.columns], F.col("_found").isNull().alias(flag)
-    )
-    nulls = df.where(F.col(key).isNull()).withColumn(flag, F.lit(False))
-    return marked.unionByName(nulls)
+    used = df.select(key).where(F.col(key).isNotNull()).distinct()
+    missing = check_relationship(used, key, parent_keys, parent_keys.columns[0])
+    return _flag_listed(df, key, missing, flag)
 
 
 def reasons_column(pairs: list[tuple[Column, str]]) -> Column:
@@ -450,12 +459,6 @@ def quarantine_psp_transactions(raw: DataFrame, ledger: DataFrame, sentinel: str
     return flagged.select(*cols, reasons_column(pairs).alias("reasons"))
 
 
-def split_quarantine(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows without the reasons column, quarantined rows with their reasons)."""
-    bad = F.size("reasons") > 0
-    return checked.where(~bad).drop("reasons"), checked.where(bad)
-
-
 def null_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """Rows with a NULL among ``columns``, plus the names of those NULL columns in order."""
     names = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]))

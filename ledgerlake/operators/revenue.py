@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import is_weekend, month_start
-from ledgerlake.functions.money import exact_total
+from ledgerlake.functions.money import exact_sum, exact_total
 from ledgerlake.operators.ordering import number_rows
-from ledgerlake.operators.settlement import over_settled_sql
+from ledgerlake.operators.settlement import attach_games, over_settled_sql
 from ledgerlake.sources.schemas import DAILY_REVENUE_KEYS
 
 # The store's product groups: which product types each group holds.
@@ -31,10 +31,20 @@ def with_dimension_genre(settled: DataFrame, games: DataFrame) -> DataFrame:
     return joined.drop("genre", "game_title", "game_key").withColumnsRenamed({"_genre": "genre", "_title": "game_title"})
 
 
-def daily_revenue(settled: DataFrame, games: DataFrame) -> DataFrame:
-    """PLN revenue per day, product type, genre (from the dimension) and payment method."""
-    rows = with_dimension_genre(settled, games)
-    return rows.groupBy(*DAILY_REVENUE_KEYS).agg(exact_total("amount_pln").alias("total_revenue_pln"))
+def per_catalogue_entry(sums: DataFrame, games: DataFrame) -> DataFrame:
+    """Sums per game, once for each settled catalogue row of the game, with title and genre from the dimension.
+
+    Summing before these joins leaves a much sold game a few rows instead of all its sales.
+    """
+    return with_dimension_genre(attach_games(sums, games), games)
+
+
+def daily_revenue(valued: DataFrame, games: DataFrame) -> DataFrame:
+    """PLN revenue of valued sales per day, product type, genre (from the dimension) and payment method."""
+    own = [key for key in DAILY_REVENUE_KEYS if key != "genre"]
+    sums = valued.groupBy(*own, "game_id").agg(exact_sum("amount_pln").alias("_sum"))
+    total = F.sum("_sum").cast("double").alias("total_revenue_pln")
+    return per_catalogue_entry(sums, games).groupBy(*DAILY_REVENUE_KEYS).agg(total)
 
 
 def sort_revenue(fact: DataFrame) -> DataFrame:

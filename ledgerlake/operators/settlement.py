@@ -59,6 +59,13 @@ def attach_daily_rate(sales: DataFrame, rates: DataFrame, base: str = BASE_CURRE
     return joined.withColumn("amount_pln", convert_currency("amount", "currency", "rate", base))
 
 
+def valued_sales(
+    sales: DataFrame, payments: DataFrame, rates: DataFrame, base: str = BASE_CURRENCY, status: str = SUCCESS
+) -> DataFrame:
+    """One row per (sale, successful payment, same-day rate), valued in ``base``, of any game."""
+    return attach_daily_rate(sales.join(successful_payment_refs(payments, status), "transaction_id", "inner"), rates, base)
+
+
 def settled_sales(
     sales: DataFrame,
     payments: DataFrame,
@@ -68,9 +75,7 @@ def settled_sales(
     status: str = SUCCESS,
 ) -> DataFrame:
     """One row per (sale, successful payment, catalogue row, same-day rate) combination."""
-    paid = sales.join(successful_payment_refs(payments, status), "transaction_id", "inner")
-    known = attach_games(paid, games, "inner")
-    return attach_daily_rate(known, rates, base).select(*SETTLED_COLUMNS)
+    return attach_games(valued_sales(sales, payments, rates, base, status), games).select(*SETTLED_COLUMNS)
 
 
 def settled_sales_single_payment(

@@ -49,6 +49,11 @@ class Inputs:
     def games(self) -> DataFrame:
         return staging.game_dimension(self.raw("game_metadata"))
 
+    def valued(self, ledger: DataFrame | None = None) -> DataFrame:
+        """Confirmed sales of ``ledger`` (default: the base sales ledger) in PLN, before the catalogue is joined."""
+        sales = self.sales() if ledger is None else staging.stage_transactions(ledger)
+        return settlement.valued_sales(sales, self.payments(), self.rates())
+
     def settled(self, ledger: DataFrame | None = None) -> DataFrame:
         """Settled sales of ``ledger`` (default: the base sales ledger)."""
         sales = self.sales() if ledger is None else staging.stage_transactions(ledger)

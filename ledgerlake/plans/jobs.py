@@ -94,12 +94,12 @@ def sort_sales_job(spark: SparkSession, root: str) -> DataFrame:
 def daily_revenue_job(spark: SparkSession, root: str) -> DataFrame:
     """Daily revenue computed without storing it (the fact's defining query)."""
     i = Inputs(spark, root)
-    return revenue.daily_revenue(i.settled(), i.games())
+    return revenue.daily_revenue(i.valued(), i.games())
 
 
 def sort_revenue_job(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return revenue.sort_revenue(revenue.daily_revenue(i.settled(), i.games()))
+    return revenue.sort_revenue(revenue.daily_revenue(i.valued(), i.games()))
 
 
 def daily_revenue_by_release_cohort_job(spark: SparkSession, root: str) -> DataFrame:
@@ -200,18 +200,18 @@ def duplicate_charges_job(spark: SparkSession, root: str) -> DataFrame:
 def growth_share_by_genre_job(spark: SparkSession, root: str) -> DataFrame:
     """The genre matrix, published as a view recomputed on each read."""
     i = Inputs(spark, root)
-    return sinks.publish_view(portfolio.growth_share_by_genre(i.settled(), i.games()), "growth_share_by_genre")
+    return sinks.publish_view(portfolio.growth_share_by_genre(i.valued(), i.games()), "growth_share_by_genre")
 
 
 def growth_share_by_product_job(spark: SparkSession, root: str) -> DataFrame:
     """The product matrix, published as a view recomputed on each read."""
     i = Inputs(spark, root)
-    return sinks.publish_view(portfolio.growth_share_by_product(i.settled(), i.games()), "growth_share_by_product")
+    return sinks.publish_view(portfolio.growth_share_by_product(i.valued(), i.games()), "growth_share_by_product")
 
 
 def growth_share_quadrants_job(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return portfolio.growth_share_quadrants(portfolio.growth_share_by_genre(i.settled(), i.games()))
+    return portfolio.growth_share_quadrants(portfolio.growth_share_by_genre(i.valued(), i.games()))
 
 
 # --- data checks -----------------------------------------------------------------------------
@@ -223,7 +223,9 @@ def _raw_tables(i: Inputs) -> dict[str, DataFrame]:
 
 def source_tests_job(spark: SparkSession, root: str) -> DataFrame:
     """The declared tests on the four raw tables, one row per test."""
-    return quality.run_checks(spark, _raw_tables(Inputs(spark, root)), quality.source_checks())
+    tables = _raw_tables(Inputs(spark, root))
+    stored = {name: scan.stored_schema(spark, root, name) for name in tables}
+    return quality.run_checks(spark, tables, quality.source_checks(), stored)
 
 
 def model_tests_job(spark: SparkSession, root: str) -> DataFrame:
@@ -235,7 +237,7 @@ def model_tests_job(spark: SparkSession, root: str) -> DataFrame:
         "stage_transactions": i.sales(),
         "stage_payments": i.payments(),
         "game_dimension": i.games(),
-        "daily_revenue_build": revenue.daily_revenue(settled, i.games()),
+        "daily_revenue_build": revenue.daily_revenue(i.valued(), i.games()),
         "settled_sales": settled,
         "raw_transactions": i.raw("raw_transactions"),
     }
@@ -288,12 +290,12 @@ def check_column_type_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_column_type(
         spark,
         [
-            ("raw_transactions", i.raw("raw_transactions"), "amount", "numeric", "warn"),
-            ("exchange_rates", i.raw("exchange_rates"), "rate", "numeric", "warn"),
-            ("psp_transactions", i.raw("psp_transactions"), "psp_amount", "numeric", "warn"),
-            ("stage_payments", i.payments(), "psp_amount", "numeric", "error"),
-            ("stage_transactions", i.sales(), "amount", "double precision", "error"),
-            ("stage_payments", i.payments(), "psp_timestamp", "timestamp without time zone", "error"),
+            ("raw_transactions", scan.stored_schema(spark, root, "raw_transactions"), "amount", "numeric", "warn"),
+            ("exchange_rates", scan.stored_schema(spark, root, "exchange_rates"), "rate", "numeric", "warn"),
+            ("psp_transactions", scan.stored_schema(spark, root, "psp_transactions"), "psp_amount", "numeric", "warn"),
+            ("stage_payments", i.payments().schema, "psp_amount", "numeric", "error"),
+            ("stage_transactions", i.sales().schema, "amount", "double precision", "error"),
+            ("stage_payments", i.payments().schema, "psp_timestamp", "timestamp without time zone", "error"),
         ],
     )
 
@@ -314,12 +316,10 @@ def quarantine_psp_transactions_job(spark: SparkSession, root: str) -> DataFrame
 
 def _write_quarantine(spark: SparkSession, checked: DataFrame, label: str) -> DataFrame:
     folder = fresh_dir(spark, label)
-    # The checked rows are written once; both tables are split from that stored copy.
-    stored = sinks.replace_table(checked, f"{folder}/checked")
-    clean, quarantined = quality.split_quarantine(stored)
-    clean.write.mode("overwrite").parquet(f"{folder}/clean")
-    quarantined.write.mode("overwrite").parquet(f"{folder}/quarantine")
-    return spark.read.schema(quarantined.schema).parquet(f"{folder}/quarantine")
+    # Clean and quarantined rows go to a folder each, in one write.
+    table = checked.withColumn("quarantined", F.size("reasons") > 0)
+    table.write.partitionBy("quarantined").parquet(folder)
+    return spark.read.schema(table.schema).parquet(folder).where("quarantined").drop("quarantined")
 
 
 # --- daily revenue table ---------------------------------------------------------------------

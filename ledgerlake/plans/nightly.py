@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import portfolio, reconcile
-from ledgerlake.operators.settlement import settled_sales
+from ledgerlake.operators.settlement import settled_sales, valued_sales
 from ledgerlake.plans import revenue_loads
 from ledgerlake.plans.inputs import Inputs
 from ledgerlake.sources import sinks
@@ -41,7 +41,7 @@ def nightly_models(spark: SparkSession, root: str, folder: str, as_of: dt.date =
         return revenue_loads.read_revenue(spark, target)
 
     def matrix(fn, name):
-        return lambda: sinks.publish_view(fn(spark.table("settled_sales"), spark.table("game_dimension"), as_of), name)
+        return lambda: sinks.publish_view(fn(_value(spark), spark.table("game_dimension"), as_of), name)
 
     return [
         Model("stage_transactions", "view", (), lambda: sinks.publish_view(i.sales(), "stage_transactions")),
@@ -78,6 +78,10 @@ def nightly_models(spark: SparkSession, root: str, folder: str, as_of: dt.date =
     ]
 
 
+def _value(spark: SparkSession) -> DataFrame:
+    return valued_sales(spark.table("stage_transactions"), spark.table("stage_payments"), spark.table("stage_rates"))
+
+
 def _settle(spark: SparkSession) -> DataFrame:
     return settled_sales(
         spark.table("stage_transactions"), spark.table("stage_payments"), spark.table("stage_rates"), spark.table("game_dimension")
@@ -87,6 +91,7 @@ def _settle(spark: SparkSession) -> DataFrame:
 def nightly_run(spark: SparkSession, root: str, folder: str, as_of: dt.date = portfolio.DEFAULT_AS_OF) -> DataFrame:
     """Run every model, log the reconciliation summary, and report each model's rows."""
     outputs: dict[str, DataFrame] = {}
+    rows: dict[str, int] = {}
     failed: set[str] = set()
     report = []
     for m in nightly_models(spark, root, folder, as_of):
@@ -95,7 +100,9 @@ def nightly_run(spark: SparkSession, root: str, folder: str, as_of: dt.date = po
             log.warning("skipped %s: an input failed", m.name)
             continue
         try:
-            outputs[m.name] = m.build()
+            built = m.build()
+            rows[m.name] = built.count()  # a view may fail only when it is read
+            outputs[m.name] = built
         except Exception:
             log.exception("model %s failed", m.name)
             failed.add(m.name)
@@ -104,6 +111,5 @@ def nightly_run(spark: SparkSession, root: str, folder: str, as_of: dt.date = po
         for line in reconcile.format_summary(summary):
             log.info(line)
     for m in nightly_models(spark, root, folder, as_of):
-        rows = outputs[m.name].count() if m.name in outputs else None
-        report.append((m.name, m.materialization, rows))
+        report.append((m.name, m.materialization, rows.get(m.name)))
     return spark.createDataFrame(report, "model string, materialization string, rows bigint")

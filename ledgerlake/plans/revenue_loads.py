@@ -25,10 +25,10 @@ def batch_ids(i: Inputs) -> list[int]:
 
 def revenue_after(i: Inputs, ledger: DataFrame | None, after: dt.date | None) -> DataFrame:
     """Daily revenue of the settled sales of ``ledger`` dated strictly after ``after``."""
-    settled = i.settled(ledger)
+    valued = i.valued(ledger)
     if after is not None:
-        settled = settled.where(F.col("transaction_date") > F.lit(after))
-    return revenue.daily_revenue(settled, i.games())
+        valued = valued.where(F.col("transaction_date") > F.lit(after))
+    return revenue.daily_revenue(valued, i.games())
 
 
 def read_revenue(spark: SparkSession, target: str) -> DataFrame:

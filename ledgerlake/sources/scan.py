@@ -44,6 +44,11 @@ def read_declared(
     return reader.load(path)
 
 
+def stored_schema(spark: SparkSession, root: str, logical_name: str, fmt: str = "parquet") -> T.StructType:
+    """The schema of a raw source's own files, whatever was declared."""
+    return spark.read.format(fmt).load(table_path(root, logical_name, fmt)).schema
+
+
 def read_source(spark: SparkSession, root: str, logical_name: str, fmt: str = "parquet") -> DataFrame:
     """Read one of the four raw sources stored under ``root`` by its logical name."""
     _, schema = schemas.SOURCES[logical_name]

@@ -34,7 +34,7 @@ def with_month(df: DataFrame, date_col: str = "transaction_date") -> DataFrame:
 
 
 def write_by_month(df: DataFrame, path: str, mode: str = "overwrite", date_col: str = "transaction_date") -> None:
-    """Write ``df`` partitioned by month of ``date_col``.
+    """Write ``df`` partitioned by month of ``date_col``; to overwrite replaces every month.
 
     Rows are clustered by month before the write so that each task writes few files per month.
     """
@@ -42,6 +42,7 @@ def write_by_month(df: DataFrame, path: str, mode: str = "overwrite", date_col:
         with_month(df, date_col)
         .repartition(MONTH_COLUMN)
         .write.mode(mode)
+        .option("partitionOverwriteMode", "static")
         .partitionBy(MONTH_COLUMN)
         .parquet(path)
     )

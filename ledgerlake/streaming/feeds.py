@@ -46,12 +46,12 @@ def daily_revenue_stream(spark: SparkSession, inputs: Inputs, feed: DataFrame, t
             return
         so_far = spark.read.schema(schemas.RAW_TRANSACTIONS).parquet(received).select(*schemas.LEDGER_COLUMNS)
         ledger = inputs.raw("raw_transactions").unionByName(so_far)
-        settled = inputs.settled(ledger)
+        valued = inputs.valued(ledger)
         known = [d for d in days if d is not None]
         pick = F.col("transaction_date").isin(known) if known else F.lit(False)
         if None in days:
             pick = pick | F.col("transaction_date").isNull()
-        fresh = revenue.daily_revenue(settled.where(pick), inputs.games())
+        fresh = revenue.daily_revenue(valued.where(pick), inputs.games())
         incremental.replace_days(spark, target, f"stream-{epoch}", fresh, days)
 
     query = feed.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{work}/checkpoint").start()

@@ -66,7 +66,7 @@ def test_daily_revenue(spark, export):
 
 def test_growth_share_mid_month(spark, export):
     i = Inputs(spark, export)
-    rows = {r["genre"]: r for r in portfolio.growth_share_by_genre(i.settled(), i.games(), D(2025, 7, 15)).collect()}
+    rows = {r["genre"]: r for r in portfolio.growth_share_by_genre(i.valued(), i.games(), D(2025, 7, 15)).collect()}
     assert (rows["RPG"]["amount_last_12m"], rows["RPG"]["amount_prev_12m"], rows["RPG"]["total_amount_last_24m"]) == (140.0, 70.0, 210.0)
     assert rows["RPG"]["market_growth_pct"] == pytest.approx(1.0)
     assert rows["RPG"]["market_share_pct"] == pytest.approx(7 / 9)
@@ -80,14 +80,14 @@ def test_growth_share_mid_month(spark, export):
 def test_growth_share_first_of_month(spark, export):
     # On the 1st the 12-month cut falls on a month start, so July 2024 counts as "last".
     i = Inputs(spark, export)
-    rows = {r["genre"]: r for r in portfolio.growth_share_by_genre(i.settled(), i.games(), D(2025, 7, 1)).collect()}
+    rows = {r["genre"]: r for r in portfolio.growth_share_by_genre(i.valued(), i.games(), D(2025, 7, 1)).collect()}
     assert (rows["RPG"]["amount_last_12m"], rows["RPG"]["amount_prev_12m"]) == (190.0, 90.0)
 
 
 def test_product_matrix_rolls_up_to_genre(spark, export):
     i = Inputs(spark, export)
-    by_product = portfolio.growth_share_by_product(i.settled(), i.games()).collect()
-    by_genre = {r["genre"]: r["total_amount_last_24m"] for r in portfolio.growth_share_by_genre(i.settled(), i.games()).collect()}
+    by_product = portfolio.growth_share_by_product(i.valued(), i.games()).collect()
+    by_genre = {r["genre"]: r["total_amount_last_24m"] for r in portfolio.growth_share_by_genre(i.valued(), i.games()).collect()}
     assert {r["genre"]: r["total_amount_last_24m"] for r in by_product} == by_genre
 
 
