@@ -16,6 +16,7 @@ from ledgerlake.llm import (
     quality,
     url_rules,
 )
+from ledgerlake.llm.tables import stored
 
 # Verdicts on hosts and paths; the longest rule that fits a url decides.
 URL_RULES = [
@@ -83,6 +84,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words a mix by source takes of every document."""
     docs = _table(spark, root, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    docs = stored(docs, "document_sizes")
     rates = mixing.source_rates(docs, SOURCE_WEIGHTS, MIX_SHARE, MOST_COPIES)
     copies = mixing.with_copies(docs, rates, F.col("size"), most=MOST_COPIES)
     totals = rates.select(F.struct("source").alias("key"), F.col("words").alias("source_size"), "target")
