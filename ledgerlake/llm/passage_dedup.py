@@ -1,9 +1,13 @@
 """Passages that several documents share: MinHash banding on parts of paragraphs, confirmed exactly.
 
-Paragraphs are lines. Long ones are divided after some of their sentences; which ones depends on
-the words there alone, so a passage quoted inside another paragraph is divided in the same way. Equal
-parts meet by a hash of their shingles. Similar ones meet if they agree in a band of MinHash values: of two that
-share 80 % of their shingles, 1 in 100 pairs is missed. Shared bands form candidate groups, in which the exact similarity decides.
+Paragraphs are lines. Long ones are divided, after a sentence where one ends nearby, and short ones joined.
+Where depends on the few words around alone, so a passage quoted inside another paragraph is divided in the
+same way. One word repeated many times is a part of its own. Similar parts meet if they agree in a band of
+MinHash values: of two that share 80 % of their shingles, 1 in 100 pairs is missed. Shared bands form candidate
+groups, in which the exact similarity decides.
+
+Each text is also divided into finer pieces, which meet only if they are equal. They find quotations that are
+too short to hold a whole part: of 60 words quoted inside other text, about 1 in 50 quotations is missed.
 """
 
 from __future__ import annotations
@@ -20,57 +24,85 @@ from ledgerlake.llm.tables import may_be_in, stored
 
 SHINGLE_WORDS, PERCENT = 5, 80
 BANDS, BAND_ROWS = 5, 2
+# A part or piece ends after the word that suits best among so many words before and after it.
+PART_REACH, PIECE_REACH = 24, 6
 # Shorter parts are not looked up, and repeated stretches with fewer words are left in place.
-PART_WORDS, PASSAGE_WORDS = 8, 20
-# Repeated parts with at most so many characters between them belong to one stretch.
-GAP_CHARS = 80
+PART_WORDS, PASSAGE_WORDS = 7, 20
+# Repeated parts with at most so many words between them belong to one stretch.
+GAP_WORDS = 12
 
 _FACTORS = words.mixed(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-_PART = [("start", pa.int32()), ("stop", pa.int32()), ("words", pa.int32()), ("part", pa.int64()), ("bands", pa.list_(pa.int64()))]
+_PART = [
+    ("start", pa.int32()),
+    ("stop", pa.int32()),
+    ("word", pa.int32()),
+    ("words", pa.int32()),
+    ("part", pa.int64()),
+    ("bands", pa.list_(pa.int64())),
+]
 
 
-def _cuts(found: words.Words) -> np.ndarray:
+def _cuts(found: words.Words, reach: int) -> np.ndarray:
     """The word numbers before which a part begins, and the number of words at the end."""
     line = np.searchsorted(np.flatnonzero(found.data == 0x0A), found.starts)
-    ends_sentence = np.isin(found.data[found.ends[:-1] - 1], list(b".!?"))
-    chosen = words.mixed(found.hashes[:-1] * words.BASE + np.uint64(1)) & np.uint64(1) == 0
-    inner = (np.diff(line) > 0) | (ends_sentence & chosen)
-    return np.unique(np.concatenate([[0, len(found.hashes)], np.flatnonzero(inner) + 1, found.offsets]))
+    ends_line = np.diff(line, append=-1) != 0
+    ends_sentence = np.isin(found.data[found.ends - 1], list(b".!?"))
+    rank = np.where(ends_line, 0, np.where(ends_sentence, 1, 2)).astype(np.uint64)
+    order = rank << np.uint64(62) | words.mixed(found.hashes * words.BASE + np.uint64(1)) >> np.uint64(2)
+    beyond = np.full(reach, np.iinfo(np.uint64).max)
+    near = np.lib.stride_tricks.sliding_window_view(np.concatenate([beyond, order, beyond]), reach).min(axis=1)
+    chosen = (order < near[: len(order)]) & (order <= near[reach + 1 :])
+    same = found.hashes[1:] == found.hashes[:-1]
+    in_run = np.concatenate([[False], same]) & np.concatenate([same, [False]])
+    runs = np.flatnonzero(np.diff(in_run, prepend=False))
+    return np.unique(np.concatenate([[0, len(order)], np.flatnonzero(chosen) + 1, runs, found.offsets]))
+
+
+def _bands(shingles: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The band keys of the parts between ``edges``, one row each."""
+    least = np.stack([np.minimum.reduceat(shingles * factor, edges)[::2] for factor in _FACTORS], axis=1)
+    bands = np.zeros((len(least), BANDS), dtype=np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
+    for row in range(BAND_ROWS):
+        bands = words.mixed(bands * words.BASE + least[:, row::BAND_ROWS])
+    return bands.view(np.int64)
 
 
 def _parts(texts: list[bytes]) -> list[list[tuple]]:
-    """For each text start, stop (in characters), words, hash and bands of its parts."""
+    """For each text start, stop (in characters), first word, words, hash and bands of its parts and pieces."""
     found = words.split_words(texts)
     out: list[list[tuple]] = [[] for _ in texts]
-    if not len(found.hashes):
-        return out
-    cuts = _cuts(found)
-    long = np.diff(cuts) >= PART_WORDS
-    first, stop = cuts[:-1][long], cuts[1:][long]
-    if not len(first):
+    if len(found.hashes) < PART_WORDS:
         return out
     shingles = words.shingles(found.hashes, SHINGLE_WORDS)
-    edges = np.stack([first, stop - SHINGLE_WORDS + 1], axis=1).ravel()
-    edges = edges[:-1] if edges[-1] == len(shingles) else edges
-    least = np.stack([np.minimum.reduceat(shingles * factor, edges)[::2] for factor in _FACTORS], axis=1)
-    bands = np.zeros((len(first), BANDS), dtype=np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
-    for row in range(BAND_ROWS):
-        bands = words.mixed(bands * words.BASE + least[:, row::BAND_ROWS])
-    part = words.mixed(np.add.reduceat(words.mixed(shingles), edges)[::2])
+    hashes = words.mixed(shingles)
     characters = np.cumsum(found.data & 0xC0 != 0x80)
-    owner = np.searchsorted(found.offsets, first, side="right") - 1
-    before = characters[found.texts[owner]] - 1
-    begin, end = characters[found.starts[first]] - 1 - before, characters[found.ends[stop - 1] - 1] - before
-    rows = zip(begin.tolist(), end.tolist(), (stop - first).tolist(), part.view(np.int64).tolist(), bands.view(np.int64).tolist())
-    for text, row in zip(owner.tolist(), rows):
-        out[text].append(row)
+    borders = _cuts(found, PART_REACH)
+    for cuts, banded in ((borders, True), (_cuts(found, PIECE_REACH), False)):
+        first, stop = cuts[:-1], cuts[1:]
+        wanted = stop - first >= PART_WORDS
+        if not banded:  # every border of a part is one of a piece
+            wanted &= ~(np.isin(first, borders) & np.isin(stop, borders))
+        first, stop = first[wanted], stop[wanted]
+        if not len(first):
+            continue
+        edges = np.stack([first, stop - SHINGLE_WORDS + 1], axis=1).ravel()
+        edges = edges[:-1] if edges[-1] == len(shingles) else edges
+        part = words.mixed(np.add.reduceat(hashes, edges)[::2]).view(np.int64)
+        bands = _bands(shingles, edges).tolist() if banded else [[]] * len(first)
+        owner = np.searchsorted(found.offsets, first, side="right") - 1
+        before = characters[found.texts[owner]] - 1
+        begin, end = characters[found.starts[first]] - 1 - before, characters[found.ends[stop - 1] - 1] - before
+        columns = (begin, end, first - found.offsets[owner], stop - first, part)
+        for text, *row in zip(owner.tolist(), *(c.tolist() for c in columns), bands):
+            out[text].append(row)
     return out
 
 
 def parts(text: str) -> Column:
-    """The parts of a text column: characters ``start`` (from 0) to ``stop``, words, a hash, and band keys."""
+    """The parts and pieces of a text column: characters ``start`` (from 0) to ``stop``, the number of the first
+    word, words, a hash, and band keys (none for pieces)."""
 
-    @F.arrow_udf("array<struct<start: int, stop: int, words: int, part: long, bands: array<long>>>")
+    @F.arrow_udf("array<struct<start: int, stop: int, word: int, words: int, part: long, bands: array<long>>>")
     def divided(texts: pa.Array) -> pa.Array:
         rows = [own for group in words.groups(texts) for own in _parts(group)]
         flat = list(zip(*(part for own in rows for part in own))) or [()] * len(_PART)
@@ -83,7 +115,7 @@ def parts(text: str) -> Column:
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """What to remove from ``docs`` (doc_id long, text) so that each passage stays where it comes first.
 
-    One row per part: doc_id, start and stop (characters, from 0), n_words, keep_doc_id and keep_start.
+    One row per part or piece, which may overlap: doc_id, start and stop (characters, from 0), n_words, keep_doc_id and keep_start.
     The first place is that with the smallest doc_id, then the smallest start. Stretches with fewer than
     ``PASSAGE_WORDS`` repeated words stay. Texts that are null, empty or without such
     passages have no row, nor have rows without a doc_id. Rows with the same doc_id and text count once.
@@ -103,11 +135,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     grouped = distinct.join(links, "part", "left").select("part", group, "place", "places")
     keep = grouped.groupBy("group").agg(F.min("place").alias("keep"), F.sum("places").alias("places")).where("places > 1")
     repeated = stored(grouped.select("part", "group").join(keep.select("group", "keep"), "group").select("part", "keep"), "repeated")
-    copies = found.where(may_be_in("part", repeated.select("part"))).join(repeated, "part").where(place != F.col("keep")).select("doc_id", "start", "stop", "words", "keep").distinct()
-    in_order = Window.partitionBy("doc_id").orderBy("start", "stop")
-    apart = F.coalesce(F.col("start") - F.lag("stop").over(in_order) > GAP_CHARS, F.lit(True)).cast("int")
-    stretches = copies.withColumn("apart", apart).withColumn("stretch", F.sum("apart").over(in_order))
-    size = F.sum("words").over(Window.partitionBy("doc_id", "stretch"))
+    copies = found.where(may_be_in("part", repeated.select("part"))).join(repeated, "part").where(place != F.col("keep")).select("doc_id", "start", "stop", "word", "words", "keep").distinct()
+    in_order = Window.partitionBy("doc_id").orderBy("word", "words")
+    end = F.col("word") + F.col("words")
+    reached = F.coalesce(F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-GAP_WORDS - 1))
+    stretches = copies.withColumn("reached", reached).withColumn("apart", (F.col("word") - F.col("reached") > GAP_WORDS).cast("int"))
+    stretches = stretches.withColumn("stretch", F.sum("apart").over(in_order))
+    added = F.greatest(end - F.greatest("word", "reached"), F.lit(0))  # parts and pieces overlap
+    size = F.sum(added).over(Window.partitionBy("doc_id", "stretch"))
     return stretches.withColumn("size", size).where(F.col("size") >= PASSAGE_WORDS).select(
         "doc_id", "start", "stop", F.col("words").alias("n_words"), F.col("keep.doc_id").alias("keep_doc_id"), F.col("keep.start").alias("keep_start")
     )

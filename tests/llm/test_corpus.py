@@ -168,6 +168,17 @@ def test_passages(spark):
     assert all(texts[1][a:b] in shared and texts[0][k:].startswith(texts[1][a:b]) for _, a, b, _, k in found)
 
 
+def test_short_passages_inside_other_text(spark):
+    rng = random.Random(5)
+    quotes = [sentence(rng, 60) for _ in range(30)] + ["and " * 60] + [" ".join(f"{w}!" for w in sentence(rng, 60).split())]
+    texts = [f"{sentence(rng, 30)} {quote} {sentence(rng, 30)}" for quote in quotes * 2]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = set(rows(passage_dedup.repeated_passages(docs), "doc_id", "keep_doc_id"))
+    pairs = {(i + len(quotes), i) for i in range(len(quotes))}
+    assert found <= pairs and len(found) >= len(pairs) - 2
+    assert max(pairs) in found and max(pairs - {max(pairs)}) in found
+
+
 def test_index_finds_all_places():
     rng = np.random.default_rng(2)
     for _ in range(60):
