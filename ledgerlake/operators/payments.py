@@ -14,6 +14,7 @@ from ledgerlake.functions.money import BASE_CURRENCY, convert_currency, exact_su
 from ledgerlake.operators.settlement import SUCCESS, attach_games, base_rates
 from ledgerlake.operators.staging import STAGE_PAYMENTS_SQL, STAGE_RATES_SQL
 from ledgerlake.sources.schemas import LEDGER_COLUMNS
+from ledgerlake.sources.sinks import replace_table
 
 # Relative rank error of approximate percentiles: 1 / PERCENTILE_ACCURACY of the group's rows.
 PERCENTILE_ACCURACY = 100_000
@@ -163,59 +164,69 @@ def late_arrivals_report(increments: DataFrame, raw: DataFrame) -> DataFrame:
 AMOUNT_TYPE = "decimal(38,10)"
 
 
-def fuzzy_match_candidates(
-    orphans: DataFrame, sales: DataFrame, payments: DataFrame, max_gap_days: int = 3, tolerance: str = "0.01", status: str = SUCCESS
-) -> DataFrame:
-    """Candidate (payment, sale) pairs: same currency, amounts within ``tolerance``, 0..gap days.
-
-    Amounts fall in buckets as wide as ``tolerance``; payments are expanded over the days they
-    may follow a sale and their own and both neighbouring buckets, so that candidates are found
-    by an equi-join instead of comparing all pairs. Two amounts within ``tolerance`` always lie
-    in the same or adjacent buckets.
-    """
-    pay = (
-        orphans.where(
-            (F.col("status") == F.lit(status))
-            & F.col("psp_amount").isNotNull()
-            & F.col("psp_currency").isNotNull()
-            & F.col("psp_timestamp").isNotNull()
-        )
-        .dropDuplicates(["psp_transaction_id"])
-        .select("psp_transaction_id", "psp_currency", F.to_date("psp_timestamp").alias("_pday"), F.col("psp_amount").cast(AMOUNT_TYPE).alias("_pamt"))
-    )
-    referenced = payments.where(F.col("original_transaction_id").isNotNull()).select(F.col("original_transaction_id").alias("_ref")).distinct()
-    w = Window.partitionBy("transaction_id").orderBy("transaction_date", "amount", "currency")
-    unpaid = (
-        sales.where(F.col("amount").isNotNull() & F.col("currency").isNotNull() & F.col("transaction_date").isNotNull())
-        .join(referenced, F.col("transaction_id") == F.col("_ref"), "left_anti")
-        .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .select("transaction_id", "currency", "transaction_date", F.col("amount").cast(AMOUNT_TYPE).alias("_samt"))
+def matchable_payments(orphans: DataFrame, status: str = SUCCESS) -> DataFrame:
+    """Orphan payments that can pay a sale, one per payment id: id, currency, paid_on and paid."""
+    complete = orphans.where((F.col("status") == status) & F.col("psp_currency").isNotNull()).dropna(subset=["psp_amount", "psp_timestamp"])
+    return complete.dropDuplicates(["psp_transaction_id"]).select(
+        "psp_transaction_id",
+        F.col("psp_currency").alias("currency"),
+        F.to_date("psp_timestamp").alias("paid_on"),
+        F.col("psp_amount").cast(AMOUNT_TYPE).alias("paid"),
     )
-    tol = F.lit(tolerance).cast(AMOUNT_TYPE)
-    unpaid = unpaid.withColumn("_bucket", F.floor(F.col("_samt") / tol).cast("bigint"))
-    buckets = F.floor(F.col("_pamt") / tol).cast("bigint")
-    expanded = pay.select(
-        "*",
-        F.explode(F.sequence(F.lit(0), F.lit(max_gap_days))).alias("day_gap"),
-    ).select(
-        "*",
-        F.date_sub("_pday", F.col("day_gap")).alias("_sday"),
-        F.explode(F.sequence(buckets - 1, buckets + 1)).alias("_bucket"),
-    )
-    cand = expanded.join(
-        unpaid,
-        (expanded["psp_currency"] == unpaid["currency"])
-        & (expanded["_sday"] == unpaid["transaction_date"])
-        & (expanded["_bucket"] == unpaid["_bucket"]),
-        "inner",
-    )
-    diff = F.abs(F.col("_pamt") - F.col("_samt"))
-    return cand.where(diff <= tol).select(
-        "psp_transaction_id", "transaction_id", F.col("day_gap").cast("int").alias("day_gap"), diff.alias("_diff")
+
+
+def unpaid_sales(sales: DataFrame, payments: DataFrame) -> DataFrame:
+    """Sales that no payment refers to, one per sale id: id, currency, transaction_date and price."""
+    referenced = payments.select(F.col("original_transaction_id").alias("transaction_id"))
+    complete = sales.dropna(subset=["amount", "currency", "transaction_date"]).join(referenced, "transaction_id", "left_anti")
+    first = F.min(F.struct("transaction_date", "amount", "currency")).alias("sale")
+    return complete.groupBy("transaction_id").agg(first).select(
+        "transaction_id", "sale.currency", "sale.transaction_date", F.col("sale.amount").cast(AMOUNT_TYPE).alias("price")
     )
 
 
+def _equal_amounts(paid: DataFrame, unpaid: DataFrame) -> DataFrame:
+    """Of equal payments and sales of a day, the first payment with the first sale, and so on by id."""
+    kind = ["currency", "transaction_date", "price"]
+    place = lambda column: F.row_number().over(Window.partitionBy(*kind).orderBy(column)).alias("place")
+    left = paid.withColumnRenamed("paid", "price").select("psp_transaction_id", *kind, place("psp_transaction_id"))
+    return left.join(unpaid.select("transaction_id", *kind, place("transaction_id")), [*kind, "place"])
+
+
+def _near_amounts(paid: DataFrame, unpaid: DataFrame, tolerance: str) -> DataFrame:
+    """Pairs of a day whose amounts differ, by ``tolerance`` at most: those lie in the same or adjacent buckets."""
+    bucket = lambda column: F.floor(F.col(column) / F.lit(tolerance).cast(AMOUNT_TYPE)).cast("long")
+    around = paid.withColumn("bucket", F.explode(F.sequence(bucket("paid") - 1, bucket("paid") + 1)))
+    pairs = around.join(unpaid.withColumn("bucket", bucket("price")), ["currency", "transaction_date", "bucket"])
+    pairs = pairs.withColumn("_diff", F.abs(F.col("paid") - F.col("price")))
+    return pairs.where((F.col("_diff") > 0) & (F.col("_diff") <= F.lit(tolerance).cast(AMOUNT_TYPE)))
+
+
+def match_one_to_one(paid: DataFrame, unpaid: DataFrame, work_dir: str, max_gap_days: int = 3, tolerance: str = "0.01") -> DataFrame:
+    """Payments matched with sales of the same currency, up to ``max_gap_days`` before and about as dear.
+
+    The result is that of going through all such pairs by day gap, difference and ids and accepting
+    each whose payment and sale are both free. Equal amounts, by far the most, are matched by their number
+    within the day and price, so that equal payments and sales are never paired each with each.
+    """
+    spark = paid.sparkSession
+    paid, unpaid = (replace_table(df, f"{work_dir}/{name}") for df, name in ((paid, "paid"), (unpaid, "unpaid")))
+    found = spark.createDataFrame([], "psp_transaction_id string, transaction_id string, day_gap int, amount_difference double")
+    for gap in range(max_gap_days + 1):
+        sold_on = F.date_sub("paid_on", gap).alias("transaction_date")
+        for equal in (True, False):
+            free = paid.join(found, "psp_transaction_id", "left_anti").select("psp_transaction_id", "currency", sold_on, "paid")
+            unsold = unpaid.join(found, "transaction_id", "left_anti")
+            if equal:
+                pairs = _equal_amounts(free, unsold).select("psp_transaction_id", "transaction_id", F.lit(gap).alias("day_gap"), F.lit(0.0).alias("amount_difference"))
+                pairs = replace_table(pairs, f"{work_dir}/equal-{gap}")
+            else:
+                near = _near_amounts(free, unsold, tolerance).select("psp_transaction_id", "transaction_id", F.lit(gap).alias("day_gap"), "_diff")
+                pairs = greedy_one_to_one(near, f"{work_dir}/near-{gap}")
+            found = found.unionByName(pairs)
+    return found
+
+
 def greedy_one_to_one(candidates: DataFrame, work_dir: str) -> DataFrame:
     """The matching that accepting candidates in ascending (day_gap, difference, ids) gives.
 
@@ -263,7 +274,6 @@ def greedy_one_to_one(candidates: DataFrame, work_dir: str) -> DataFrame:
     return out.select("psp_transaction_id", "transaction_id", "day_gap", F.col("_diff").cast("double").alias("amount_difference"))
 
 
-
 def refund_and_chargeback_report(reversals: DataFrame, payments: DataFrame, ledger: DataFrame) -> DataFrame:
     """Money given back per day, currency and kind, for payments of sales in ``ledger``.
 

@@ -408,8 +408,8 @@ def payment_matching_fuzzy_job(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     sales, pays = i.sales(), i.payments()
     orphans = reconcile.real_orphan_payments(sales, pays)
-    candidates = payments.fuzzy_match_candidates(orphans, sales, pays)
-    return payments.greedy_one_to_one(candidates, fresh_dir(spark, "payment_matching"))
+    paid, unpaid = payments.matchable_payments(orphans), payments.unpaid_sales(sales, pays)
+    return payments.match_one_to_one(paid, unpaid, fresh_dir(spark, "payment_matching"))
 
 
 # --- buyers ----------------------------------------------------------------------------------

@@ -67,8 +67,8 @@ def brute_force(orphans, sales, pays, max_gap_days=3, tolerance="0.01", status="
 
 
 def run(orphans_df, sales_df, pays_df, **kw):
-    cands = payments.fuzzy_match_candidates(orphans_df, sales_df, pays_df, **kw)
-    rows = payments.greedy_one_to_one(cands, fresh_dir(orphans_df.sparkSession, "matching-test")).collect()
+    paid, unpaid = payments.matchable_payments(orphans_df), payments.unpaid_sales(sales_df, pays_df)
+    rows = payments.match_one_to_one(paid, unpaid, fresh_dir(orphans_df.sparkSession, "matching-test"), **kw).collect()
     return {(r["psp_transaction_id"], r["transaction_id"], r["day_gap"], r["amount_difference"]) for r in rows}
 
 
@@ -121,6 +121,21 @@ def test_hand_rows_match_brute_force(spark, tolerance):
     assert want, "the hand rows should produce some matches"
 
 
+def test_equal_payments_and_sales_are_not_paired_each_with_each(spark, monkeypatch):
+    sales = spark.range(1000).selectExpr(
+        "concat('S', lpad(id, 4, '0')) transaction_id", "date'2024-01-10' transaction_date", "10.0D amount", "'EUR' currency"
+    )
+    pays = spark.range(1000).selectExpr(
+        "concat('P', lpad(id, 4, '0')) psp_transaction_id", "cast(null as string) original_transaction_id", "'EUR' psp_currency",
+        "timestamp_ntz'2024-01-10 12:00:00' psp_timestamp", "'SUCCESS' status", "cast(10 as decimal(10,2)) psp_amount",
+    )
+    listed = []
+    rounds = payments.greedy_one_to_one
+    monkeypatch.setattr(payments, "greedy_one_to_one", lambda pairs, path: (listed.append(pairs.count()), rounds(pairs, path))[1])
+    assert run(pays, sales, pays) == {(f"P{i:04}", f"S{i:04}", 0, 0.0) for i in range(1000)}
+    assert sum(listed) == 0
+
+
 def test_export_matches_brute_force(spark):
     root = data_dir("sf0.001")
     i = Inputs(spark, root)
