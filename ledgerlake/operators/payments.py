@@ -209,9 +209,9 @@ def match_one_to_one(paid: DataFrame, unpaid: DataFrame, work_dir: str, max_gap_
     each whose payment and sale are both free. Equal amounts, by far the most, are matched by their number
     within the day and price, so that equal payments and sales are never paired each with each.
     """
-    spark = paid.sparkSession
     paid, unpaid = (replace_table(df, f"{work_dir}/{name}") for df, name in ((paid, "paid"), (unpaid, "unpaid")))
-    found = spark.createDataFrame([], "psp_transaction_id string, transaction_id string, day_gap int, amount_difference double")
+    nothing = F.lit("").alias("transaction_id"), F.lit(0).alias("day_gap"), F.lit(0.0).alias("amount_difference")
+    found = paid.where("false").select("psp_transaction_id", *nothing)
     for gap in range(max_gap_days + 1):
         sold_on = F.date_sub("paid_on", gap).alias("transaction_date")
         for equal in (True, False):
@@ -255,9 +255,9 @@ def greedy_one_to_one(candidates: DataFrame, work_dir: str) -> DataFrame:
         marked.write.mode("overwrite").parquet(path)
         marked = spark.read.parquet(path)
         won = marked.where(F.col("_won")).select(*columns)
+        accepted_parts.append(won)
         if won.isEmpty():
             break
-        accepted_parts.append(won)
         taken_p = won.select(F.col("psp_transaction_id").alias("_tp"))
         taken_s = won.select(F.col("transaction_id").alias("_ts"))
         remaining = (
@@ -267,9 +267,6 @@ def greedy_one_to_one(candidates: DataFrame, work_dir: str) -> DataFrame:
             .join(taken_s, F.col("transaction_id") == F.col("_ts"), "left_anti")
         )
         n += 1
-    schema = "psp_transaction_id string, transaction_id string, day_gap int, amount_difference double"
-    if not accepted_parts:
-        return spark.createDataFrame([], schema)
     out = reduce(DataFrame.unionByName, accepted_parts)
     return out.select("psp_transaction_id", "transaction_id", "day_gap", F.col("_diff").cast("double").alias("amount_difference"))
 
