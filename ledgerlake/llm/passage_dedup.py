@@ -49,10 +49,14 @@ def _cuts(found: words.Words, reach: int) -> np.ndarray:
     ends_sentence = np.isin(found.data[found.ends - 1], list(b".!?"))
     rank = np.where(ends_line, 0, np.where(ends_sentence, 1, 2)).astype(np.uint64)
     order = rank << np.uint64(62) | words.mixed(found.hashes * words.BASE + np.uint64(1)) >> np.uint64(2)
-    beyond = np.full(reach, np.iinfo(np.uint64).max)
-    near = np.lib.stride_tricks.sliding_window_view(np.concatenate([beyond, order, beyond]), reach).min(axis=1)
-    chosen = (order < near[: len(order)]) & (order <= near[reach + 1 :])
-    same = found.hashes[1:] == found.hashes[:-1]
+    # Values that never suit stand before, between and after the texts, so that no text depends on its neighbours.
+    text = np.repeat(np.arange(len(found.texts)), np.diff(found.offsets))
+    at = np.arange(len(order)) + reach * (text + 1)
+    spaced = np.full(len(order) + reach * (len(found.texts) + 1), np.iinfo(np.uint64).max)
+    spaced[at] = order
+    near = np.lib.stride_tricks.sliding_window_view(spaced, reach).min(axis=1)
+    chosen = (order < near[at - reach]) & (order <= near[at + 1])
+    same = (found.hashes[1:] == found.hashes[:-1]) & (text[1:] == text[:-1])
     in_run = np.concatenate([[False], same]) & np.concatenate([same, [False]])
     runs = np.flatnonzero(np.diff(in_run, prepend=False))
     return np.unique(np.concatenate([[0, len(order)], np.flatnonzero(chosen) + 1, runs, found.offsets]))

@@ -179,6 +179,12 @@ def test_short_passages_inside_other_text(spark):
     assert max(pairs) in found and max(pairs - {max(pairs)}) in found
 
 
+def test_parts_do_not_depend_on_other_texts():
+    rng = random.Random(8)
+    texts = [sentence(rng, rng.randrange(90)).encode() for _ in range(200)] + [b"and " * 9, b"and so " * 9]
+    assert passage_dedup._parts(texts) == [passage_dedup._parts([text])[0] for text in texts]
+
+
 def test_index_finds_all_places():
     rng = np.random.default_rng(2)
     for _ in range(60):
