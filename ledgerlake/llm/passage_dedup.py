@@ -6,8 +6,9 @@ same way. One word repeated many times is a part of its own. Similar parts meet
 MinHash values: of two that share 80 % of their shingles, 1 in 100 pairs is missed. Shared bands form candidate
 groups, in which the exact similarity decides.
 
-Each text is also divided into finer pieces, which meet only if they are equal. They find quotations that are
-too short to hold a whole part: of 60 words quoted inside other text, about 1 in 50 quotations is missed.
+Runs of ``PASSAGE_WORDS`` equal words are found apart from the parts, all of them and to their true ends (see
+``repeated_runs``). Where similar parts end a passage, it is extended word by word as far as it equals the text that
+it repeats.
 """
 
 from __future__ import annotations
@@ -20,14 +21,15 @@ from pyspark.sql import functions as F
 from ledgerlake.llm import words
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.near_dedup import confirmed_links, sharing_groups
+from ledgerlake.llm.repeated_runs import RUN_WORDS, repeated_runs
 from ledgerlake.llm.tables import may_be_in, stored
 
 SHINGLE_WORDS, PERCENT = 5, 80
 BANDS, BAND_ROWS = 5, 2
-# A part or piece ends after the word that suits best among so many words before and after it.
-PART_REACH, PIECE_REACH = 24, 6
+# A part ends after the word that suits best among so many words before and after it.
+PART_REACH = 24
 # Shorter parts are not looked up, and repeated stretches with fewer words are left in place.
-PART_WORDS, PASSAGE_WORDS = 7, 20
+PART_WORDS, PASSAGE_WORDS = 7, RUN_WORDS
 # Repeated parts with at most so many words between them belong to one stretch.
 GAP_WORDS = 12
 
@@ -72,39 +74,34 @@ def _bands(shingles: np.ndarray, edges: np.ndarray) -> np.ndarray:
 
 
 def _parts(texts: list[bytes]) -> list[list[tuple]]:
-    """For each text start, stop (in characters), first word, words, hash and bands of its parts and pieces."""
+    """For each text start, stop (in characters), first word, words, hash and bands of its parts."""
     found = words.split_words(texts)
     out: list[list[tuple]] = [[] for _ in texts]
     if len(found.hashes) < PART_WORDS:
         return out
     shingles = words.shingles(found.hashes, SHINGLE_WORDS)
-    hashes = words.mixed(shingles)
     characters = np.cumsum(found.data & 0xC0 != 0x80)
-    borders = _cuts(found, PART_REACH)
-    for cuts, banded in ((borders, True), (_cuts(found, PIECE_REACH), False)):
-        first, stop = cuts[:-1], cuts[1:]
-        wanted = stop - first >= PART_WORDS
-        if not banded:  # every border of a part is one of a piece
-            wanted &= ~(np.isin(first, borders) & np.isin(stop, borders))
-        first, stop = first[wanted], stop[wanted]
-        if not len(first):
-            continue
-        edges = np.stack([first, stop - SHINGLE_WORDS + 1], axis=1).ravel()
-        edges = edges[:-1] if edges[-1] == len(shingles) else edges
-        part = words.mixed(np.add.reduceat(hashes, edges)[::2]).view(np.int64)
-        bands = _bands(shingles, edges).tolist() if banded else [[]] * len(first)
-        owner = np.searchsorted(found.offsets, first, side="right") - 1
-        before = characters[found.texts[owner]] - 1
-        begin, end = characters[found.starts[first]] - 1 - before, characters[found.ends[stop - 1] - 1] - before
-        columns = (begin, end, first - found.offsets[owner], stop - first, part)
-        for text, *row in zip(owner.tolist(), *(c.tolist() for c in columns), bands):
-            out[text].append(row)
+    cuts = _cuts(found, PART_REACH)
+    first, stop = cuts[:-1], cuts[1:]
+    wanted = stop - first >= PART_WORDS
+    first, stop = first[wanted], stop[wanted]
+    if not len(first):
+        return out
+    edges = np.stack([first, stop - SHINGLE_WORDS + 1], axis=1).ravel()
+    edges = edges[:-1] if edges[-1] == len(shingles) else edges
+    part = words.mixed(np.add.reduceat(words.mixed(shingles), edges)[::2]).view(np.int64)
+    owner = np.searchsorted(found.offsets, first, side="right") - 1
+    before = characters[found.texts[owner]] - 1
+    begin, end = characters[found.starts[first]] - 1 - before, characters[found.ends[stop - 1] - 1] - before
+    columns = (begin, end, first - found.offsets[owner], stop - first, part, _bands(shingles, edges))
+    for text, *row in zip(owner.tolist(), *(c.tolist() for c in columns)):
+        out[text].append(row)
     return out
 
 
 def parts(text: str) -> Column:
-    """The parts and pieces of a text column: characters ``start`` (from 0) to ``stop``, the number of the first
-    word, words, a hash, and band keys (none for pieces)."""
+    """The parts of a text column: characters ``start`` (from 0) to ``stop``, the number of the first word, words,
+    a hash, and band keys."""
 
     @F.arrow_udf("array<struct<start: int, stop: int, word: int, words: int, part: long, bands: array<long>>>")
     def divided(texts: pa.Array) -> pa.Array:
@@ -116,17 +113,83 @@ def parts(text: str) -> Column:
     return divided(text)
 
 
+def _around(text: str, borders: str) -> Column:
+    """For each word number in ``borders`` the words ``before`` it, nearest first, and from it on (``after``).
+
+    ``PASSAGE_WORDS`` words each are enough: what goes on longer is a repeated run of its own. Words have a hash and the
+    character at which they start, or end if they come after.
+    """
+    word = pa.struct([("hash", pa.int64()), ("at", pa.int32())])
+    kind = pa.list_(pa.struct([("border", pa.int32()), ("before", pa.list_(word)), ("after", pa.list_(word))]))
+
+    def listed(hashes: np.ndarray, at: np.ndarray) -> list[dict]:
+        return [{"hash": h, "at": a} for h, a in zip(hashes.tolist(), at.tolist())]
+
+    @F.arrow_udf("array<struct<border: int, before: array<struct<hash: long, at: int>>, after: array<struct<hash: long, at: int>>>>")
+    def around(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+        out = []
+        for raw, own in zip(texts, numbers.to_pylist()):
+            found = words.split_words([raw.as_py().encode()])
+            hashes, characters = found.hashes.view(np.int64), np.cumsum(found.data & 0xC0 != 0x80)
+            starts, ends = characters[found.starts] - 1, characters[found.ends - 1]
+            row = []
+            for border in own:
+                back, on = slice(max(border - PASSAGE_WORDS, 0), border), slice(border, border + PASSAGE_WORDS)
+                row.append({"border": border, "before": listed(hashes[back][::-1], starts[back][::-1]), "after": listed(hashes[on], ends[on])})
+            out.append(row)
+        return pa.array(out, kind)
+
+    return around(text, borders)
+
+
+def _extended(known: DataFrame, copies: DataFrame) -> DataFrame:
+    """``copies`` (doc_id, word, words, start, stop, keep, open_left, open_right) with their open ends moved outwards
+    as long as the next word is the same as in the text of ``keep``."""
+    end, keep_end = F.col("word") + F.col("words"), F.col("keep.word") + F.col("keep.words")
+    left = copies.where("open_left").select("doc_id", F.col("word").alias("border"), F.col("keep.doc_id").alias("keep_id"), F.col("keep.word").alias("keep_border"))
+    right = copies.where("open_right").select("doc_id", end, "keep.doc_id", keep_end)
+    asked = stored(left.union(right).distinct(), "open_ends")
+    borders = asked.select("doc_id", "border").union(asked.select("keep_id", "keep_border")).groupBy("doc_id").agg(F.collect_set("border").alias("borders"))
+    texts = known.where(may_be_in("doc_id", borders.select("doc_id"))).join(borders, "doc_id")
+    near = texts.select("doc_id", F.explode(_around("text", "borders")).alias("n")).select("doc_id", "n.*")
+    near = stored(near.groupBy("doc_id", "border").agg(F.min("before").alias("before"), F.min("after").alias("after")), "borders")
+
+    def common(side: str) -> Column:
+        """How many words of ``side`` come before the first that differs."""
+        same = F.zip_with(side, f"keep_{side}", lambda a, b: F.coalesce(a["hash"] == b["hash"], F.lit(False)))
+        return F.coalesce(F.nullif(F.array_position(same, F.lit(False)), F.lit(0)) - 1, F.size(same)).cast("int")
+
+    kept = near.select(F.col("doc_id").alias("keep_id"), F.col("border").alias("keep_border"), F.col("before").alias("keep_before"), F.col("after").alias("keep_after"))
+    same = asked.join(near, ["doc_id", "border"]).join(kept, ["keep_id", "keep_border"]).withColumns({"n_before": common("before"), "n_after": common("after")})
+    at = lambda side, n: F.get(side, F.col(n) - 1)["at"]
+    same = same.withColumns({"new_start": at("before", "n_before"), "new_keep": at("keep_before", "n_before"), "new_stop": at("after", "n_after")})
+    same = stored(same.drop("before", "after", "keep_before", "keep_after"), "common_ends")
+
+    place = ["doc_id", "keep_id", "border", "keep_border"]
+    copies = copies.withColumns({"keep_id": F.col("keep.doc_id"), "keep_start": F.col("keep.start")})
+    before = same.select(*place, "n_before", "new_start", "new_keep").where("n_before > 0")
+    copies = copies.withColumns({"border": F.when(F.col("open_left"), F.col("word")), "keep_border": F.col("keep.word")}).join(before, place, "left")
+    after = same.select(*place, "n_after", "new_stop").where("n_after > 0")
+    copies = copies.withColumns({"border": F.when(F.col("open_right"), end), "keep_border": keep_end}).join(after, place, "left")
+    n_before, n_after = (F.coalesce(n, F.lit(0)) for n in ("n_before", "n_after"))
+    return copies.select(
+        "doc_id", (F.col("word") - n_before).alias("word"), (F.col("words") + n_before + n_after).alias("words"),
+        F.coalesce("new_start", "start").alias("start"), F.coalesce("new_stop", "stop").alias("stop"),
+        F.col("keep_id").alias("keep_doc_id"), F.coalesce("new_keep", "keep_start").alias("keep_start"),
+    )
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """What to remove from ``docs`` (doc_id long, text) so that each passage stays where it comes first.
 
-    One row per part or piece, which may overlap: doc_id, start and stop (characters, from 0), n_words, keep_doc_id and keep_start.
-    The first place is that with the smallest doc_id, then the smallest start. Stretches with fewer than
+    One row per repeated run or similar part, which may overlap: doc_id, start and stop (characters, from 0), n_words, keep_doc_id
+    and keep_start. The first place is that with the smallest doc_id, then the smallest start. Stretches with fewer than
     ``PASSAGE_WORDS`` repeated words stay. Texts that are null, empty or without such
     passages have no row, nor have rows without a doc_id. Rows with the same doc_id and text count once.
     """
     known = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     found = stored(known.select("doc_id", F.explode(parts("text")).alias("p")).select("doc_id", "p.*"), "passages")
-    place = F.struct("doc_id", "start", "stop")
+    place = F.struct("doc_id", "start", "stop", "word", "words")
     distinct = found.groupBy("part").agg(F.min(place).alias("place"), F.count("*").alias("places"), F.max("words").alias("n_shingles"))
     distinct = stored(distinct, "distinct_passages")
     groups = sharing_groups(found.select(F.col("part").alias("node"), F.explode("bands").alias("key")))
@@ -140,13 +203,25 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     keep = grouped.groupBy("group").agg(F.min("place").alias("keep"), F.sum("places").alias("places")).where("places > 1")
     repeated = stored(grouped.select("part", "group").join(keep.select("group", "keep"), "group").select("part", "keep"), "repeated")
     copies = found.where(may_be_in("part", repeated.select("part"))).join(repeated, "part").where(place != F.col("keep")).select("doc_id", "start", "stop", "word", "words", "keep").distinct()
-    in_order = Window.partitionBy("doc_id").orderBy("word", "words")
+    runs = stored(repeated_runs(known), "repeated_runs")
     end = F.col("word") + F.col("words")
-    reached = F.coalesce(F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-GAP_WORDS - 1))
-    stretches = copies.withColumn("reached", reached).withColumn("apart", (F.col("word") - F.col("reached") > GAP_WORDS).cast("int"))
+    in_order = Window.partitionBy("doc_id").orderBy("word", F.desc("words"))
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    keep_of_run = F.struct("keep.doc_id", "keep.start", F.lit(None).cast("int").alias("stop"), "keep.word", "words")
+    both = copies.withColumn("similar", F.lit(True)).unionByName(runs.withColumns({"keep": keep_of_run, "similar": F.lit(False)}))
+    # Parts inside what is already covered add nothing. The others may go on where no neighbour touches them.
+    runs_first = in_order.orderBy("word", F.desc("words"), "similar")
+    reached_before = F.max(end).over(runs_first.rowsBetween(Window.unboundedPreceding, -1))
+    both = both.withColumn("reached", F.coalesce(reached_before, F.lit(-1))).where(~F.col("similar") | (end > F.col("reached")))
+    following = F.coalesce(F.lead("word").over(in_order) > end, F.lit(True))
+    both = both.withColumns({"open_left": F.col("similar") & (F.col("word") > F.col("reached")), "open_right": F.col("similar") & following})
+    found = _extended(known, stored(both.drop("reached", "similar"), "copies"))
+
+    reached = F.coalesce(reached, F.lit(-GAP_WORDS - 1))
+    stretches = found.withColumn("reached", reached).withColumn("apart", (F.col("word") - F.col("reached") > GAP_WORDS).cast("int"))
     stretches = stretches.withColumn("stretch", F.sum("apart").over(in_order))
-    added = F.greatest(end - F.greatest("word", "reached"), F.lit(0))  # parts and pieces overlap
+    added = F.greatest(end - F.greatest("word", "reached"), F.lit(0))  # runs and parts overlap
     size = F.sum(added).over(Window.partitionBy("doc_id", "stretch"))
     return stretches.withColumn("size", size).where(F.col("size") >= PASSAGE_WORDS).select(
-        "doc_id", "start", "stop", F.col("words").alias("n_words"), F.col("keep.doc_id").alias("keep_doc_id"), F.col("keep.start").alias("keep_start")
+        "doc_id", "start", "stop", F.col("words").alias("n_words"), "keep_doc_id", "keep_start"
     )

@@ -24,17 +24,23 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bit_map(numbers: DataFrame) -> np.ndarray:
+    """A map of ``FILTER_BITS`` bits, eight to a byte, with those set that the one column of ``numbers`` has."""
+    place = numbers.select((F.col(numbers.columns[0]) + 1).alias("place"))  # parts and bits count from 1
+    parts = place.groupBy(F.bitmap_bucket_number("place").alias("part"))
+    bits = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    for part, own in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place"))).collect():  # FILTER_BITS at most
+        bits[(part - 1) * PART_BYTES : part * PART_BYTES] = np.frombuffer(own, dtype=np.uint8)
+    return bits
+
+
 def may_be_in(column: str, ids: DataFrame) -> Column:
     """False for most values of ``column`` that are not in the one column of ``ids``; else true.
 
     Rows that fail need no part in a join with ``ids``, so their texts are not shuffled. The values of
     ``ids`` are kept as one bit each in a map of fixed size; with very many of them more rows pass.
     """
-    number = F.pmod(F.xxhash64(ids.columns[0]), F.lit(FILTER_BITS)) + 1  # parts and bits count from 1
-    parts = ids.select(number.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part"))
-    bits = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
-    for part, own in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place"))).collect():  # FILTER_BITS at most
-        bits[(part - 1) * PART_BYTES : part * PART_BYTES] = np.frombuffer(own, dtype=np.uint8)
+    bits = bit_map(ids.select(F.pmod(F.xxhash64(ids.columns[0]), F.lit(FILTER_BITS))))
 
     @F.arrow_udf("boolean")
     def found(places: pa.Array) -> pa.Array:

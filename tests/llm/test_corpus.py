@@ -179,6 +179,24 @@ def test_short_passages_inside_other_text(spark):
     assert max(pairs) in found and max(pairs - {max(pairs)}) in found
 
 
+def test_passages_reach_their_true_ends(spark):
+    rng = random.Random(6)
+    quotes = [sentence(rng, n) for n in [40] * 20 + [50] * 40 + [300] * 5]
+    changed = [" ".join("other" if i % 45 == 30 else w for i, w in enumerate(q.split())) for q in quotes[60:]]
+    texts = [f"{sentence(rng, 30)} a{i} {q} b{i} {sentence(rng, 30)}" for i, q in enumerate(quotes + quotes[:60] + changed)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {}
+    for i, *row in rows(passage_dedup.repeated_passages(docs), "doc_id", "start", "stop", "keep_doc_id", "keep_start"):
+        found.setdefault(i - len(quotes), []).append(row)
+    assert set(found) >= set(range(20, 60)) and min(found) >= 20 and max(found) >= 60
+    for i, own in found.items():
+        text = texts[i + len(quotes)]
+        assert i >= 60 or quotes[i] in [text[start:stop] for start, stop, _, _ in own]
+        for start, _, keep, keep_start in own:  # the word before is not shared, or is in another row
+            covered = any(a < start <= b + 1 for a, b, _, _ in own)
+            assert keep == i and (covered or text[:start].split()[-1] != texts[keep][:keep_start].split()[-1])
+
+
 def test_parts_do_not_depend_on_other_texts():
     rng = random.Random(8)
     texts = [sentence(rng, rng.randrange(90)).encode() for _ in range(200)] + [b"and " * 9, b"and so " * 9]
