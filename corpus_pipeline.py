@@ -28,8 +28,10 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Documents without a doc_id can't be told apart and stay; fully repeated rows become one.
     """
-    dropped = exact_dedup.exact_duplicates(docs).where("not kept and doc_id is not null").select("doc_id").distinct()
-    left = without(docs, "doc_id", stored(dropped, "exact_copies"))
+    row = F.struct("doc_id", "_text").alias("_row")  # other texts with the same doc_id stay
+    keyed = docs.withColumn("_text", F.xxhash64("text"))
+    dropped = exact_dedup.exact_duplicates(keyed, carry=("_text",)).where("not kept and doc_id is not null").select(row).distinct()
+    left = without(keyed.select("*", row), "_row", stored(dropped, "exact_copies")).select(docs.columns)
     repeated = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1")
     twice = may_be_in("doc_id", stored(repeated.select("doc_id"), "repeated_ids"))
     return left.where(~twice).union(left.where(twice).dropDuplicates(["doc_id", "text"]))

@@ -11,6 +11,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ledgerlake.llm import (
     decontaminate,
     exact_dedup,
@@ -74,6 +75,13 @@ def test_exact_duplicates(docs):
         assert sorted(rows(got, "doc_id", "keep_id", "group_size"), key=str) == want
 
 
+def test_exact_copies_leave_other_texts_with_their_id(spark):
+    texts = [(0, "one text"), (1, "one text"), (1, "another text"), (2, None), (None, "one text")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    left = rows(corpus_pipeline.drop_exact_copies(spark, docs, ""), "doc_id", "text")
+    assert sorted(left, key=str) == sorted([texts[0], *texts[2:]], key=str)
+
+
 def test_near_duplicates(docs):
     def shingles(text):
         own = (text or "").encode().lower().split()
