@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from ledgerlake.llm import (
     passage_dedup,
     quality,
     url_rules,
+    vector_codes,
 )
 from ledgerlake.llm.tables import stored
 
@@ -110,3 +113,12 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines to drop from documents because an earlier one is equal or differs in one character."""
     return line_dedup.repeated_lines(_table(spark, root, "documents"))
+
+
+def vector_codes_by_label(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's code and error, its label's summed error, and a digest of the codebooks."""
+    vectors = _table(spark, root, "embeddings").select("vec_id", "embedding", "label")
+    coded, codebooks = vector_codes.compress_vectors(vectors, carry=("label",))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    summed = vector_codes.with_group_error(stored(coded, "vector_codes"), "label")
+    return summed.select("vec_id", "code", "error", F.col("group_error").alias("label_error"), F.lit(digest).alias("codebooks_sha256"))
