@@ -15,6 +15,7 @@ from ledgerlake.llm import (
     mixing,
     near_dedup,
     passage_dedup,
+    personal_data,
     quality,
     url_rules,
     vector_codes,
@@ -122,3 +123,14 @@ def vector_codes_by_label(spark: SparkSession, root: str) -> DataFrame:
     digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
     summed = vector_codes.with_group_error(stored(coded, "vector_codes"), "label")
     return summed.select("vec_id", "code", "error", F.col("group_error").alias("label_error"), F.lit(digest).alias("codebooks_sha256"))
+
+
+def personal_data_places(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document has personal data: the number of places by kind, a digest of what patterns find, and all places."""
+    found = personal_data.personal_data(_table(spark, root, "documents"))
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("base", lambda span: span.kind == kind)).cast("long").alias(f"n_{personal_data.KINDS[kind]}")
+
+    base, spans = (personal_data.as_text(F.col(c)) for c in ("base", "spans"))
+    return found.select("doc_id", *map(count, range(4)), F.sha2(base, 256).alias("base_sha256"), spans.alias("spans"))
