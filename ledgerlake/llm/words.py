@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 16
-GROUP_BYTES = 1 << 22
+GROUP_BYTES = 1 << 19
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
