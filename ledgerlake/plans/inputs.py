@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import settlement, staging
-from ledgerlake.sources import scan
+from ledgerlake.sources import scan, schemas
 
 
 @dataclass
@@ -30,6 +30,11 @@ class Inputs:
             self._opened["transaction_increments"] = scan.read_increments(self.spark, self.root, self.fmt)
         return self._opened["transaction_increments"]
 
+    def reversals(self) -> DataFrame:
+        """The provider's refunds and chargebacks."""
+        path = scan.table_path(self.root, "psp_reversals", self.fmt)
+        return scan.read_declared(self.spark, path, schemas.PSP_REVERSALS, self.fmt)
+
     def ledger(self, max_batch: int | None = None, with_increments: bool = False) -> DataFrame:
         """The sales ledger: base rows, plus increments up to ``max_batch`` when asked."""
         raw = self.raw("raw_transactions")

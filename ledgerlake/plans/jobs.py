@@ -13,15 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import (
+    audit,
+    baskets,
     catalogue,
     customers,
     forecast,
     incremental,
+    ledger,
     payments,
     portfolio,
     quality,
     reconcile,
     revenue,
+    reversals,
     settlement,
     staging,
 )
@@ -29,6 +33,7 @@ from ledgerlake.plans import nightly, revenue_loads
 from ledgerlake.plans.inputs import Inputs
 from ledgerlake.plans.workspace import fresh_dir
 from ledgerlake.sources import scan, sinks
+from ledgerlake.sources.schemas import DAILY_REVENUE_KEYS, SOURCES
 
 log = logging.getLogger("ledgerlake.jobs")
 
@@ -443,6 +448,53 @@ def game_lifecycle_revenue_job(spark: SparkSession, root: str) -> DataFrame:
     return customers.game_lifecycle_revenue(Inputs(spark, root).settled())
 
 
+# --- the merged sales ledger -----------------------------------------------------------------
+
+
+def sales_ledger_merge_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the base ledger and every later batch, in order, into one stored ledger with a row for each sale."""
+    i, table = Inputs(spark, root), fresh_dir(spark, "sales_ledger")
+    rows = ledger.batch_rows(i.raw("raw_transactions"), i.increments())
+    for batch in [0, *revenue_loads.batch_ids(i)]:
+        ledger.merge_batch(spark, table, batch, rows.where(F.col("batch_id") == batch))
+    return ledger.read_current(spark, table)
+
+
+def month_end_close_job(spark: SparkSession, root: str) -> DataFrame:
+    """How the current sales ledger becomes revenue, per month and currency, with every sale in one outcome."""
+    i = Inputs(spark, root)
+    sales = ledger.current_sales(ledger.sale_versions(ledger.batch_rows(i.raw("raw_transactions"), i.increments())))
+    return ledger.month_end_close(sales, i.payments(), i.rates(), i.games())
+
+
+def daily_net_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue before and after refunds and chargebacks."""
+    i = Inputs(spark, root)
+    return reversals.daily_net_revenue(i.sales(), i.payments(), i.reversals(), i.rates(), i.games())
+
+
+def games_bought_together_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten games most often bought with each game on the same day."""
+    i = Inputs(spark, root)
+    return baskets.games_bought_together(sinks.replace_table(baskets.baskets(i.sales(), i.payments(), i.games()), fresh_dir(spark, "baskets")))
+
+
+# --- audits ----------------------------------------------------------------------------------
+
+
+def daily_revenue_drift_job(spark: SparkSession, root: str) -> DataFrame:
+    """Where the incrementally loaded daily revenue differs from a full rebuild."""
+    return audit.table_drift(
+        daily_revenue_incremental_job(spark, root), daily_revenue_full_refresh_job(spark, root), DAILY_REVENUE_KEYS, "total_revenue_pln"
+    )
+
+
+def source_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """A profile of every column that the files of the six raw tables have, declared or not."""
+    names = [*SOURCES, "transaction_increments", "psp_reversals"]
+    return audit.profile_tables({name: spark.read.parquet(scan.table_path(root, name)) for name in names})
+
+
 # --- catalogue and rates ---------------------------------------------------------------------
 
 

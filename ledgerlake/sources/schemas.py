@@ -59,6 +59,17 @@ PSP_TRANSACTIONS = T.StructType(
     ]
 )
 
+PSP_REVERSALS = T.StructType(
+    [
+        T.StructField("reversal_id", T.LongType(), True),
+        T.StructField("psp_transaction_id", T.StringType(), True),
+        T.StructField("status", T.StringType(), True),
+        T.StructField("reversal_amount", T.DoubleType(), True),
+        T.StructField("reversal_currency", T.StringType(), True),
+        T.StructField("reversal_timestamp", T.TimestampNTZType(), True),
+    ]
+)
+
 # Logical source name -> (physical name in the raw schema, declared schema).
 SOURCES: dict[str, tuple[str, T.StructType]] = {
     "raw_transactions": ("transaction_data", RAW_TRANSACTIONS),
@@ -80,3 +91,9 @@ DAILY_REVENUE = T.StructType(
         T.StructField("total_revenue_pln", T.DoubleType(), True),
     ]
 )
+
+# The merged sales ledger: every different row of a sale, and the newest one with the number of its versions.
+SALE_VERSIONS = TRANSACTION_INCREMENTS
+CURRENT_SALES = T.StructType(
+    RAW_TRANSACTIONS.fields + [T.StructField("batch_id", T.LongType(), True), T.StructField("versions", T.LongType(), True)]
+)
