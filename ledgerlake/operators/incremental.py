@@ -3,12 +3,11 @@
 Parquet has no MERGE, and Spark refuses to overwrite a path it is reading. A load therefore
 runs in three steps, each safe to repeat:
 
-1. **Stage.** Compute the delta from the cursor (the newest day already loaded), merge it with
-   the target's rows of the months it touches, and write the merged months to a staging folder
-   inside the table (folders starting with ``_`` are invisible to readers of the table).
-2. **Journal.** Record the load id, the cursor it used and the months it touches.
-3. **Publish.** Replace exactly those month partitions from staging (dynamic partition
-   overwrite), then mark the load done.
+1. **Stage.** Compute the new rows once, together with the target's rows of the months they touch, and write
+   the merged months to a folder of the load's own.
+2. **Journal.** Record the load id, the cursor it used, that folder and the months it replaces.
+3. **Publish.** Replace exactly those month partitions from the folder (dynamic partition
+   overwrite), empty those that have no rows left, then mark the load done.
 
 A load id already marked done is skipped, so re-running a batch changes nothing. A load that
 was staged but not finished (a stop part-way through publishing) is resumed from its staged
@@ -20,9 +19,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,7 @@ JOURNAL_SCHEMA = T.StructType(
         T.StructField("cursor", T.DateType()),
         T.StructField("months", T.ArrayType(T.DateType())),
         T.StructField("null_month", T.BooleanType()),
+        T.StructField("staged", T.StringType()),
     ]
 )
 
@@ -47,11 +48,6 @@ def _journal_path(target: str) -> str:
     return f"{target}/_loads"
 
 
-def _staging_path(target: str, load_id: str) -> str:
-    safe = "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in load_id)
-    return f"{target}/_staging/{safe}"
-
-
 def read_target(spark: SparkSession, target: str, schema: T.StructType = DAILY_REVENUE) -> DataFrame | None:
     """The stored table, or None when nothing was ever written there."""
     try:
@@ -80,9 +76,8 @@ def read_journal(spark: SparkSession, target: str) -> list:
         return []
 
 
-def _append_journal(spark: SparkSession, target: str, load_id: str, state: str, cursor, months, null_month) -> None:
-    row = [(load_id, state, cursor, list(months), bool(null_month))]
-    spark.createDataFrame(row, JOURNAL_SCHEMA).coalesce(1).write.mode("append").json(_journal_path(target))
+def _append_journal(spark: SparkSession, target: str, load: Row) -> None:
+    spark.createDataFrame([load], JOURNAL_SCHEMA).coalesce(1).write.mode("append").json(_journal_path(target))
 
 
 def load_state(spark: SparkSession, target: str, load_id: str):
@@ -110,16 +105,9 @@ def replace_after(current: DataFrame | None, delta: DataFrame, bound: dt.date, d
     return kept.unionByName(delta)
 
 
-def _materialise(spark: SparkSession, df: DataFrame, target: str, load_id: str) -> DataFrame:
-    """Write a load's delta once inside the table (hidden folder) and read it back.
-
-    This computes the delta a single time and cuts its lineage, so later steps of the load read
-    stored rows instead of recomputing the aggregate from the ledger.
-    """
-    safe = "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in load_id)
-    path = f"{target}/_delta/{safe}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+def _computed(df: DataFrame) -> DataFrame:
+    """``df`` written once and read back, for rows that a load needs more than once."""
+    return sinks.replace_table(df, fresh_dir(df.sparkSession, "delta"))
 
 
 def _months_of(df: DataFrame, date_col: str = "transaction_date") -> tuple[list[dt.date], bool]:
@@ -132,74 +120,87 @@ def _months_of(df: DataFrame, date_col: str = "transaction_date") -> tuple[list[
 def publish_staged(
     spark: SparkSession,
     target: str,
-    load_id: str,
+    load: Row,
     months: list | None = None,
     schema: T.StructType = DAILY_REVENUE,
     date_col: str = "transaction_date",
 ) -> None:
-    """Replace the target's month partitions from a load's staged rows (all, or ``months``)."""
-    staged = sinks.read_by_month(spark, _staging_path(target, load_id), schema)
-    if months is not None:
-        staged = sinks.read_months(spark, _staging_path(target, load_id), schema, months)
-    sinks.overwrite_months(staged, target, date_col)
+    """Replace the months of a staged load in the target (all, or ``months``); those without staged rows become empty."""
+    wanted = [*load.months, *([None] if load.null_month else [])] if months is None else months
+    sinks.overwrite_months(sinks.read_months(spark, load.staged, schema, wanted), target, date_col)
+    staged, null_staged = sinks.listed_months(spark, load.staged, schema)
+    emptied = set(wanted) - set(staged) - ({None} if null_staged else set())
+    if emptied:
+        stored, null_stored = sinks.listed_months(spark, target, schema)
+        for month in emptied & {*stored, *([None] if null_stored else [])}:
+            sinks.empty_month(spark, target, schema, month)
 
 
 def run_load(
     spark: SparkSession,
     target: str,
     load_id: str,
-    build: Callable[[dt.date | None, DataFrame | None], tuple[DataFrame, DataFrame | None, list | None]],
+    build: Callable[[dt.date | None, DataFrame | None], tuple[DataFrame, list]],
     schema: T.StructType = DAILY_REVENUE,
     date_col: str = "transaction_date",
 ) -> str:
     """Run one journaled load. Returns 'skipped', 'resumed' or 'loaded'.
 
-    ``build(cursor, current)`` returns ``(merged, _, extra_months)``: the merged rows of every
-    touched month, and months that must be rewritten even if the delta has no rows there.
+    ``build(cursor, current)`` returns the merged rows of every touched month, and the months (None for undated
+    rows) that are replaced even if no row is left in them.
     """
-    state = load_state(spark, target, load_id)
-    if state is not None and state["state"] == "done":
+    load = load_state(spark, target, load_id)
+    if load is not None and load.state == "done":
         return "skipped"
-    if state is not None:
-        publish_staged(spark, target, load_id, schema=schema, date_col=date_col)
-        _append_journal(spark, target, load_id, "done", state["cursor"], state["months"] or [], state["null_month"])
-        return "resumed"
-    current = read_target(spark, target, schema)
-    cursor = None if current is None else current.agg(F.max(date_col)).first()[0]
-    merged, _, extra = build(cursor, current)
-    sinks.write_by_month(merged, _staging_path(target, load_id), date_col=date_col)
-    months, null_month = sinks.listed_months(spark, _staging_path(target, load_id), schema)
-    months = sorted(set(months) | set(extra or []))
-    _append_journal(spark, target, load_id, "staged", cursor, months, null_month)
-    publish_staged(spark, target, load_id, schema=schema, date_col=date_col)
-    _append_journal(spark, target, load_id, "done", cursor, months, null_month)
-    return "loaded"
-
-
-def incremental_load(
-    spark: SparkSession,
-    target: str,
-    load_id: str,
-    delta_for: Callable[[dt.date | None], DataFrame],
-    keys: list[str] = DAILY_REVENUE_KEYS,
-) -> str:
-    """Load rows dated after the cursor (everything on a first load) and upsert them on ``keys``.
-
-    ``delta_for(cursor)`` returns the aggregate over sales dated strictly after ``cursor``.
+    resumed = load is not None
+    if not resumed:
+        current = read_target(spark, target, schema)
+        cursor = None if current is None else current.agg(F.max(date_col)).first()[0]
+        merged, replaced = build(cursor, current)
+        staged = fresh_dir(spark, "staged_months")
+        sinks.write_by_month(merged, staged, date_col=date_col)
+        months, null_month = sinks.listed_months(spark, staged, schema)
+        months = sorted({*months, *replaced} - {None})
+        load = Row(load_id=load_id, state="staged", cursor=cursor, months=months, null_month=null_month or None in replaced, staged=staged)
+        _append_journal(spark, target, load)
+    publish_staged(spark, target, load, schema=schema, date_col=date_col)
+    _append_journal(spark, target, Row(**{**load.asDict(), "state": "done"}))
+    return "resumed" if resumed else "loaded"
+
+
+def incremental_load(spark: SparkSession, target: str, load_id: str, rows_after: Callable[[dt.date | None], DataFrame]) -> str:
+    """Add the rows dated after the newest stored day; everything on a first load.
+
+    ``rows_after(cursor)`` returns the aggregate over sales dated strictly after ``cursor``. Of the stored
+    months only the cursor's can receive rows, and none of its rows can have the key of a new one.
     """
 
     def build(cursor, current):
-        # Store the delta once: its months decide which target partitions are read.
-        delta = _materialise(spark, delta_for(cursor), target, load_id)
-        months, null_month = _months_of(delta)
-        touched = None
-        if current is not None:
-            touched = sinks.read_months(spark, target, DAILY_REVENUE, months + ([None] if null_month else []))
-        return upsert_rows(touched, delta, keys), None, []
+        if cursor is None:
+            return rows_after(None), []
+        return sinks.read_months(spark, target, DAILY_REVENUE, [cursor.replace(day=1)]).unionByName(rows_after(cursor)), []
 
     return run_load(spark, target, load_id, build)
 
 
+def upsert_load(spark: SparkSession, target: str, load_id: str, delta: DataFrame, keys: list[str] = DAILY_REVENUE_KEYS) -> str:
+    """Replace the stored rows whose ``keys`` recur in ``delta`` and insert the rest of it."""
+
+    def build(cursor, current):
+        if current is None:
+            return delta, []
+        rows = _computed(delta)
+        return upsert_rows(_months_read(spark, target, rows, DAILY_REVENUE), rows, keys), []
+
+    return run_load(spark, target, load_id, build)
+
+
+def _months_read(spark: SparkSession, target: str, rows: DataFrame, schema: T.StructType, date_col: str = "transaction_date") -> DataFrame:
+    """The stored rows of the months that ``rows`` have."""
+    months, null_month = _months_of(rows, date_col)
+    return sinks.read_months(spark, target, schema, months + ([None] if null_month else []))
+
+
 def lookback_load(
     spark: SparkSession,
     target: str,
@@ -213,15 +214,11 @@ def lookback_load(
     """
 
     def build(cursor, current):
-        bound = None if cursor is None else cursor - dt.timedelta(days=lookback_days)
-        delta = _materialise(spark, rows_for(bound), target, load_id)
-        if current is None or bound is None:
-            return delta, None, []
-        months, null_month = _months_of(delta)
-        window_months = _month_range(bound + dt.timedelta(days=1), cursor)
-        touched_months = sorted(set(months) | set(window_months))
-        touched = sinks.read_months(spark, target, DAILY_REVENUE, touched_months + ([None] if null_month else []))
-        return replace_after(touched, delta, bound), None, window_months
+        if cursor is None:
+            return rows_for(None), []
+        bound = cursor - dt.timedelta(days=lookback_days)
+        window = _month_range(bound + dt.timedelta(days=1), cursor)
+        return replace_after(sinks.read_months(spark, target, DAILY_REVENUE, window), rows_for(bound), bound), window
 
     return run_load(spark, target, load_id, build)
 
@@ -255,17 +252,12 @@ def replace_keys(
     """Journaled replacement of the target rows whose keys (NULL equal to NULL) ``rows`` carries."""
 
     def build(cursor, current):
-        rows_ = _materialise(spark, rows, target, load_id)
-        months, null_month = _months_of(rows_, date_col)
         if current is None:
-            return rows_, None, []
-        touched = sinks.read_months(spark, target, schema, months + ([None] if null_month else []))
-        cond = None
-        for k in keys:
-            e = touched[k].eqNullSafe(rows_[k])
-            cond = e if cond is None else cond & e
-        kept = touched.join(rows_.select(*keys), cond, "left_anti")
-        return kept.unionByName(rows_), None, []
+            return rows, []
+        new = _computed(rows)
+        touched = _months_read(spark, target, new, schema, date_col)
+        same = reduce(lambda a, b: a & b, [touched[k].eqNullSafe(new[k]) for k in keys])
+        return touched.join(new.select(*keys), same, "left_anti").unionByName(new), []
 
     return run_load(spark, target, load_id, build, schema, date_col)
 
@@ -278,13 +270,13 @@ def replace_days(
 
     def build(cursor, current):
         if current is None:
-            return rows, None, []
-        months = sorted({d.replace(day=1) for d in known})
-        touched = sinks.read_months(spark, target, DAILY_REVENUE, months + ([None] if None in days else []))
+            return rows, []
+        months = sorted({d.replace(day=1) for d in known}) + ([None] if None in days else [])
+        touched = sinks.read_months(spark, target, DAILY_REVENUE, months)
         in_days = F.col(date_col).isin(known) if known else F.lit(False)
         if None in days:
             in_days = in_days | F.col(date_col).isNull()
         kept = touched.where(~F.coalesce(in_days, F.lit(False)))
-        return kept.unionByName(rows), None, months
+        return kept.unionByName(rows), months
 
     return run_load(spark, target, load_id, build)

@@ -62,8 +62,7 @@ def load_batch_lookback(spark: SparkSession, root: str, target: str, batch: int,
 def upsert_increments(spark: SparkSession, root: str, target: str) -> str:
     """Merge the aggregate of the increment rows alone (all dates) into the target on its key."""
     i = Inputs(spark, root)
-    delta = revenue_after(i, i.increments(), None)
-    return incremental.incremental_load(spark, target, "upsert-increments", lambda cursor: delta)
+    return incremental.upsert_load(spark, target, "upsert-increments", revenue_after(i, i.increments(), None))
 
 
 def full_refresh(spark: SparkSession, root: str, target: str) -> None:

@@ -49,10 +49,12 @@ def write_by_month(df: DataFrame, path: str, mode: str = "overwrite", date_col:
 
 
 def overwrite_months(df: DataFrame, path: str, date_col: str = "transaction_date") -> None:
-    """Replace exactly the month partitions that ``df`` holds rows for; others stay untouched."""
+    """Replace exactly the month partitions that ``df`` holds rows for; others stay untouched.
+
+    ``df`` should come from a table that ``write_by_month`` wrote, whose files hold one month each.
+    """
     (
         with_month(df, date_col)
-        .repartition(MONTH_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH_COLUMN)
@@ -60,6 +62,12 @@ def overwrite_months(df: DataFrame, path: str, date_col: str = "transaction_date
     )
 
 
+def empty_month(spark: SparkSession, path: str, schema: T.StructType, month: dt.date | None) -> None:
+    """Leave one month partition without rows; an overwrite from rows can't, as it only replaces months that have some."""
+    value = NULL_PARTITION if month is None else month.isoformat()
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{MONTH_COLUMN}={value}")
+
+
 def read_by_month(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a month-partitioned table under its declared schema (the month column dropped)."""
     full = T.StructType(schema.fields + [T.StructField(MONTH_COLUMN, T.DateType(), True)])
