@@ -20,7 +20,7 @@ BUCKETS = 16  # folders of a table; a large one needs thousands, the same number
 LOG = "update_id string, state string, stored string"
 
 
-def bucket_of(key: str, buckets: int = BUCKETS) -> Column:
+def bucket_of(key: Column | str, buckets: int = BUCKETS) -> Column:
     """The folder of an id; ids that are NULL share one."""
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias(BUCKET)
 
@@ -34,13 +34,18 @@ def read_buckets(spark: SparkSession, path: str, schema: T.StructType, wanted: l
     return (found if wanted is None else found.where(F.col(BUCKET).isin(wanted))).drop(BUCKET)
 
 
-def replace_buckets(rows: DataFrame, path: str, key: str, buckets: int = BUCKETS) -> None:
-    """Replace the folders that ``rows`` belong to. Adaptive execution divides a folder with very many rows among tasks."""
+def replace_buckets(rows: DataFrame, path: str, key: Column | str, buckets: int = BUCKETS, emptied: list[int] | None = None) -> None:
+    """Replace the folders that ``rows`` belong to, and empty those of ``emptied`` that have none.
+
+    Adaptive execution divides a folder with very many rows among tasks.
+    """
     placed = rows.withColumn(BUCKET, bucket_of(key, buckets)).hint("rebalance", BUCKET)
     placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    for bucket in set(emptied or []) - set(touched(rows, key, buckets) if emptied else []):
+        rows.sparkSession.createDataFrame([], rows.schema).write.mode("overwrite").parquet(f"{path}/{BUCKET}={bucket}")
 
 
-def touched(rows: DataFrame, key: str, buckets: int = BUCKETS) -> list[int]:
+def touched(rows: DataFrame, key: Column | str, buckets: int = BUCKETS) -> list[int]:
     """The folders that ``rows`` belong to, ``buckets`` at most."""
     return sorted(r[0] for r in rows.select(bucket_of(key, buckets)).distinct().collect())
 

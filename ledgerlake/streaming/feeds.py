@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions.money import EXACT_SUM_TYPE
-from ledgerlake.operators import incremental, quality, revenue, settlement, staging
+from ledgerlake.operators import incremental, revenue, settlement, staging
 from ledgerlake.plans.inputs import Inputs
 from ledgerlake.sources import schemas, sinks
 
@@ -116,73 +116,3 @@ def settled_sales_stream(spark: SparkSession, inputs: Inputs, feed: DataFrame, t
         .start()
     )
     _run(query)
-
-
-# --- validating arriving sales ---------------------------------------------------------------
-
-ID_BUCKETS = 64
-
-
-def stream_quality_quarantine(spark: SparkSession, inputs: Inputs, feed: DataFrame, checked: str, work: str) -> None:
-    """Give each arriving sale the ledger's quarantine reasons; store it with them under ``checked``.
-
-    An id counts as repeated if the base ledger has it or another received row has it, earlier or
-    later. Rows are stored by (micro-batch, id bucket); when a micro-batch brings an id seen
-    before, only the stored partitions holding that id are classified again and rewritten, so a
-    row that a later copy makes a duplicate moves from the clean to the quarantined side.
-    ``read_clean`` and ``read_quarantined`` read the two sides.
-    """
-    received = f"{work}/received"
-    stored_schema = T.StructType(
-        schemas.TRANSACTION_INCREMENTS.fields
-        + [T.StructField("epoch", T.LongType()), T.StructField("bucket", T.IntegerType())]
-    )
-    bucket = F.pmod(F.hash("transaction_id"), F.lit(ID_BUCKETS)).cast("int")
-
-    def per_batch(batch: DataFrame, epoch: int) -> None:
-        rows = batch.withColumn("bucket", bucket)
-        rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{received}/epoch={epoch}")
-        everything = spark.read.schema(stored_schema).parquet(received)
-        new_ids = rows.where(F.col("transaction_id").isNotNull()).select(F.col("transaction_id").alias("_nid")).distinct()
-        earlier = everything.join(new_ids, everything["transaction_id"] == new_ids["_nid"], "left_semi").select("epoch", "bucket")
-        current = everything.where(F.col("epoch") == F.lit(epoch)).select("epoch", "bucket")
-        hit = earlier.union(current).distinct()
-        affected = everything.join(hit, ["epoch", "bucket"], "left_semi")
-        ids = affected.where(F.col("transaction_id").isNotNull()).select("transaction_id").distinct()
-        seen = everything.join(ids, "transaction_id", "left_semi").groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_n"))
-        in_base = inputs.raw("raw_transactions").select("transaction_id").join(ids, "transaction_id", "left_semi")
-        repeated = seen.where(F.col("_n") > 1).select("transaction_id").union(in_base).distinct().withColumn("_dup", F.lit(True))
-        flagged = affected.join(repeated, "transaction_id", "left")
-        flagged = quality.flag_missing_parent(flagged, "game_id", inputs.raw("game_metadata").select("game_id"), "_unknown_game")
-        result = flagged.select(*stored_schema.fieldNames(), quality.ledger_reasons(flagged, None).alias("reasons"))
-        (
-            result.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("epoch", "bucket")
-            .parquet(checked)
-        )
-
-    query = feed.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{work}/checkpoint").start()
-    _run(query)
-
-
-CHECKED_SCHEMA = T.StructType(
-    schemas.TRANSACTION_INCREMENTS.fields
-    + [
-        T.StructField("reasons", T.ArrayType(T.StringType())),
-        T.StructField("epoch", T.LongType()),
-        T.StructField("bucket", T.IntegerType()),
-    ]
-)
-
-
-def read_quarantined(spark: SparkSession, checked: str) -> DataFrame:
-    """Arrived sales with at least one reason, with their reasons."""
-    df = spark.read.schema(CHECKED_SCHEMA).parquet(checked)
-    return df.where(F.size("reasons") > 0).select(*schemas.TRANSACTION_INCREMENTS.fieldNames(), "reasons")
-
-
-def read_clean(spark: SparkSession, checked: str) -> DataFrame:
-    """Arrived sales with no reason."""
-    df = spark.read.schema(CHECKED_SCHEMA).parquet(checked)
-    return df.where(F.size("reasons") == 0).select(*schemas.TRANSACTION_INCREMENTS.fieldNames())
