@@ -4,8 +4,12 @@ late loads and matching of orphan payments to unpaid sales."""
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+import heapq
+from bisect import bisect_left, bisect_right
+from collections import defaultdict, deque
+from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -162,6 +166,7 @@ def late_arrivals_report(increments: DataFrame, raw: DataFrame) -> DataFrame:
 # --- matching orphan payments to unpaid sales -------------------------------------------------
 
 AMOUNT_TYPE = "decimal(38,10)"
+NEAR = pa.schema([("psp_transaction_id", pa.string()), ("transaction_id", pa.string()), ("amount_difference", pa.float64())])
 
 
 def matchable_payments(orphans: DataFrame, status: str = SUCCESS) -> DataFrame:
@@ -193,13 +198,52 @@ def _equal_amounts(paid: DataFrame, unpaid: DataFrame) -> DataFrame:
     return left.join(unpaid.select("transaction_id", *kind, place("transaction_id")), [*kind, "place"])
 
 
+def _walk_prices(group: pa.Table, tolerance: Decimal) -> pa.Table:
+    """Match payments with sales whose price differs, by difference and ids; equally priced sales go in the order of their ids.
+
+    Every payment looks at the first free sale of each price around its amount, so pairs are never listed.
+    """
+    sides: dict[bool, dict[Decimal, list[str]]] = {True: defaultdict(list), False: defaultdict(list)}
+    for number, amount, pays in sorted(zip(*(group[c].to_pylist() for c in ("id", "amount", "pays")))):
+        sides[pays][amount].append(number)
+    paid, unsold = sides[True], {price: deque(sales) for price, sales in sides[False].items()}
+    prices, near = sorted(unsold), defaultdict(dict)
+    for amount in paid:
+        for price in prices[bisect_left(prices, amount - tolerance) : bisect_right(prices, amount + tolerance)]:
+            if price != amount:
+                near[abs(price - amount)].setdefault(amount, []).append(price)
+    found = []
+    for difference, partners in sorted(near.items()):
+        waiting = heapq.merge(*([(payment, amount) for payment in paid[amount]] for amount in partners))
+        paid |= {amount: [] for amount in partners}
+        for payment, amount in waiting:
+            first = min(((unsold[price][0], price) for price in partners[amount] if unsold[price]), default=None)
+            if first:
+                found.append((payment, unsold[first[1]].popleft(), float(difference)))
+            else:
+                paid[amount].append(payment)
+    return pa.Table.from_pylist([dict(zip(NEAR.names, match)) for match in found], schema=NEAR)
+
+
 def _near_amounts(paid: DataFrame, unpaid: DataFrame, tolerance: str) -> DataFrame:
-    """Pairs of a day whose amounts differ, by ``tolerance`` at most: those lie in the same or adjacent buckets."""
+    """Matches of a day whose amounts differ, by ``tolerance`` at most.
+
+    Only sales with a payment near their price take part. Each group is a chain of amounts of one day and currency, every one close
+    to the next, so that groups never compete for a payment or a sale.
+    """
+    day = ["currency", "transaction_date"]
     bucket = lambda column: F.floor(F.col(column) / F.lit(tolerance).cast(AMOUNT_TYPE)).cast("long")
-    around = paid.withColumn("bucket", F.explode(F.sequence(bucket("paid") - 1, bucket("paid") + 1)))
-    pairs = around.join(unpaid.withColumn("bucket", bucket("price")), ["currency", "transaction_date", "bucket"])
-    pairs = pairs.withColumn("_diff", F.abs(F.col("paid") - F.col("price")))
-    return pairs.where((F.col("_diff") > 0) & (F.col("_diff") <= F.lit(tolerance).cast(AMOUNT_TYPE)))
+    pays = paid.select(*day, bucket("paid").alias("bucket"), F.col("psp_transaction_id").alias("id"), F.col("paid").alias("amount"), F.lit(True).alias("pays"))
+    around = pays.select(*day, F.explode(F.sequence(F.col("bucket") - 1, F.col("bucket") + 1)).alias("bucket")).distinct()
+    sold = unpaid.select(*day, bucket("price").alias("bucket"), F.col("transaction_id").alias("id"), F.col("price").alias("amount"), F.lit(False).alias("pays"))
+    rows = pays.union(sold.join(around, [*day, "bucket"], "left_semi"))
+    order = Window.partitionBy(*day).orderBy("bucket")
+    begins = F.when(F.coalesce(F.col("bucket") - F.lag("bucket").over(order) > 1, F.lit(True)), F.col("bucket"))
+    chains = rows.select(*day, "bucket").distinct().withColumn("begins", begins).withColumn("chain", F.max("begins").over(order))
+    grouped = rows.join(chains.select(*day, "bucket", "chain"), [*day, "bucket"]).groupBy(*day, "chain")
+    return grouped.applyInArrow(
+        lambda group: _walk_prices(group, Decimal(tolerance)), "psp_transaction_id string, transaction_id string, amount_difference double"
+    )
 
 
 def match_one_to_one(paid: DataFrame, unpaid: DataFrame, work_dir: str, max_gap_days: int = 3, tolerance: str = "0.01") -> DataFrame:
@@ -210,7 +254,7 @@ def match_one_to_one(paid: DataFrame, unpaid: DataFrame, work_dir: str, max_gap_
     within the day and price, so that equal payments and sales are never paired each with each.
     """
     paid, unpaid = (replace_table(df, f"{work_dir}/{name}") for df, name in ((paid, "paid"), (unpaid, "unpaid")))
-    nothing = F.lit("").alias("transaction_id"), F.lit(0).alias("day_gap"), F.lit(0.0).alias("amount_difference")
+    nothing = F.lit("").alias("transaction_id"), F.lit(0.0).alias("amount_difference"), F.lit(0).alias("day_gap")
     found = paid.where("false").select("psp_transaction_id", *nothing)
     for gap in range(max_gap_days + 1):
         sold_on = F.date_sub("paid_on", gap).alias("transaction_date")
@@ -218,57 +262,12 @@ def match_one_to_one(paid: DataFrame, unpaid: DataFrame, work_dir: str, max_gap_
             free = paid.join(found, "psp_transaction_id", "left_anti").select("psp_transaction_id", "currency", sold_on, "paid")
             unsold = unpaid.join(found, "transaction_id", "left_anti")
             if equal:
-                pairs = _equal_amounts(free, unsold).select("psp_transaction_id", "transaction_id", F.lit(gap).alias("day_gap"), F.lit(0.0).alias("amount_difference"))
-                pairs = replace_table(pairs, f"{work_dir}/equal-{gap}")
+                pairs = _equal_amounts(free, unsold).select("psp_transaction_id", "transaction_id", F.lit(0.0).alias("amount_difference"))
             else:
-                near = _near_amounts(free, unsold, tolerance).select("psp_transaction_id", "transaction_id", F.lit(gap).alias("day_gap"), "_diff")
-                pairs = greedy_one_to_one(near, f"{work_dir}/near-{gap}")
+                pairs = _near_amounts(free, unsold, tolerance)
+            pairs = replace_table(pairs.withColumn("day_gap", F.lit(gap)), f"{work_dir}/{'equal' if equal else 'near'}-{gap}")
             found = found.unionByName(pairs)
-    return found
-
-
-def greedy_one_to_one(candidates: DataFrame, work_dir: str) -> DataFrame:
-    """The matching that accepting candidates in ascending (day_gap, difference, ids) gives.
-
-    Each round accepts every candidate that is the smallest one left for both its payment and its
-    sale; sequential greedy would accept exactly those, so repeating until no candidate is left
-    gives the same matching without a single-task pass over a global order. The smallest
-    candidate left always wins its round, so every round accepts at least one pair and the
-    loop ends.
-
-    Each round's marked candidates are written once under ``work_dir`` (shared storage) and read
-    back, which cuts the lineage: a lost executor recomputes at most one round.
-    """
-    spark = candidates.sparkSession
-    order = F.struct("day_gap", "_diff", "psp_transaction_id", "transaction_id")
-    remaining = candidates.select("*", order.alias("_o"))
-    columns = remaining.columns
-    accepted_parts: list[DataFrame] = []
-    n = 0
-    while True:
-        best_p = remaining.groupBy("psp_transaction_id").agg(F.min("_o").alias("_bp"))
-        best_s = remaining.groupBy("transaction_id").agg(F.min("_o").alias("_bs"))
-        marked = remaining.join(best_p, "psp_transaction_id").join(best_s, "transaction_id").select(
-            *columns, ((F.col("_o") == F.col("_bp")) & (F.col("_o") == F.col("_bs"))).alias("_won")
-        )
-        path = f"{work_dir}/round-{n:05d}"
-        marked.write.mode("overwrite").parquet(path)
-        marked = spark.read.parquet(path)
-        won = marked.where(F.col("_won")).select(*columns)
-        accepted_parts.append(won)
-        if won.isEmpty():
-            break
-        taken_p = won.select(F.col("psp_transaction_id").alias("_tp"))
-        taken_s = won.select(F.col("transaction_id").alias("_ts"))
-        remaining = (
-            marked.where(~F.col("_won"))
-            .select(*columns)
-            .join(taken_p, F.col("psp_transaction_id") == F.col("_tp"), "left_anti")
-            .join(taken_s, F.col("transaction_id") == F.col("_ts"), "left_anti")
-        )
-        n += 1
-    out = reduce(DataFrame.unionByName, accepted_parts)
-    return out.select("psp_transaction_id", "transaction_id", "day_gap", F.col("_diff").cast("double").alias("amount_difference"))
+    return found.select("psp_transaction_id", "transaction_id", "day_gap", "amount_difference")
 
 
 def refund_and_chargeback_report(reversals: DataFrame, payments: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ already taken. The Spark version must give exactly the same pairs.
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -121,19 +122,26 @@ def test_hand_rows_match_brute_force(spark, tolerance):
     assert want, "the hand rows should produce some matches"
 
 
-def test_equal_payments_and_sales_are_not_paired_each_with_each(spark, monkeypatch):
-    sales = spark.range(1000).selectExpr(
-        "concat('S', lpad(id, 4, '0')) transaction_id", "date'2024-01-10' transaction_date", "10.0D amount", "'EUR' currency"
+@pytest.mark.parametrize("price,difference", [("10.00", 0.0), ("9.99", 0.01)])
+def test_many_alike_are_matched_in_order(spark, price, difference):
+    sales = spark.range(20_000).selectExpr(
+        "concat('S', lpad(id, 5, '0')) transaction_id", "date'2024-01-10' transaction_date", "10.0D amount", "'EUR' currency"
     )
-    pays = spark.range(1000).selectExpr(
-        "concat('P', lpad(id, 4, '0')) psp_transaction_id", "cast(null as string) original_transaction_id", "'EUR' psp_currency",
-        "timestamp_ntz'2024-01-10 12:00:00' psp_timestamp", "'SUCCESS' status", "cast(10 as decimal(10,2)) psp_amount",
+    pays = spark.range(20_000).selectExpr(
+        "concat('P', lpad(id, 5, '0')) psp_transaction_id", "cast(null as string) original_transaction_id", "'EUR' psp_currency",
+        "timestamp_ntz'2024-01-10 12:00:00' psp_timestamp", "'SUCCESS' status", f"cast({price} as decimal(10,2)) psp_amount",
     )
-    listed = []
-    rounds = payments.greedy_one_to_one
-    monkeypatch.setattr(payments, "greedy_one_to_one", lambda pairs, path: (listed.append(pairs.count()), rounds(pairs, path))[1])
-    assert run(pays, sales, pays) == {(f"P{i:04}", f"S{i:04}", 0, 0.0) for i in range(1000)}
-    assert sum(listed) == 0
+    assert run(pays, sales, pays) == {(f"P{i:05}", f"S{i:05}", 0, difference) for i in range(20_000)}
+
+
+@pytest.mark.parametrize("tolerance", ["0.01", "0.03"])
+def test_chains_of_prices_match_brute_force(spark, tolerance):
+    rng = random.Random(8)  # made-up sales and payments, a few cents around ten
+    sales = [(f"S{i:03}", 1, 1, D(2024, 1, rng.randint(8, 10)), rng.randint(995, 1005) / 100, "EUR", "PayPal", "Game") for i in range(120)]
+    pays = [(f"P{rng.randrange(10**6)}", None, "EUR", T(2024, 1, 10, 5), "SUCCESS", Decimal(rng.randint(995, 1005)) / 100) for _ in range(90)]
+    sales_df, pays_df = spark.createDataFrame(sales, SALE_SCHEMA), spark.createDataFrame(pays, PAYMENT_SCHEMA)
+    rows = [r.asDict() for r in pays_df.collect()]
+    assert run(pays_df, sales_df, pays_df, tolerance=tolerance) == brute_force(rows, [r.asDict() for r in sales_df.collect()], rows, tolerance=tolerance)
 
 
 def test_export_matches_brute_force(spark):
