@@ -225,18 +225,25 @@ def _walk_prices(group: pa.Table, tolerance: Decimal) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(NEAR.names, match)) for match in found], schema=NEAR)
 
 
-def _near_amounts(paid: DataFrame, unpaid: DataFrame, tolerance: str) -> DataFrame:
+def _near_amounts(paid: DataFrame, unpaid: DataFrame, tolerance: str, work_dir: str) -> DataFrame:
     """Matches of a day whose amounts differ, by ``tolerance`` at most.
 
-    Only sales with a payment near their price take part. Each group is a chain of amounts of one day and currency, every one close
-    to the next, so that groups never compete for a payment or a sale.
+    Only payments and sales with one of the other side near their price take part. Each group is a chain of amounts of one day and
+    currency, every one close to the next, so that groups never compete for a payment or a sale.
     """
     day = ["currency", "transaction_date"]
-    bucket = lambda column: F.floor(F.col(column) / F.lit(tolerance).cast(AMOUNT_TYPE)).cast("long")
-    pays = paid.select(*day, bucket("paid").alias("bucket"), F.col("psp_transaction_id").alias("id"), F.col("paid").alias("amount"), F.lit(True).alias("pays"))
-    around = pays.select(*day, F.explode(F.sequence(F.col("bucket") - 1, F.col("bucket") + 1)).alias("bucket")).distinct()
-    sold = unpaid.select(*day, bucket("price").alias("bucket"), F.col("transaction_id").alias("id"), F.col("price").alias("amount"), F.lit(False).alias("pays"))
-    rows = pays.union(sold.join(around, [*day, "bucket"], "left_semi"))
+
+    def side(rows: DataFrame, number: str, amount: str, pays: bool) -> DataFrame:
+        bucket = F.floor(F.col(amount) / F.lit(tolerance).cast(AMOUNT_TYPE)).cast("long").alias("bucket")
+        return rows.select(*day, bucket, F.col(number).alias("id"), F.col(amount).alias("amount"), F.lit(pays).alias("pays"))
+
+    def near(rows: DataFrame, others: DataFrame) -> DataFrame:
+        around = others.select(*day, F.explode(F.sequence(F.col("bucket") - 1, F.col("bucket") + 1)).alias("bucket"))
+        return rows.join(around.distinct(), [*day, "bucket"], "left_semi")
+
+    pays = side(paid, "psp_transaction_id", "paid", True)
+    sold = replace_table(near(side(unpaid, "transaction_id", "price", False), pays), f"{work_dir}-sales")
+    rows = near(pays, sold).union(sold)
     order = Window.partitionBy(*day).orderBy("bucket")
     begins = F.when(F.coalesce(F.col("bucket") - F.lag("bucket").over(order) > 1, F.lit(True)), F.col("bucket"))
     chains = rows.select(*day, "bucket").distinct().withColumn("begins", begins).withColumn("chain", F.max("begins").over(order))
@@ -264,7 +271,7 @@ def match_one_to_one(paid: DataFrame, unpaid: DataFrame, work_dir: str, max_gap_
             if equal:
                 pairs = _equal_amounts(free, unsold).select("psp_transaction_id", "transaction_id", F.lit(0.0).alias("amount_difference"))
             else:
-                pairs = _near_amounts(free, unsold, tolerance)
+                pairs = _near_amounts(free, unsold, tolerance, f"{work_dir}/near-{gap}")
             pairs = replace_table(pairs.withColumn("day_gap", F.lit(gap)), f"{work_dir}/{'equal' if equal else 'near'}-{gap}")
             found = found.unionByName(pairs)
     return found.select("psp_transaction_id", "transaction_id", "day_gap", "amount_difference")
