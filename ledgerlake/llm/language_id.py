@@ -6,7 +6,6 @@ languages in a family. They see how often hashed sequences of three letters or g
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import combinations
 from typing import NamedTuple
@@ -29,7 +28,6 @@ STEPS, PENALTY = 4_000, 1e-4
 BLOCK_CHARS = 1 << 20
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 # Every ASCII byte that is no letter becomes a blank.
 _LETTERS_ONLY = np.array([b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256)], dtype=np.uint32)
 
@@ -82,7 +80,7 @@ class Model(NamedTuple):
         return best, votes[best][2]
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.families or not _LETTER.search(text):
+        if not text or not self.families or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         margins = self.weights @ frequencies(text)
         name, first = self.vote("", sorted(self.families), margins)

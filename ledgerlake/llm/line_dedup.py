@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from ledgerlake.llm import words
 from ledgerlake.llm.tables import may_be_in, stored
 
-# Shorter lines are repeats only if they are equal: one character is much of them.
+# In shorter lines only a punctuation mark or blank may differ: another letter makes another word.
 NEAR_CHARS = 20
+NO_LETTER = r"[^\p{L}\p{N}]"
 
 
 def _half_keys(line: Column) -> Column:
@@ -57,14 +58,16 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _near_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """For lines (id) within one edit of an earlier one: ``near``, the place of the earliest such line."""
-    halves = firsts.where("halves is not null").select("id", "place", F.explode("halves").alias("half"))
+    halves = firsts.select("id", "place", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("id.a").alias("a"), F.max("id.a").alias("b")).where("a < b").select("half")
     shared = stored(shared, "shared_halves")
     chosen = halves.where(may_be_in("half", shared)).join(shared, "half").select("id", "place").distinct()
     chosen = stored(chosen, "half_alike")
     texts = _lines(docs.where(may_be_in("doc_id", chosen.select("place.doc_id")))).join(chosen.select("id", "place", "place.*"), ["doc_id", "line_no"]).select("id", "place", "line").distinct()
     texts = stored(texts, "similar_lines")
-    keyed = texts.select("id", "place", F.posexplode(_variant_keys("line")).alias("at", "key"))
+    keyed = texts.select("id", "place", "line", F.posexplode(_variant_keys("line")).alias("at", "key"))
+    same_words = (F.char_length("line") >= NEAR_CHARS) | F.substring("line", F.col("at"), F.lit(1)).rlike(NO_LETTER)
+    keyed = keyed.where((F.col("at") == 0) | same_words).drop("line")
     # One character replaced: all lines that are equal without their character number ``at``.
     replaced = keyed.where("at > 0").groupBy("at", "key").agg(F.min("place").alias("first"), F.max("place").alias("last"))
     replaced = stored(replaced.where("first < last").drop("last"), "replaced")
@@ -76,20 +79,22 @@ def _near_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     pairs = pairs.where("first < place").distinct()
     told = texts.select(F.col("place").alias("first"), F.col("line").alias("first_line"))
     near = pairs.join(texts.select("id", "line"), "id").join(told, "first").where(F.levenshtein("line", "first_line", 1).between(0, 1))
+    long = F.least(F.char_length("line"), F.char_length("first_line")) >= NEAR_CHARS
+    near = near.where(long | (F.regexp_replace("line", NO_LETTER, "") == F.regexp_replace("first_line", NO_LETTER, "")))
     return near.groupBy("id").agg(F.min("first").alias("near"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines of ``docs`` (doc_id long, text) to drop: doc_id, line_no, keep_doc_id, keep_line_no.
 
-    A line is dropped if an earlier one is equal or, from ``NEAR_CHARS`` characters on, differs in one
-    character at most. Earlier is a smaller doc_id, then a smaller line_no (from 0). ``keep_`` names
+    A line is dropped if an earlier one is equal or differs in one character; if either has less than ``NEAR_CHARS``
+    characters, in one that is no letter or digit. Earlier is a smaller doc_id, then a smaller line_no (from 0). ``keep_`` names
     the earliest such line. Blank lines stay, as do all lines of rows without a doc_id. Rows with the same doc_id and
     text count once.
     """
     lines = _lines(docs)
     identity = F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")).alias("id")
-    halves = F.when(F.char_length("line") >= NEAR_CHARS, _half_keys(F.col("line"))).alias("halves")
+    halves = _half_keys(F.col("line")).alias("halves")
     places = lines.select(identity, F.struct("doc_id", "line_no").alias("place"), halves)
     firsts = stored(places.groupBy("id").agg(F.min("place").alias("place"), F.max("place").alias("last"), F.min("halves").alias("halves")), "distinct_lines")
     near = _near_lines(docs, firsts)

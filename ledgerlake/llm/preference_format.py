@@ -34,12 +34,12 @@ def preference_pairs(turns: DataFrame) -> DataFrame:
     ``turns`` has pair_id, is_chosen, turn, role and text. The turns with which both conversations begin, equal in
     role and text, become the prompt; the rest of each is its completion. Only the characters in
     the spans, the assistant's words, count for the loss. Turns are ordered by number, then role and
-    text. A null role or text counts as empty. If one side is missing or equal to the start of the
+    text, and a repeated row is one turn. A null role or text counts as empty. If one side is missing or equal to the start of the
     other, its completion is empty. Rows without a pair_id or a side are left out. A conversation is
     one record of the result and has to fit in a task.
     """
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    sides = {name: F.array_sort(F.collect_list(F.when(F.col("is_chosen") == flag, turn))) for name, flag in (("chosen", True), ("rejected", False))}
+    sides = {name: F.array_sort(F.collect_set(F.when(F.col("is_chosen") == flag, turn))) for name, flag in (("chosen", True), ("rejected", False))}
     pairs = turns.where("pair_id is not null and is_chosen is not null").groupBy("pair_id").agg(*[c.alias(n) for n, c in sides.items()])
     shorter = F.least(F.size("chosen"), F.size("rejected"))
     places = F.when(shorter > 0, F.sequence(F.lit(0), shorter - 1)).otherwise(F.array().cast("array<int>"))

@@ -49,11 +49,13 @@ def _url_words(urls: DataFrame) -> DataFrame:
 
 
 def _rule_table(urls: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
-    """word, words, rule, verdict, pattern: one row for each word of each rule."""
+    """word, place, rule, verdict, pattern: one row for each word of each rule; ``place`` is the rule's in the list."""
     missing = [rule for _, rule in rules if not _words(rule)]
     if missing:
         raise ValueError(f"rules without a whole word: {missing}")
-    rows = [F.struct(*[F.lit(x).alias(n) for n, x in zip(("word", "rule", "verdict", "pattern"), (w, rule, verdict, _pattern(rule)))]) for verdict, rule in rules for w in _words(rule)]
+    names = ("word", "place", "rule", "verdict", "pattern")
+    values = [(w, place, rule, verdict, _pattern(rule)) for place, (verdict, rule) in enumerate(rules) for w in _words(rule)]
+    rows = [F.struct(*[F.lit(x).alias(n) for n, x in zip(names, row)]) for row in values]
     return urls.sparkSession.range(1).select(F.inline(F.array(*rows)))
 
 
@@ -71,9 +73,9 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], otherwise: str =
     table = _rule_table(urls, rules)
     counts = _url_words(urls).join(table.select("word").distinct(), "word").groupBy("word").agg(F.count("*").alias("urls"))
     rarity = F.struct(F.coalesce("urls", F.lit(0)), "word")
-    filed = table.join(counts, "word", "left").groupBy("rule", "verdict", "pattern").agg(F.min_by("word", rarity).alias("word"))
+    filed = table.join(counts, "word", "left").groupBy("place", "rule", "verdict", "pattern").agg(F.min_by("word", rarity).alias("word"))
     fitting = _url_words(urls).join(filed, "word").where(F.expr("address rlike pattern"))
-    order = F.struct(F.char_length("rule"), "rule", "verdict")
+    order = F.struct(F.char_length("rule"), -F.col("place"), "rule", "verdict")
     decided = fitting.groupBy("address").agg(F.max(order).alias("_rule"))
     found = named.drop("rule", "verdict").withColumn("_address", F.concat("host", "path")).join(decided, F.col("_address") == F.col("address"), "left")
     columns = {"rule": F.col("_rule.rule"), "verdict": F.coalesce("_rule.verdict", F.lit(otherwise))}

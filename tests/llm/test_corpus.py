@@ -149,8 +149,8 @@ def test_lines(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(None, base[0])], "doc_id long, text string")
 
     def near(a, b):
-        if a == b or min(len(a), len(b)) < line_dedup.NEAR_CHARS:
-            return a == b
+        if min(len(a), len(b)) < line_dedup.NEAR_CHARS and [c for c in a if c.isalnum()] != [c for c in b if c.isalnum()]:
+            return False
         k = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
         return a[k + 1 :] == b[k + 1 :] or a[k + 1 :] == b[k:] or a[k:] == b[k + 1 :]
 
@@ -303,9 +303,21 @@ def test_url_rules(spark):
     assert sorted(got, key=str) == sorted([(u, *w) for u, w in want.items()] * 2, key=str)
 
 
+def test_the_first_of_equally_long_url_rules_decides(spark):
+    pages = spark.createDataFrame([("http://a.com/bb/cc",)], "url string")
+    for rules in ([("block", "a.com/bb"), ("allow", "*.com/bb")], [("allow", "*.com/bb"), ("block", "a.com/bb")]):
+        assert url_rules.judge_urls(pages, rules).first().verdict == rules[0][0]
+
+
+def test_numbers_are_no_letters(spark, docs):
+    model = language_id.train(docs.selectExpr("doc_id", "text", "'en' lang"))
+    assert model.predict("½ ² 12 _")[0] == "und" and model.predict("é")[0] == "en"
+
+
 def test_preference_pairs(spark):
     chosen = [(1, True, 0, "user", "hi"), (1, True, 1, "assistant", "good"), (2, True, 0, "user", None)]
     rejected = [(1, False, 0, "user", "hi"), (1, False, 1, "assistant", "bad"), (1, False, 2, None, "so"), (None, False, 0, "user", "lost")]
+    rejected.append(rejected[1])  # a repeated row is one turn
     turns = spark.createDataFrame(chosen + rejected, "pair_id long, is_chosen boolean, turn long, role string, text string")
     found = {r.pair_id: r for r in preference_format.preference_pairs(turns).collect()}
     assert found[1].prompt == "<|im_start|>user\nhi<|im_end|>\n" and found[1].shared_turns == 1
