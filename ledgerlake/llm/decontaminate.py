@@ -20,7 +20,7 @@ from ledgerlake.llm import words
 from ledgerlake.llm.fm_index import FMIndex
 
 WINDOW_WORDS = 13
-SHARD_BYTES = 1 << 23
+SHARD_BYTES = 1 << 19
 # Characters of benchmark text that are searched in one pass over the documents.
 PASS_CHARS = 1 << 25
 
