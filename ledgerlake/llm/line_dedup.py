@@ -41,11 +41,17 @@ def variants(line: str) -> np.ndarray:
 
 
 def _variant_keys(line: str) -> Column:
+    """The hashes of ``variants``; null where a letter or digit is missing from a short line."""
+
     @F.arrow_udf("array<long>")
     def keys(lines: pa.Array) -> pa.Array:
-        found = [variants(line.as_py()) for line in lines]
-        values = np.concatenate(found).view(np.int64)
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]).astype(np.int32), pa.array(values))
+        texts = lines.to_pylist()
+        found = [variants(text) for text in texts]
+        unused = [c.isalnum() for text in texts for c in " " + text] if texts and min(map(len, texts)) < NEAR_CHARS else None
+        if unused:
+            unused = np.array(unused) & np.repeat([len(text) < NEAR_CHARS for text in texts], list(map(len, found)))
+        values = pa.array(np.concatenate(found).view(np.int64), mask=unused)
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]).astype(np.int32), values)
 
     return keys(line)
 
@@ -65,9 +71,7 @@ def _near_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     chosen = stored(chosen, "half_alike")
     texts = _lines(docs.where(may_be_in("doc_id", chosen.select("place.doc_id")))).join(chosen.select("id", "place", "place.*"), ["doc_id", "line_no"]).select("id", "place", "line").distinct()
     texts = stored(texts, "similar_lines")
-    keyed = texts.select("id", "place", "line", F.posexplode(_variant_keys("line")).alias("at", "key"))
-    same_words = (F.char_length("line") >= NEAR_CHARS) | F.substring("line", F.col("at"), F.lit(1)).rlike(NO_LETTER)
-    keyed = keyed.where((F.col("at") == 0) | same_words).drop("line")
+    keyed = texts.select("id", "place", F.posexplode(_variant_keys("line")).alias("at", "key")).where("key is not null")
     # One character replaced: all lines that are equal without their character number ``at``.
     replaced = keyed.where("at > 0").groupBy("at", "key").agg(F.min("place").alias("first"), F.max("place").alias("last"))
     replaced = stored(replaced.where("first < last").drop("last"), "replaced")
