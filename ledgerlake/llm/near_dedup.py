@@ -8,8 +8,8 @@ positions to leave out, and all pairs under that distance share a key. A pair at
 a probability of about 0.00002.
 
 Texts that share keys, directly or through others, form small candidate groups. Within a group the
-full shingle sets are compared in blocks of bounded size, and only links that join two parts are
-put out, never all pairs. Documents with equal sets are one candidate from the start.
+full shingle sets are compared in blocks of bounded size, first with a few texts of the group, then only where
+nothing connects them yet. Only links that join two parts are put out, never all pairs. Documents with equal sets are one candidate from the start.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ CHUNKS, CHUNK_POSITIONS, CHUNK_ERRORS = 10, 6, 1
 POSITIONS = CHUNKS * CHUNK_POSITIONS
 # Most shingles that one side of a comparison holds, unless a single document has more.
 BLOCK_SHINGLES = 1_000_000
+# Texts of a large group that are compared with all others of it.
+HUBS = 8
 
 _FACTORS = words.mixed(np.arange(1, POSITIONS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -96,10 +98,11 @@ def sharing_groups(keyed: DataFrame) -> DataFrame:
     return connected_components(edges.select("first", "node"))
 
 
-def links_within(ids: list[int], sets: list[np.ndarray], sides: list[bool] | None, percent: int) -> list[tuple[int, int]]:
+def links_within(ids: list[int], sets: list[np.ndarray], sides: list[bool] | None, percent: int, parts: list[int] | None = None) -> list[tuple[int, int]]:
     """Pairs of ids whose sets have at least ``percent`` % in common, enough of them to connect all that do.
 
-    With ``sides`` only pairs from different sides are compared.
+    Sets that are connected already are not compared, so among similar sets the work grows with their number. ``parts`` names
+    what is connected from the start. With ``sides`` only pairs from different sides are compared.
     """
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
     sizes = np.array([len(sets[i]) for i in order])
@@ -107,46 +110,74 @@ def links_within(ids: list[int], sets: list[np.ndarray], sides: list[bool] | Non
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     marked = np.zeros(codes.max() + 1, dtype=np.int32)
     side = None if sides is None else np.array([sides[i] for i in order])
-    part, links = np.arange(len(order)), []
+    part, links = np.arange(len(order)) if parts is None else np.array([parts[i] for i in order]), []
     for a in range(len(order) - 1):
         stop = int(np.searchsorted(sizes, sizes[a] * 100 // percent, side="right"))  # larger sets can't be similar enough
-        if stop <= a + 1:
+        apart = part[a + 1 : stop] != part[a]
+        if side is not None:
+            apart &= side[a + 1 : stop] != side[a]
+        others = np.flatnonzero(apart) + a + 1
+        if not len(others):
             continue
+        lengths = sizes[others]
+        begins = np.cumsum(lengths) - lengths
         own = codes[bounds[a] : bounds[a + 1]]
         marked[own] = 1
-        common = np.add.reduceat(marked[codes[bounds[a + 1] : bounds[stop]]], bounds[a + 1 : stop] - bounds[a + 1])
+        common = np.add.reduceat(marked[codes[np.arange(lengths.sum()) + np.repeat(bounds[others] - begins, lengths)]], begins)
         marked[own] = 0
-        similar = 100 * common >= percent * (sizes[a] + sizes[a + 1 : stop] - common)
-        if side is not None:
-            similar &= side[a + 1 : stop] != side[a]
-        for b in np.flatnonzero(similar) + a + 1:
-            if part[a] != part[b]:
-                links.append((ids[order[a]], ids[order[b]]))
-                part[part == part[b]] = part[a]
+        similar = others[100 * common >= percent * (sizes[a] + lengths - common)]
+        met, first = np.unique(part[similar], return_index=True)
+        links += [(ids[order[a]], ids[order[b]]) for b in similar[first]]
+        part[np.isin(part, met)] = part[a]
     return links
 
 
-def confirmed_links(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) between texts of one candidate group that share enough of their shingles.
-
-    ``members`` has component, node and n_shingles, ``texts`` node and text. A large group is divided into
-    blocks, and every two blocks are compared by one task.
-    """
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
-    placed = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    # Block i goes to the pairs (0, i) ... (i, i) ... (i, last), so every two blocks meet once.
-    placed = placed.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    pairs = placed.join(texts, "node").select(
-        "component", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"), "block", "node", "text"
-    )
+def _compared(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b, several) between the texts of each task of ``pairs`` (task, node, part, side, several)."""
 
     def compare(group: pa.Table) -> pa.Table:
-        block, i, j = (group[c].to_numpy() for c in ("block", "i", "j"))
         sets = list(shingle_sets(group["text"].combine_chunks(), size))
-        links = links_within(group["node"].to_pylist(), sets, None if i[0] == j[0] else list(block == i[0]), percent)
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+        sides, parts = (group[c].to_pylist() if group[c].null_count == 0 else None for c in ("side", "part"))
+        links = links_within(group["node"].to_pylist(), sets, sides, percent, parts)
+        a, b = (pa.array([link[end] for link in links], pa.int64()) for end in (0, 1))
+        return pa.table({"a": a, "b": b, "several": pa.array([group["several"][0].as_py()] * len(links), pa.bool_())})
 
-    return pairs.groupBy("component", "i", "j").applyInArrow(compare, "a long, b long")
+    return pairs.join(texts, "node").groupBy("task").applyInArrow(compare, "a long, b long, several boolean")
+
+
+def confirmed_links(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all texts of one candidate group that share enough of their shingles.
+
+    ``members`` has component, node and n_shingles, ``texts`` node and text. A large group is divided into blocks, each
+    compared by one task together with the same few texts of the group, its hubs. Copies are nearly always connected through
+    these. Only texts outside the group's largest connected part are then compared with the other blocks.
+    """
+    number = F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)
+    blocks = members.groupBy("component").agg(number.alias("blocks"))
+    placed = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    several, unknown = (F.col("blocks") > 1).alias("several"), [F.lit(None).cast("long").alias("part"), F.lit(None).cast("boolean").alias("side")]
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    hubs = placed.where(several).groupBy("component", "blocks", F.pmod(F.xxhash64("node", F.lit(1)), F.lit(HUBS))).agg(F.min("node").alias("node"))
+    hubs = hubs.withColumn("block", every_block).where(F.col("block") != F.pmod(F.xxhash64("node"), "blocks"))
+    columns = ["component", "blocks", "block", "node"]
+    task = F.struct("component", "block").alias("task")
+    first = placed.select(columns).union(hubs.select(columns)).select(task, "node", *unknown, several)
+    links = stored(_compared(first, texts, size, percent), "links")
+
+    large = stored(placed.where(several), "large_groups")
+    if large.isEmpty():
+        return links.select("a", "b")
+    known = connected_components(links.where("several").select("a", "b")).withColumnRenamed("component", "part")
+    parted = stored(large.join(known, "node", "left").withColumn("part", F.coalesce("part", "node")), "connected_parts")
+    sizes = parted.groupBy("component", "part").agg(F.sum("n_shingles").alias("n"))
+    largest = sizes.groupBy("component").agg(F.max_by("part", F.struct("n", "part")).alias("largest"))
+    rest = stored(parted.join(largest, "component").where("part <> largest").drop("largest"), "unconnected")
+    rests = rest.groupBy("component").agg(number.alias("rests"))
+    one = rest.join(rests, "component").withColumns({"rest": F.pmod(F.xxhash64("node"), "rests"), "block": every_block})
+    other = parted.join(rests, "component").withColumn("rest", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rests") - 1)))
+    task = F.struct("component", "rest", "block").alias("task")
+    both = [df.select(task, "node", "part", F.lit(side).alias("side"), several) for df, side in ((one, True), (other, False))]
+    return links.union(_compared(both[0].union(both[1]), texts, size, percent)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

@@ -128,6 +128,45 @@ def test_links_connect_all_similar_sets():
         assert parts(links) == parts(pairs)
 
 
+@pytest.mark.parametrize("copies", [40, 160])
+def test_large_groups_are_linked_across_blocks(spark, monkeypatch, copies):
+    """Chains of texts that drift apart, in one group: neighbours are similar, the ends are not."""
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 600)
+    rng = random.Random(copies)
+    own, texts = sentence(rng, 100).split(), []
+    for i in range(copies):
+        if i % 4 == 0:
+            own[rng.randrange(100)] = f"new{i}"
+        texts.append(" ".join([*own[:50], f"own{i}", *own[50:]]))
+    texts.append(sentence(rng, 100))
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)} for t in texts]
+    want = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if want[i] != want[j] and 100 * len(a & sets[j]) >= 80 * len(a | sets[j]):
+                low, high = sorted((want[i], want[j]))
+                want = [low if x == high else x for x in want]
+    order = list(range(len(texts)))
+    rng.shuffle(order)
+    members = spark.createDataFrame([(0, i, len(sets[i])) for i in order], "component long, node long, n_shingles long")
+    found = near_dedup.confirmed_links(members, spark.createDataFrame(list(enumerate(texts)), "node long, text string"), 5, 80)
+    got = dict(rows(connected_components(found), "node", "component"))
+    assert [got.get(i, i) for i in range(len(texts))] == want
+
+
+def test_work_on_similar_sets_grows_with_their_number(monkeypatch):
+    """Once sets are connected, their members are not looked at again."""
+    looked_at = []
+    plain = np.repeat
+    monkeypatch.setattr(near_dedup.np, "repeat", lambda x, n: looked_at.append(int(np.sum(n))) or plain(x, n))
+    base = np.arange(50, dtype=np.uint64)
+    for count in (100, 1000):
+        looked_at.clear()
+        sets = [np.append(base, np.uint64(100 + i)) for i in range(count)]
+        assert len(near_dedup.links_within(list(range(count)), sets, None, 80)) == count - 1
+        assert sum(looked_at) <= 51 * count
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(30)] + [(50, 60), (60, 50), (70, 70), (None, 3)] + [(100, i) for i in range(101, 120)]
     got = dict(rows(connected_components(spark.createDataFrame(edges, "a long, b long")), "node", "component"))
