@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm import words
 from ledgerlake.llm.fm_index import FMIndex
+from ledgerlake.llm.tables import stored
 
 WINDOW_WORDS = 13
 SHARD_BYTES = 1 << 19
-# Characters of benchmark text that are searched in one pass over the documents.
-PASS_CHARS = 1 << 25
+# Characters of benchmark text that are searched in one pass over the documents, and held at a time.
+PASS_CHARS = 1 << 22
 
 FOUND = "n_words long, n_hit long, items array<long>, spans array<struct<first: long, last: long>>"
 
@@ -119,9 +120,9 @@ def quoted_items(text: str, wanted: Phrases) -> Column:
     return quoted(text)
 
 
-def _merged(passes: list[str]) -> Column:
-    """The findings of several passes as one: items and spans together, overlapping spans joined."""
-    spans = F.array_sort(F.flatten(F.array(*[F.col(p)["spans"] for p in passes])))
+def _merged(before: Column, now: Column) -> Column:
+    """The findings of two passes as one: items and spans together, overlapping spans joined."""
+    spans = F.array_sort(F.concat(before["spans"], now["spans"]))
     span = "struct<first: long, last: long>"
 
     def add(sofar: Column, new: Column) -> Column:
@@ -134,8 +135,8 @@ def _merged(passes: list[str]) -> Column:
 
     spans = F.aggregate(spans, F.array().cast(f"array<{span}>"), add)
     hits = F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
-    items = F.array_sort(F.array_distinct(F.flatten(F.array(*[F.col(p)["items"] for p in passes]))))
-    return F.struct(F.col(passes[0])["n_words"].alias("n_words"), hits.alias("n_hit"), items.alias("items"), spans.alias("spans"))
+    items = F.array_sort(F.array_union(before["items"], now["items"]))
+    return F.struct(now["n_words"].alias("n_words"), hits.alias("n_hit"), items.alias("items"), spans.alias("spans"))
 
 
 def with_quoted_items(docs: DataFrame, benchmark: DataFrame, name: str = "quoted", window: int = WINDOW_WORDS, pass_chars: int = PASS_CHARS) -> DataFrame:
@@ -144,17 +145,21 @@ def with_quoted_items(docs: DataFrame, benchmark: DataFrame, name: str = "quoted
     ``benchmark`` has item_id and text. Words are runs of ASCII letters and digits and of other non-ASCII
     characters, A-Z lower-cased. A document word is hit if it is inside an occurrence of any
     window. Items without an id or without words are ignored. The benchmark may have any size: it is
-    searched in parts of about ``pass_chars`` characters, one pass over the documents for each.
+    searched in parts of about ``pass_chars`` characters, one pass over the documents for each. Findings are stored
+    after each pass, so that no plan and no task holds more than one part. A column ``name`` of ``docs`` is replaced.
     """
     items = benchmark.where("text is not null and item_id is not null").select("item_id", "text")
     parts = int((items.agg(F.sum(F.char_length("text"))).first()[0] or 0) // pass_chars) + 1
-    passes = [f"{name}_{part}" for part in range(parts)]
-    found = docs
-    for part, column in enumerate(passes):
+
+    def quoted_part(part: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()  # about ``pass_chars``
-        found = found.withColumn(column, quoted_items("text", phrases([tuple(r) for r in own], window)))
-    merged = F.col(passes[0]) if parts == 1 else _merged(passes)
-    return found.withColumn(name, merged).drop(*passes)
+        return quoted_items("text", phrases([tuple(r) for r in own], window))
+
+    found = docs.withColumn(name, quoted_part(0))
+    for part in range(1, parts):
+        both = F.struct(F.col(name).alias("before"), quoted_part(part).alias("now"))
+        found = stored(found, "quoted").withColumn(name, both).withColumn(name, _merged(F.col(name)["before"], F.col(name)["now"]))
+    return found
 
 
 def is_contaminated(quoted: Column) -> Column:

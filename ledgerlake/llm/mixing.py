@@ -18,8 +18,8 @@ from ledgerlake.llm.tables import stored
 
 NEWTON_STEPS = 60
 TOLERANCE = 1e-9
-# Documents of one group and size are dealt with in so many parts.
-PARTS = 8
+# Documents of one source and size are ranked in parts of about so many.
+PART_DOCS = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -65,18 +65,18 @@ def balanced_rates(cells: DataFrame, targets: dict[str, str]) -> DataFrame:
 
 
 def _extra_copies(most: int):
-    """Turns one group's counts by size into whole copies for all, and one more for some, of each size."""
+    """Turns one source's counts by size into whole copies for all, and one more for some, of each size."""
 
     def rounded(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("_size", "descending"), ("_part", "ascending")])
+        table = table.sort_by([("_size", "descending")])
         rate = min(table["rate"][0].as_py(), float(most))
         whole = min(int(rate + 1e-9), most)
         wanted, extra = 0.0, []
         for size, docs in zip(table["_size"].to_pylist(), table["_docs"].to_pylist()):
             wanted += max(rate - whole, 0.0) * size * docs
-            extra.append(min(max(round(wanted / size), 0), docs) if size and whole < most else 0)
+            extra.append(min(max(round(wanted / size), 0), docs) if whole < most else 0)
             wanted -= extra[-1] * size
-        return table.drop_columns(["rate", "_docs"]).append_column("_whole", pa.array([whole] * len(table), pa.int64())).append_column("_extra", pa.array(extra, pa.int64()))
+        return table.drop_columns(["rate"]).append_column("_whole", pa.array([whole] * len(table), pa.int64())).append_column("_extra", pa.array(extra, pa.int64()))
 
     return rounded
 
@@ -85,18 +85,32 @@ def with_copies(docs: DataFrame, rates: DataFrame, size: Column, name: str = "co
     """``docs`` (doc_id, source, ...) with the number of copies of each row, 0 to ``most``.
 
     ``rates`` has source and rate. Which documents of equal source and size get one copy more depends on a hash of their
-    doc_id alone, so that reruns agree. Documents without words are left out of the mix.
+    doc_id alone, so that reruns agree; rows with the same doc_id, source and size get the same. Documents without words are left out
+    of the mix. Only ids are ranked: each source and size gets the hashes up to which documents have one copy more, and
+    the rows of ``docs`` are compared with those.
     """
-    part = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(PARTS))
-    cell = ["_source", "_size", "_part"]
-    sized = docs.withColumns({"_source": F.struct("source"), "_size": size, "_part": part})
-    counts = sized.groupBy(cell).agg(F.count("*").alias("_docs")).where("_size > 0")
-    rated = counts.join(rates.select(F.struct("source").alias("_source"), "rate"), "_source")
-    schema = "_source struct<source: string>, _size long, _part long, _whole long, _extra long"
+    cell, order = ["_source", "_size"], F.xxhash64("doc_id")
+    keys = {"_source": F.struct("source"), "_size": size}
+    ids = stored(docs.select(*[c.alias(k) for k, c in keys.items()], order.alias("_order")).where("_size > 0"), "sized_ids")
+    rated = ids.groupBy(cell).agg(F.count("*").alias("_docs")).join(rates.select(F.struct("source").alias("_source"), "rate"), "_source")
+    schema = "_source struct<source: string>, _size long, _docs long, _whole long, _extra long"
     copies = stored(rated.groupBy("_source").applyInArrow(_extra_copies(most), schema), "copies")
-    rank = F.row_number().over(Window.partitionBy(cell).orderBy(F.xxhash64("doc_id"), "doc_id"))
-    found = sized.withColumn("_rank", rank).join(copies, cell, "left")
-    number = F.coalesce(F.col("_whole") + (F.col("_rank") <= F.col("_extra")).cast("long"), F.lit(0))
+    copies = copies.withColumn("_parts", F.ceil(F.col("_docs") / PART_DOCS))
+
+    # Each part takes its share of the extra copies; the shares add up to all of them.
+    some = copies.where("_extra between 1 and _docs - 1").drop("_whole")
+    part = F.pmod(F.xxhash64("_order"), "_parts")
+    placed = ids.join(some, cell).withColumn("_part", part)
+    share = F.floor((F.col("_part") + 1) * F.col("_extra") / F.col("_parts")) - F.floor(F.col("_part") * F.col("_extra") / F.col("_parts"))
+    rank = F.row_number().over(Window.partitionBy(*cell, "_part").orderBy("_order"))
+    last = placed.withColumn("_rank", rank).where(F.col("_rank") <= share).groupBy(*cell, "_part").agg(F.max("_order").alias("_last"))
+    last = last.groupBy(cell).agg(F.map_from_entries(F.collect_list(F.struct("_part", "_last"))).alias("_last"))
+    copies = stored(copies.join(last, cell, "left").drop("_docs"), "copies_by_size")
+
+    found = docs.withColumns(keys).join(copies, cell, "left")
+    among = F.coalesce(order <= F.try_element_at("_last", F.pmod(F.xxhash64(order), "_parts")), F.lit(False))
+    extra = F.when(F.col("_last").isNull(), F.col("_extra") > 0).otherwise(among)
+    number = F.coalesce(F.col("_whole") + extra.cast("long"), F.lit(0))
     return found.select(*[F.col(c) for c in docs.columns if c != name], number.alias(name))
 
 

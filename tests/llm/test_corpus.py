@@ -280,7 +280,8 @@ def test_quoted_items(spark, docs):
         want.append((doc_id, len(own), len(hit), sorted(found)))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     for options in ({}, {"pass_chars": 300}):
-        got = decontaminate.with_quoted_items(docs, benchmark, **options)
+        got = decontaminate.with_quoted_items(docs.withColumn("quoted_0", docs.doc_id), benchmark, **options)
+        assert got.where("quoted_0 <=> doc_id").count() == len(want)
         assert sorted(rows(got, "doc_id", "quoted.n_words", "quoted.n_hit", "quoted.items"), key=str) == sorted(want, key=str)
 
 
@@ -296,6 +297,18 @@ def test_mix_meets_targets(spark, docs):
     assert all(t <= 2 * w + 1e-6 and abs(taken[s] - t) <= 0.03 * t + 2 for s, (w, t) in targets.items())
 
 
+def test_many_documents_of_one_size_are_ranked_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "PART_DOCS", 100)
+    docs = spark.range(3000).selectExpr("id doc_id", "if(id % 3 = 0, null, 'a') source", "if(id < 2990, 7L, id - 2985) size", "'kept' _note")
+    rates = spark.createDataFrame([("a", 1.3), (None, 0.25)], "source string, rate double")
+    found = mixing.with_copies(docs, rates, docs["size"])
+    assert found.columns == ["doc_id", "source", "size", "_note", "copies"]
+    taken = {s: n for s, n in rows(found.groupBy("source").agg({"copies": "sum"}), "source", "sum(copies)")}
+    assert taken["a"] == pytest.approx(2600, abs=20) and taken[None] == pytest.approx(250, abs=20)
+    assert {s: c for s, c in rows(found.groupBy("source").agg({"copies": "max"}), "source", "max(copies)")} == {"a": 2, None: 1}
+    assert sorted(rows(found, "doc_id", "copies")) == sorted(rows(mixing.with_copies(docs.repartition(5), rates, docs["size"]), "doc_id", "copies"))
+
+
 def test_rates_meet_targets_in_two_groupings(spark):
     cells = spark.createDataFrame([("a", "x", 10.0, 30.0, 20.0), ("a", "y", 20.0, 30.0, 25.0), ("b", "x", 15.0, 15.0, 20.0)], "g string, h string, words double, tg double, th double")
     found = rows(mixing.balanced_rates(cells, {"g": "tg", "h": "th"}), "g", "h", "words", "rate")
