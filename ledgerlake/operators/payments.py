@@ -8,9 +8,11 @@ import heapq
 from bisect import bisect_left, bisect_right
 from collections import defaultdict, deque
 from decimal import Decimal
+from functools import reduce
+from operator import and_
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import as_date_literal, month_start
@@ -143,13 +145,15 @@ def late_arrivals_report(increments: DataFrame, raw: DataFrame) -> DataFrame:
     cursors = per_batch.select(
         "batch_id", F.greatest(raw_max, F.max("_bmax").over(w)).alias("cursor")
     )
-    resent_keys = raw.select(*LEDGER_COLUMNS).distinct().withColumn("_resent", F.lit(True)).alias("r")
-    inc = increments.alias("i")
-    cond = None
-    for c in LEDGER_COLUMNS:
-        e = F.col(f"i.{c}").eqNullSafe(F.col(f"r.{c}"))
-        cond = e if cond is None else cond & e
-    flagged = inc.join(resent_keys, cond, "left").select("i.*", F.coalesce(F.col("r._resent"), F.lit(False)).alias("_resent"))
+
+    def same_row(left: str, right: str) -> Column:
+        return reduce(and_, [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in LEDGER_COLUMNS])
+
+    # Only ledger rows that some batch repeats are made distinct, not the whole ledger.
+    sent = increments.select(*LEDGER_COLUMNS).distinct()
+    repeated = raw.select(*LEDGER_COLUMNS).alias("l").join(sent.alias("s"), same_row("l", "s"), "left_semi").distinct()
+    resent_keys = repeated.withColumn("_resent", F.lit(True)).alias("r")
+    flagged = increments.alias("i").join(resent_keys, same_row("i", "r"), "left").select("i.*", F.coalesce(F.col("r._resent"), F.lit(False)).alias("_resent"))
     with_cursor = flagged.join(cursors, "batch_id")
     d, c = F.col("transaction_date"), F.col("cursor")
     return with_cursor.groupBy("batch_id").agg(
