@@ -154,6 +154,15 @@ def test_large_groups_are_linked_across_blocks(spark, monkeypatch, copies):
     assert [got.get(i, i) for i in range(len(texts))] == want
 
 
+def test_small_groups_share_a_task_but_no_links(spark):
+    """Four equal texts in two groups: each group is linked for itself, both by one call."""
+    text = "one two three four five six seven eight"
+    pairs = [(0, group, 2 * group + i, None, None, False) for i in range(2) for group in range(2)]
+    pairs = spark.createDataFrame(pairs, "task long, component long, node long, part long, side boolean, several boolean")
+    texts = spark.createDataFrame([(i, text) for i in range(4)], "node long, text string")
+    assert {tuple(sorted(link)) for link in rows(near_dedup._compared(pairs, texts, 5, 80), "a", "b")} == {(0, 1), (2, 3)}
+
+
 def test_work_on_similar_sets_grows_with_their_number(monkeypatch):
     """Once sets are connected, their members are not looked at again."""
     looked_at = []
