@@ -34,12 +34,14 @@ def read_buckets(spark: SparkSession, path: str, schema: T.StructType, wanted: l
     return (found if wanted is None else found.where(F.col(BUCKET).isin(wanted))).drop(BUCKET)
 
 
-def replace_buckets(rows: DataFrame, path: str, key: Column | str, buckets: int = BUCKETS, emptied: list[int] | None = None) -> None:
+def replace_buckets(rows: DataFrame, path: str, key: Column | str, buckets: int = BUCKETS, emptied: list[int] | None = None, together: bool = False) -> None:
     """Replace the folders that ``rows`` belong to, and empty those of ``emptied`` that have none.
 
-    Adaptive execution divides a folder with very many rows among tasks.
+    Adaptive execution divides a folder with very many rows among tasks. Rows that lie ``together`` by folder already
+    are written as they are read.
     """
-    placed = rows.withColumn(BUCKET, bucket_of(key, buckets)).hint("rebalance", BUCKET)
+    placed = rows.withColumn(BUCKET, bucket_of(key, buckets))
+    placed = placed if together else placed.hint("rebalance", BUCKET)
     placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
     for bucket in set(emptied or []) - set(touched(rows, key, buckets) if emptied else []):
         rows.sparkSession.createDataFrame([], rows.schema).write.mode("overwrite").parquet(f"{path}/{BUCKET}={bucket}")

@@ -1,8 +1,8 @@
 """The current sales ledger: later batches merged into earlier ones, one row for each sale.
 
-A sale may arrive again, unchanged or corrected. Its newest row counts as a whole. Every different row of a sale is kept
-once as a version, with the batch that sent it last, so that a batch can be merged without reading the
-earlier ones and merging it again changes nothing.
+A sale may arrive again, unchanged or corrected. Its newest row counts as a whole. The rows of every merge are kept, and
+only sales that a batch has rows of are merged again, from all their rows. The others are copied as they are, without a
+shuffle, and merging a batch again changes nothing.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.dates import month_start
 from ledgerlake.functions.money import BASE_CURRENCY, convert_currency, exact_total
 from ledgerlake.operators import buckets
+from ledgerlake.operators.id_map import may_be_in
 from ledgerlake.operators.settlement import SUCCESS, base_rates
 from ledgerlake.sources.schemas import CURRENT_SALES, LEDGER_COLUMNS, SALE_VERSIONS
 
@@ -54,15 +55,20 @@ def merge_batch(spark: SparkSession, table: str, batch: int, rows: DataFrame, fo
     The ledger lies in ``folders`` folders by a hash of the sale id, the same number in every merge.
     """
 
+    received, current = f"{table}/received", f"{table}/current"
+
     def compute() -> DataFrame:
-        known = buckets.read_buckets(spark, f"{table}/versions", SALE_VERSIONS)
-        if known is not None:
-            known = buckets.read_buckets(spark, f"{table}/versions", SALE_VERSIONS, buckets.touched(rows, KEY, folders))
-        return sale_versions(rows if known is None else known.unionByName(rows))
-
-    def publish(versions: DataFrame) -> None:
-        buckets.replace_buckets(versions, f"{table}/versions", KEY, folders)
-        buckets.replace_buckets(current_sales(versions), f"{table}/current", KEY, folders)
+        if read_current(spark, table) is None:
+            merged = current_sales(sale_versions(rows)).withColumn(buckets.BUCKET, buckets.bucket_of(KEY, folders))
+            return merged.hint("rebalance", buckets.BUCKET).drop(buckets.BUCKET)
+        wanted, again = buckets.touched(rows, KEY, folders), may_be_in(KEY, rows.select(KEY))
+        known = buckets.read_buckets(spark, received, SALE_VERSIONS, wanted).select(SALE_VERSIONS.names).where(again)
+        others = buckets.read_buckets(spark, current, CURRENT_SALES, wanted).where(~again)
+        return others.unionByName(current_sales(sale_versions(known.unionByName(rows))))
+
+    def publish(merged: DataFrame) -> None:
+        buckets.replace_buckets(rows, f"{received}/merged={batch}", KEY, folders)
+        buckets.replace_buckets(merged, current, KEY, folders, None, True)
 
     return buckets.run_update(spark, table, f"batch-{batch}", compute, publish)
 

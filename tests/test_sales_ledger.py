@@ -86,3 +86,13 @@ def test_every_sale_has_one_outcome(spark):
     root = data_dir("sf0.001")
     sales = sum(r.sales for r in jobs.month_end_close_job(spark, root).collect())
     assert sales == jobs.sales_ledger_merge_job(spark, root).count()
+
+
+def test_sales_without_new_rows_are_not_merged_again(spark, monkeypatch):
+    table, merged_again = fresh_dir(spark, "ledger_test"), []
+    ledger.merge_batch(spark, table, 0, spark.createDataFrame(BATCHES[0], TRANSACTION_INCREMENTS), folders=1)
+    plain = ledger.current_sales
+    monkeypatch.setattr(ledger, "current_sales", lambda versions: merged_again.extend(versions.collect()) or plain(versions))
+    ledger.merge_batch(spark, table, 1, spark.createDataFrame([sale("A", 1.0, 1)], TRANSACTION_INCREMENTS), folders=1)
+    assert {r.transaction_id for r in merged_again} == {"A"}
+    assert merged(spark, table) == {"A": (1.0, 1, 2), "B": (6.0, 0, 2), "C": (-1.0, 0, 2)}
