@@ -58,15 +58,16 @@ def load_seeds(spark: SparkSession, seed_root: str, raw_schema_root: str) -> dic
 
 def multiset_matches(loaded: DataFrame, original: DataFrame) -> DataFrame:
     """One row: loaded rows, and how many of them equal a row of ``original`` (NULL equal NULL),
-    multiplicities counted."""
+    multiplicities counted.
+
+    Both tables are grouped together, so each row is shuffled once.
+    """
     cols = original.columns
-    a = loaded.groupBy(*cols).agg(F.count(F.lit(1)).alias("_na")).alias("a")
-    b = original.groupBy(*cols).agg(F.count(F.lit(1)).alias("_nb")).alias("b")
-    cond = reduce(lambda x, y: x & y, [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in cols])
-    joined = a.join(b, cond, "left")
-    return joined.agg(
-        F.sum("a._na").cast("bigint").alias("rows"),
-        F.coalesce(F.sum(F.least(F.col("a._na"), F.coalesce(F.col("b._nb"), F.lit(0)))), F.lit(0)).cast("bigint").alias("matches"),
+    both = loaded.select(*cols, F.lit(1).alias("_a"), F.lit(0).alias("_b")).union(original.select(*cols, F.lit(0), F.lit(1)))
+    counts = both.groupBy(*cols).agg(F.sum("_a").alias("_na"), F.sum("_b").alias("_nb"))
+    return counts.agg(
+        F.coalesce(F.sum("_na"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.least("_na", "_nb")), F.lit(0)).cast("bigint").alias("matches"),
     )
 
 
