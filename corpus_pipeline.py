@@ -6,6 +6,9 @@ checkpoint folder and read back, so that a stage starts from stored rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,28 @@ from ledgerlake.llm import decontaminate, exact_dedup, mixing, near_dedup, quali
 from ledgerlake.llm.queries import MIX_SHARE, MOST_COPIES, SOURCE_WEIGHTS
 from ledgerlake.llm.tables import may_be_in, stored, without
 
+# Bytes of text that a task hands to Python at once, about. Spark's own limit of 64 MB is held several times over by each task.
+BATCH_BYTES, BATCH_SETTING = 1 << 22, "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """``stage`` with texts handed to Python in batches of about ``BATCH_BYTES``.
+
+    The result of a stage is computed later, so the session keeps this limit. A limit that it has already stays.
+    """
+
+    @wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(BATCH_SETTING, None) is None:
+            spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return bounded
+
 
+@in_small_batches
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier trained on the folder's labels takes for good text; unsure ones stay.
 
@@ -23,6 +47,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return docs.where(quality.quality_score("text", quality.train(docs, labels)) >= 0.5)
 
 
+@in_small_batches
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with the same text but for white space; all empty texts are one group.
 
@@ -37,12 +62,14 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return left.where(~twice).union(left.where(twice).dropDuplicates(["doc_id", "text"]))
 
 
+@in_small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates by five-word shingles; texts without words stay."""
     dropped = near_dedup.near_duplicates(docs).where("not kept").select("doc_id").distinct()
     return without(docs, "doc_id", stored(dropped, "near_copies"))
 
 
+@in_small_batches
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth is text of the folder's benchmark."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
@@ -50,6 +77,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return quoted.where(~decontaminate.is_contaminated(F.col("_quoted"))).select(docs.columns)
 
 
+@in_small_batches
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training mix: each document as often as the targets of its source ask for, up to twice.
 
@@ -72,6 +100,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "_"))
+    limit = spark.conf.get(BATCH_SETTING, None)
+    try:
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "_"))
+    finally:
+        if limit is None:
+            spark.conf.unset(BATCH_SETTING)
     return docs

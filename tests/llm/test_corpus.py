@@ -9,7 +9,9 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerlake.llm import (
@@ -82,6 +84,18 @@ def test_exact_copies_leave_other_texts_with_their_id(spark):
     assert sorted(left, key=str) == sorted([texts[0], *texts[2:]], key=str)
 
 
+def test_pipeline_hands_long_texts_to_python_in_small_batches(spark):
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts), pa.int64())
+
+    own = spark.newSession()
+    docs = own.range(0, 40, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.concat("id", F.lit(" ")), F.lit(100_000)).alias("text"))
+    corpus_pipeline.drop_exact_copies(own, docs, "")
+    sizes = [n for n, in docs.select(batch_bytes("text")).collect()]
+    assert len(sizes) == 40 and max(sizes) < 5_000_000
+
+
 def test_near_duplicates(docs):
     def shingles(text):
         own = (text or "").encode().lower().split()
