@@ -14,10 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm import decontaminate, exact_dedup, mixing, near_dedup, quality
 from ledgerlake.llm.queries import MIX_SHARE, MOST_COPIES, SOURCE_WEIGHTS
-from ledgerlake.llm.tables import may_be_in, stored, without
-
-# Bytes of text that a task hands to Python at once, about. Spark's own limit of 64 MB is held several times over by each task.
-BATCH_BYTES, BATCH_SETTING = 1 << 22, "spark.sql.execution.arrow.maxBytesPerBatch"
+from ledgerlake.llm.tables import BATCH_BYTES, BATCH_SETTING, may_be_in, stored, without
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 

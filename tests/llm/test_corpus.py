@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -273,6 +274,31 @@ def test_parts_do_not_depend_on_other_texts():
     assert passage_dedup._parts(texts) == [passage_dedup._parts([text])[0] for text in texts]
 
 
+def test_words_around_borders_take_little_memory():
+    rng = random.Random(9)
+    texts = [f"É{i} {sentence(rng, rng.randrange(300))}" for i in range(500)]
+    borders = [sorted(rng.sample(range(310), 10)) for _ in texts]
+    arrays = pa.array(texts), pa.array(borders, pa.list_(pa.int32()))
+    tracemalloc.start()
+    found = passage_dedup._neighbours(*arrays)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30e6  # one Python object for each word would take nearly 60 MB
+    for text, numbers, near in zip(texts[:40], borders, found[:40].to_pylist()):
+        own = [(m.start(), m.end()) for m in re.finditer(r"\S+", text)]
+        assert [n["border"] for n in near] == numbers
+        for at, n in zip(numbers, near):
+            assert [w["at"] for w in n["before"]] == [start for start, _ in own[max(at - 50, 0) : at][::-1]]
+            assert [w["at"] for w in n["after"]] == [end for _, end in own[at : at + 50]]
+
+
+def test_passages_are_searched_in_small_batches(spark, monkeypatch):
+    limits, stored = [], passage_dedup.stored
+    monkeypatch.setattr(passage_dedup, "stored", lambda *a: limits.append(spark.conf.get(tables.BATCH_SETTING, None)) or stored(*a))
+    passage_dedup.repeated_passages(spark.createDataFrame([(1, "a b")], "doc_id long, text string"))
+    assert set(limits) == {str(tables.BATCH_BYTES)} and spark.conf.get(tables.BATCH_SETTING, None) is None
+
+
 def test_index_finds_all_places():
     rng = np.random.default_rng(2)
     for _ in range(60):
