@@ -293,6 +293,7 @@ def test_words_around_borders_take_little_memory():
 
 
 def test_passages_are_searched_in_small_batches(spark, monkeypatch):
+    spark.conf.unset(tables.BATCH_SETTING)  # stages of the pipeline leave their limit in the session
     limits, stored = [], passage_dedup.stored
     monkeypatch.setattr(passage_dedup, "stored", lambda *a: limits.append(spark.conf.get(tables.BATCH_SETTING, None)) or stored(*a))
     passage_dedup.repeated_passages(spark.createDataFrame([(1, "a b")], "doc_id long, text string"))
