Merge sales into the ledger in place (sales_ledger_merge)

Symptom: Each merge wrote the whole touched part of the ledger to a second folder, read it again and wrote it to its place. It also computed the batch's rows four times.
Evidence: For 2.4 million sales and three later batches, 31.8 million rows were read at 2,639 CPU seconds a GB, with 471 MB shuffled.
Fix: The batch's rows are stored first and read from there, and the ledger's folders are replaced directly from the old ones. A stopped merge is finished from the stored rows of all batches instead of a second copy of the ledger.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1669 -> 1174 s, shuffle 4.75 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 7.51 -> 5.34 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 7603 -> 4737 s, shuffle 30.62 -> 31.91 GB, spill 7.39 -> 4.84 GB, read 46.38 -> 32.73 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 1007 -> 940 MB; with hot keys, at 1 GB of input CPU 1488 -> 1370 s, shuffle 4.69 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 7.28 -> 5.18 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -2,7 +2,7 @@
 
 A sale may arrive again, unchanged or corrected. Its newest row counts as a whole. The rows of every merge are kept, and
 only sales that a batch has rows of are merged again, from all their rows. The others are copied as they are, without a
-shuffle, and merging a batch again changes nothing.
+shuffle, and merging a batch again changes nothing. A stopped merge is finished from the kept rows.
 """
 
 from __future__ import annotations
@@ -54,23 +54,25 @@ def merge_batch(spark: SparkSession, table: str, batch: int, rows: DataFrame, fo
 
     The ledger lies in ``folders`` folders by a hash of the sale id, the same number in every merge.
     """
-
     received, current = f"{table}/received", f"{table}/current"
 
-    def compute() -> DataFrame:
-        if read_current(spark, table) is None:
-            merged = current_sales(sale_versions(rows)).withColumn(buckets.BUCKET, buckets.bucket_of(KEY, folders))
-            return merged.hint("rebalance", buckets.BUCKET).drop(buckets.BUCKET)
-        wanted, again = buckets.touched(rows, KEY, folders), may_be_in(KEY, rows.select(KEY))
-        known = buckets.read_buckets(spark, received, SALE_VERSIONS, wanted).select(SALE_VERSIONS.names).where(again)
+    def publish(stopped: bool) -> None:
+        own = f"{received}/merged={batch}"
+        buckets.replace_buckets(rows, own, KEY, folders)
+        new, merged_before = buckets.read_buckets(spark, own, SALE_VERSIONS), read_current(spark, table) is not None
+        wanted = buckets.touched(new, KEY, folders) if merged_before else None
+        known = buckets.read_buckets(spark, received, SALE_VERSIONS, wanted).select(SALE_VERSIONS.names)
+        if stopped or not merged_before:
+            buckets.replace_buckets(current_sales(sale_versions(known)), current, KEY, folders)
+            return
+        again = may_be_in(KEY, new.select(KEY))
         others = buckets.read_buckets(spark, current, CURRENT_SALES, wanted).where(~again)
-        return others.unionByName(current_sales(sale_versions(known.unionByName(rows))))
-
-    def publish(merged: DataFrame) -> None:
-        buckets.replace_buckets(rows, f"{received}/merged={batch}", KEY, folders)
+        changed = current_sales(sale_versions(known.where(again))).withColumn(buckets.BUCKET, buckets.bucket_of(KEY, folders))
+        merged = others.unionByName(changed.hint("rebalance", buckets.BUCKET).drop(buckets.BUCKET))
+        # Spark moves new files into a folder only after all rows are written, so the ledger can be read meanwhile.
         buckets.replace_buckets(merged, current, KEY, folders, None, True)
 
-    return buckets.run_update(spark, table, f"batch-{batch}", compute, publish)
+    return buckets.run_update(spark, table, f"batch-{batch}", publish)
 
 
 def month_end_close(sales: DataFrame, payments: DataFrame, rates: DataFrame, games: DataFrame) -> DataFrame:

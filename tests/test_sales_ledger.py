@@ -10,7 +10,7 @@ from conftest import data_dir
 from ledgerlake.operators import buckets, ledger
 from ledgerlake.plans import jobs
 from ledgerlake.plans.workspace import fresh_dir
-from ledgerlake.sources.schemas import TRANSACTION_INCREMENTS
+from ledgerlake.sources.schemas import CURRENT_SALES, TRANSACTION_INCREMENTS
 
 DAY, LOADED = dt.date(2025, 7, 1), dt.datetime(2025, 7, 5, 2)
 
@@ -71,6 +71,50 @@ def test_a_stopped_merge_is_finished(spark, monkeypatch):
     assert merged(spark, table) == MERGED
 
 
+def test_folders_lost_in_a_stopped_merge_come_back(spark, monkeypatch):
+    table, replace = fresh_dir(spark, "ledger_test"), buckets.replace_buckets
+
+    def lose_folders(rows, path, *args):
+        if not path.endswith("/current"):
+            return replace(rows, path, *args)
+        for folder in buckets.touched(rows, "transaction_id", 3):
+            spark.createDataFrame([], CURRENT_SALES).write.mode("overwrite").parquet(f"{path}/{buckets.BUCKET}={folder}")
+        raise RuntimeError("stopped")
+
+    merge(spark, table, 0)
+    monkeypatch.setattr(buckets, "replace_buckets", lose_folders)
+    with pytest.raises(RuntimeError):
+        merge(spark, table, 1)
+    monkeypatch.undo()
+    assert [merge(spark, table, batch) for batch in (1, 2)] == ["resumed", "merged"]
+    assert merged(spark, table) == MERGED
+
+
+def test_the_rows_of_a_batch_are_computed_once(spark):
+    table, computed = fresh_dir(spark, "ledger_test"), spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            computed.add(part.num_rows)
+            yield part
+
+    for batch, sales in BATCHES.items():
+        rows = spark.createDataFrame(sales, TRANSACTION_INCREMENTS).mapInArrow(counted, TRANSACTION_INCREMENTS)
+        ledger.merge_batch(spark, table, batch, rows, folders=3)
+    assert computed.value == sum(map(len, BATCHES.values()))
+    assert merged(spark, table) == MERGED
+
+
+def test_odd_and_empty_batches(spark):
+    table, none = fresh_dir(spark, "ledger_test"), spark.createDataFrame([], TRANSACTION_INCREMENTS)
+    assert [ledger.merge_batch(spark, table, batch, none, folders=3) for batch in (0, 1)] == ["merged"] * 2
+    assert merged(spark, table) == {}
+    odd = spark.createDataFrame([("", *[None] * 7, 2, None), ("", *[None] * 7, 2, None), ("a", *[None] * 7, 2, None)], TRANSACTION_INCREMENTS)
+    ledger.merge_batch(spark, table, 2, odd, folders=3)
+    ledger.merge_batch(spark, table, 3, none, folders=3)
+    assert merged(spark, table) == {"": (None, 2, 1), "a": (None, 2, 1)}
+
+
 def test_only_touched_folders_are_rewritten(spark):
     table = fresh_dir(spark, "ledger_test")
     merge(spark, table, 0)
