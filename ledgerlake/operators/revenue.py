Join the ledger with its payments once for a revenue stream (daily_revenue_stream)

Symptom: Every micro-batch joined the base ledger's sales of all touched days with their payments again, although the first build had just done so.
Evidence: For 2.4 million sales and three batches, 588 MB were shuffled. Some 84 to 97 MB of each batch's shuffles came from joining these sales and summing them by game.
Fix: The base ledger's exact sums by day, product type, payment method and game are stored once. The build and every micro-batch use them, and a batch joins only the sales received by the stream. Without stored sums the stream works as before.
Effect: at 1 GB of input CPU 1315 -> 963 s, shuffle 8.20 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 2.47 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 504 -> 403 MB; at 6 GB of input CPU 5526 -> 3195 s, shuffle 49.98 -> 18.38 GB, spill 0.00 -> 0.00 GB, read 15.54 -> 14.55 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 531 -> 411 MB; with hot keys, at 1 GB of input CPU 1295 -> 797 s, shuffle 7.86 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 2.36 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -39,14 +39,23 @@ def per_catalogue_entry(sums: DataFrame, games: DataFrame) -> DataFrame:
     return with_dimension_genre(attach_games(sums, games), games)
 
 
-def daily_revenue(valued: DataFrame, games: DataFrame) -> DataFrame:
-    """PLN revenue of valued sales per day, product type, genre (from the dimension) and payment method."""
+def sums_by_game(valued: DataFrame) -> DataFrame:
+    """Exact PLN sums of valued sales per day, product type, payment method and game."""
     own = [key for key in DAILY_REVENUE_KEYS if key != "genre"]
-    sums = valued.groupBy(*own, "game_id").agg(exact_sum("amount_pln").alias("_sum"))
+    return valued.groupBy(*own, "game_id").agg(exact_sum("amount_pln").alias("_sum"))
+
+
+def revenue_of_sums(sums: DataFrame, games: DataFrame) -> DataFrame:
+    """Daily revenue from ``sums_by_game``, also of several parts of the sales put together."""
     total = F.sum("_sum").cast("double").alias("total_revenue_pln")
     return per_catalogue_entry(sums, games).groupBy(*DAILY_REVENUE_KEYS).agg(total)
 
 
+def daily_revenue(valued: DataFrame, games: DataFrame) -> DataFrame:
+    """PLN revenue of valued sales per day, product type, genre (from the dimension) and payment method."""
+    return revenue_of_sums(sums_by_game(valued), games)
+
+
 def sort_revenue(fact: DataFrame) -> DataFrame:
     """Daily revenue numbered in published order: ascending keys, NULLs last, binary text order."""
     return number_rows(fact, [F.col(k).asc_nulls_last() for k in DAILY_REVENUE_KEYS])

@@ -35,10 +35,24 @@ def read_revenue(spark: SparkSession, target: str) -> DataFrame:
     return sinks.read_by_month(spark, target, DAILY_REVENUE)
 
 
-def build(spark: SparkSession, root: str, target: str) -> str:
-    """First load over the base ledger; an absent or empty target loads everything."""
+def store_ledger_sums(i: Inputs, folder: str) -> DataFrame:
+    """The base ledger's sums by game, stored in ``folder`` for jobs that need them more than once."""
+    return sinks.replace_table(revenue.sums_by_game(i.valued()), folder)
+
+
+def build(spark: SparkSession, root: str, target: str, sums: DataFrame | None = None) -> str:
+    """First load over the base ledger; an absent or empty target loads everything.
+
+    ``sums`` are the base ledger's sums by game, if they are stored already.
+    """
     i = Inputs(spark, root)
-    return incremental.incremental_load(spark, target, "build", lambda cursor: revenue_after(i, None, cursor))
+
+    def rows_after(cursor: dt.date | None) -> DataFrame:
+        if sums is None:
+            return revenue_after(i, None, cursor)
+        return revenue.revenue_of_sums(sums if cursor is None else sums.where(F.col("transaction_date") > F.lit(cursor)), i.games())
+
+    return incremental.incremental_load(spark, target, "build", rows_after)
 
 
 def load_batch(spark: SparkSession, root: str, target: str, batch: int) -> str:

@@ -30,11 +30,15 @@ def _run(query) -> None:
 # --- daily revenue kept current --------------------------------------------------------------
 
 
-def daily_revenue_stream(spark: SparkSession, inputs: Inputs, feed: DataFrame, target: str, work: str) -> None:
+def daily_revenue_stream(
+    spark: SparkSession, inputs: Inputs, feed: DataFrame, target: str, work: str, ledger_sums: DataFrame | None = None
+) -> None:
     """Recompute every day a micro-batch of sales touches and replace those days in ``target``.
 
     Received rows are kept under ``work``/received (one folder per micro-batch, overwritten if the
     batch is replayed), so each recomputation sees the base ledger plus every row received so far.
+    With ``ledger_sums``, the stored sums by game of the base ledger over the same payments and rates, its sales
+    need not be joined with their payments again for every micro-batch.
     """
     received = f"{work}/received"
 
@@ -45,14 +49,15 @@ def daily_revenue_stream(spark: SparkSession, inputs: Inputs, feed: DataFrame, t
         if not days:
             return
         so_far = spark.read.schema(schemas.RAW_TRANSACTIONS).parquet(received).select(*schemas.LEDGER_COLUMNS)
-        ledger = inputs.raw("raw_transactions").unionByName(so_far)
-        valued = inputs.valued(ledger)
+        valued = inputs.valued(inputs.raw("raw_transactions").unionByName(so_far) if ledger_sums is None else so_far)
         known = [d for d in days if d is not None]
         pick = F.col("transaction_date").isin(known) if known else F.lit(False)
         if None in days:
             pick = pick | F.col("transaction_date").isNull()
-        fresh = revenue.daily_revenue(valued.where(pick), inputs.games())
-        incremental.replace_days(spark, target, f"stream-{epoch}", fresh, days)
+        sums = revenue.sums_by_game(valued.where(pick))
+        if ledger_sums is not None:
+            sums = ledger_sums.where(pick).unionByName(sums)
+        incremental.replace_days(spark, target, f"stream-{epoch}", revenue.revenue_of_sums(sums, inputs.games()), days)
 
     query = feed.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{work}/checkpoint").start()
     _run(query)
